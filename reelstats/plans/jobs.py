@@ -11,8 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.operators import genres, movies, users
+from reelstats.functions.workspace import new_work_dir
+from reelstats.operators import genres, merge, movies, quality, reports, users
+from reelstats.plans import ratings_job, views
 from reelstats.plans.tables import RatingsData
+from reelstats.sources import lines
+from reelstats.sources.csv_files import export_csv, read_csv_export
+from reelstats.sources.given import GIVEN_TABLES, read_table
+from reelstats.sources.table_store import TableStore
 
 # --- cleaning -----------------------------------------------------------------
 
@@ -230,3 +236,169 @@ def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     d = RatingsData(spark, data_dir)
     stats = movies.movie_rating_stats(d.clean_ratings, d.clean_movies)
     return genres.top_movies_per_genre(stats, d.clean_movies, 3, 20)
+
+
+# --- raw files ----------------------------------------------------------------
+
+
+def parse_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed users from the raw user file; malformed lines dropped."""
+    return lines.parse_users(read_table(spark, data_dir, "user_lines"), lines.LENIENT)
+
+
+def parse_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed ratings from the raw tab-separated file; malformed lines dropped."""
+    return lines.parse_ratings(read_table(spark, data_dir, "rating_lines"), lines.LENIENT)
+
+
+def parse_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed movies from the raw ISO-8859-1 movie file; malformed lines dropped."""
+    return lines.parse_movies(read_table(spark, data_dir, "movie_lines"), lines.LENIENT)
+
+
+def validate_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every malformed line of the three raw files with its reason."""
+    return lines.validate_raw_lines(
+        read_table(spark, data_dir, "user_lines"),
+        read_table(spark, data_dir, "movie_lines"),
+        read_table(spark, data_dir, "rating_lines"),
+    )
+
+
+def infer_delimited_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inferred type of every positional field of the three raw files."""
+    return (
+        lines.infer_line_schema(read_table(spark, data_dir, "user_lines"), lines.USER_LINES)
+        .unionByName(lines.infer_line_schema(read_table(spark, data_dir, "movie_lines"), lines.MOVIE_LINES))
+        .unionByName(lines.infer_line_schema(read_table(spark, data_dir, "rating_lines"), lines.RATING_LINES))
+    )
+
+
+# --- quality ------------------------------------------------------------------
+
+
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the three cleaned base tables."""
+    d = RatingsData(spark, data_dir)
+    return reports.table_counts({"users": d.clean_users, "movies": d.clean_movies, "ratings": d.clean_ratings})
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten ratings rows as given, in a repeatable order."""
+    return reports.preview(
+        RatingsData(spark, data_dir).ratings, 10, ["user_id", "movie_id", "timestamp", "rating"]
+    )
+
+
+def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of each kind of defect in the ratings table."""
+    d = RatingsData(spark, data_dir)
+    return quality.ratings_quality_report(d.ratings, d.users, d.movies)
+
+
+def users_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of each kind of defect in the users table."""
+    return quality.users_quality_report(RatingsData(spark, data_dir).users)
+
+
+def dangling_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings naming an absent user or movie, written aside and read back."""
+    d = RatingsData(spark, data_dir)
+    store = TableStore(spark, new_work_dir(spark, "quarantine"))
+    store.replace("dangling_ratings", quality.dangling_ratings(d.ratings, d.users, d.movies))
+    return store.read("dangling_ratings")
+
+
+def rerated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user, movie) pairs rated more than once, with first and last rating."""
+    return quality.rerated_pairs(RatingsData(spark, data_dir).clean_ratings)
+
+
+def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Favourite genres answered in SQL over named base tables and chained views."""
+    d = RatingsData(spark, data_dir)
+    tables = {"users": d.clean_users, "movies": d.clean_movies, "ratings": d.clean_ratings}
+    return views.query_views(spark, tables, views.FAVOURITE_GENRE_VIEWS_SQL)
+
+
+# --- stored tables ------------------------------------------------------------
+
+
+def ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse, clean and store the three raw files; report stored sizes."""
+    store = TableStore(spark, new_work_dir(spark, "ingest"))
+    return ratings_job.ingest_raw_files(
+        spark,
+        read_table(spark, data_dir, "user_lines"),
+        read_table(spark, data_dir, "movie_lines"),
+        read_table(spark, data_dir, "rating_lines"),
+        store,
+    )
+
+
+def build_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute, store and export the eight result tables; report their sizes."""
+    d = RatingsData(spark, data_dir)
+    work = new_work_dir(spark, "results")
+    return ratings_job.build_result_tables(
+        spark, d.users, d.movies, d.ratings, TableStore(spark, f"{work}/tables"), f"{work}/csv"
+    )
+
+
+def ratings_job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw files to eleven stored tables, exported and validated."""
+    work = new_work_dir(spark, "ratings-job")
+    return ratings_job.run_ratings_job(
+        spark,
+        read_table(spark, data_dir, "user_lines"),
+        read_table(spark, data_dir, "movie_lines"),
+        read_table(spark, data_dir, "rating_lines"),
+        TableStore(spark, f"{work}/tables"),
+        f"{work}/csv",
+    )
+
+
+def validate_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read back the seven given tables and one absent table; report each."""
+    names = GIVEN_TABLES + ["top_10_movies"]
+    return ratings_job.validate_tables(spark, lambda name: read_table(spark, data_dir, name), names)
+
+
+def export_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export movie averages with titles as one headered CSV and read it back."""
+    result = movie_avg_rating_with_title(spark, data_dir)
+    path = export_csv(result, f"{new_work_dir(spark, 'export')}/movie_avg_rating_with_title")
+    return read_csv_export(spark, path, result.schema)
+
+
+def write_keyed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean base tables by key; return the stored ratings."""
+    d = RatingsData(spark, data_dir)
+    store = TableStore(spark, new_work_dir(spark, "keyed"))
+    return ratings_job.stored_keyed_tables(spark, d.users, d.movies, d.ratings, store)
+
+
+def _keyed_store(spark: SparkSession, d: RatingsData) -> TableStore:
+    store = TableStore(spark, new_work_dir(spark, "keyed"))
+    store.replace("ratings", merge.stored_ratings(d.ratings))
+    return store
+
+
+def upsert_ratings_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored ratings after the batch of changes replaced rows by key."""
+    d = RatingsData(spark, data_dir)
+    return ratings_job.apply_rating_batch(_keyed_store(spark, d), d.rating_updates, by_event_time=False)
+
+
+def merge_ratings_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored ratings after the batch merged so the latest rating per pair wins."""
+    d = RatingsData(spark, data_dir)
+    return ratings_job.apply_rating_batch(_keyed_store(spark, d), d.rating_updates, by_event_time=True)
+
+
+def movie_stats_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie means and counts refreshed after the batch of changes is merged."""
+    d = RatingsData(spark, data_dir)
+    store = _keyed_store(spark, d)
+    ratings_job.apply_rating_batch(store, d.rating_updates, by_event_time=False)
+    return ratings_job.refreshed_movie_stats(store, d.clean_movies)

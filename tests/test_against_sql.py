@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from reelstats.operators import cleaning, genres, movies, users
+from reelstats.operators import cleaning, genres, merge, movies, quality, reports, users
 from reelstats.plans import jobs
+from reelstats.sources import lines
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -55,3 +56,25 @@ def test_matches_sql_sf001(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_odd(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+MORE_CASES = [
+    (jobs.parse_users, lines.PARSE_USERS_SQL),
+    (jobs.parse_ratings, lines.PARSE_RATINGS_SQL),
+    (jobs.table_counts, reports.TABLE_COUNTS_REPORT_SQL),
+    (jobs.preview_rows, reports.PREVIEW_ROWS_SQL),
+    (jobs.ratings_quality_report, quality.RATINGS_QUALITY_REPORT_SQL),
+    (jobs.users_quality_report, quality.USERS_QUALITY_REPORT_SQL),
+    (jobs.dangling_ratings, quality.DANGLING_RATINGS_SQL),
+    (jobs.rerated_pairs, quality.RERATED_PAIRS_SQL),
+    (jobs.write_keyed_tables, merge.WRITE_KEYED_RATINGS_SQL),
+    (jobs.upsert_ratings_batch, merge.UPSERT_RATINGS_BATCH_SQL),
+    (jobs.merge_ratings_by_event_time, merge.MERGE_RATINGS_BY_EVENT_TIME_SQL),
+    (jobs.movie_stats_after_upsert, merge.MOVIE_STATS_AFTER_UPSERT_SQL),
+    (jobs.export_results_csv, movies.MOVIE_AVG_RATING_WITH_TITLE_SQL),
+    (jobs.sql_over_views, genres.FAVOURITE_GENRE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_more_matches_sql_odd(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), odd_dir, sql)
