@@ -12,13 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.functions.workspace import new_work_dir
-from reelstats.operators import genres, merge, movies, quality, reports, users
+from reelstats.operators import (
+    approx, genres, graph, merge, models, movies, quality, reports, similarity, timeline, users,
+)
 from reelstats.plans import ratings_job, views
 from reelstats.plans.tables import RatingsData
 from reelstats.sources import lines
 from reelstats.sources.csv_files import export_csv, read_csv_export
 from reelstats.sources.given import GIVEN_TABLES, read_table
 from reelstats.sources.table_store import TableStore
+from reelstats.schemas import GENRES
 
 # --- cleaning -----------------------------------------------------------------
 
@@ -402,3 +405,102 @@ def movie_stats_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _keyed_store(spark, d)
     ratings_job.apply_rating_batch(store, d.rating_updates, by_event_time=False)
     return ratings_job.refreshed_movie_stats(store, d.clean_movies)
+
+
+# --- approximate statistics ---------------------------------------------------
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct raters per movie id (HyperLogLog++, 1% standard error)."""
+    return approx.approx_distinct_raters_per_movie(RatingsData(spark, data_dir).clean_ratings)
+
+
+def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users and distinct movies in the ratings."""
+    return approx.approx_distinct_users(RatingsData(spark, data_dir).clean_ratings)
+
+
+def approx_rating_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of ratings per user."""
+    return approx.approx_rating_count_quantiles(RatingsData(spark, data_dir).clean_ratings)
+
+
+def approx_movie_median_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median rating and exact count per rated movie id."""
+    return approx.approx_movie_median_rating(RatingsData(spark, data_dir).clean_ratings)
+
+
+def approx_heavy_hitter_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies holding more than 1% of all ratings, found in bounded memory."""
+    return approx.approx_heavy_hitter_movies(RatingsData(spark, data_dir).clean_ratings)
+
+
+def sampled_avg_rating_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre mean ratings estimated from a 1% sample of the genre fan-out."""
+    d = RatingsData(spark, data_dir)
+    return approx.sampled_avg_rating_by_genre(d.clean_ratings, d.clean_movies, 0.01)
+
+
+# --- time -----------------------------------------------------------------------
+
+
+def monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating volume, raters, movies and mean rating per UTC month."""
+    return timeline.monthly_ratings(RatingsData(spark, data_dir).clean_ratings)
+
+
+# --- graph ----------------------------------------------------------------------
+
+
+def co_rating_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of the user-movie rating graph."""
+    return graph.co_rating_components(RatingsData(spark, data_dir).clean_ratings)
+
+
+def movie_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank score of every rated movie on the user-movie rating graph."""
+    return graph.movie_pagerank(RatingsData(spark, data_dir).clean_ratings)
+
+
+# --- models ---------------------------------------------------------------------
+
+
+def baseline_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Global mean and regularised movie and user rating offsets."""
+    return models.baseline_predictor(RatingsData(spark, data_dir).clean_ratings)
+
+
+def rating_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each user's held-out latest rating; the fitted model is saved."""
+    model_path = f"{new_work_dir(spark, 'models')}/baseline"
+    return models.predict_held_out(RatingsData(spark, data_dir).clean_ratings, model_path)
+
+
+def top_n_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unrated catalogue movies for every active user."""
+    d = RatingsData(spark, data_dir)
+    train, _ = models.holdout_split(models.rating_pairs(d.clean_ratings))
+    active = users.active_users(d.clean_ratings, 50)
+    return models.recommend_by_genre_popularity(train, active, d.clean_movies, k=10)
+
+
+def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users clustered by their genre shares into eight taste groups."""
+    d = RatingsData(spark, data_dir)
+    counts = genres.genre_counts(d.clean_ratings, d.clean_movies, 50)
+    return models.taste_clusters(counts, GENRES, k=8)
+
+
+# --- movie pairs ----------------------------------------------------------------
+
+
+def co_rated_movie_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred catalogue movie pairs with the most common raters."""
+    d = RatingsData(spark, data_dir)
+    return similarity.co_rated_movie_pairs(d.clean_ratings, d.clean_movies, 100)
+
+
+def movie_similarity_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalogue movie's ten most cosine-similar movies (five common raters or more)."""
+    d = RatingsData(spark, data_dir)
+    return similarity.movie_similarity_neighbours(d.clean_ratings, d.clean_movies, 10, 5)
