@@ -179,3 +179,5 @@ SELECT user_id, movie_id, COUNT(*) AS rating_rows,
        arg_max(rating, (timestamp, rating)) AS last_rating, MAX(timestamp) AS last_timestamp
 FROM clean_ratings GROUP BY user_id, movie_id HAVING COUNT(*) >= 2
 """
+
+DISTINCT_RATINGS_SQL = "SELECT DISTINCT user_id, movie_id, rating, timestamp FROM ratings"

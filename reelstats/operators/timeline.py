@@ -42,3 +42,10 @@ SELECT strftime(to_timestamp(timestamp), '%Y-%m') AS month, COUNT(*) AS rating_c
 FROM clean_ratings WHERE timestamp BETWEEN 0 AND {MAX_EPOCH_SECOND}
 GROUP BY 1
 """
+
+DAILY_RATING_COUNTS_SQL = f"""
+WITH {CLEAN_CTES}
+SELECT CAST(to_timestamp(timestamp) AS DATE) AS day, COUNT(*) AS rating_count, AVG(rating) AS avg_rating
+FROM clean_ratings WHERE timestamp BETWEEN 0 AND {MAX_EPOCH_SECOND}
+GROUP BY 1
+"""
