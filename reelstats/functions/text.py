@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # An integer field: optional surrounding spaces or tabs, an optional sign, then digits.
-_INTEGER_FIELD = r"^[ \t]*([+-]?[0-9]+)[ \t]*$"
+# \z anchors at the very end: Java's $ would also match before a final line break.
+_INTEGER_FIELD = r"^[ \t]*([+-]?[0-9]+)[ \t]*\z"
 
 
 def strip_one_cr(line: Column) -> Column:

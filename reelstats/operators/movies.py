@@ -17,7 +17,7 @@ from reelstats.operators.cleaning import CLEAN_CTES
 
 _MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 # A release date written as dd-Mon-yyyy, e.g. 04-Oct-2011.
-RELEASE_DATE_PATTERN = rf"^[0-9]{{2}}-({_MONTHS})-[0-9]{{4}}$"
+RELEASE_DATE_PATTERN = rf"^[0-9]{{2}}-({_MONTHS})-[0-9]{{4}}\z"
 
 
 def movie_titles(clean_movies: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def users_quality_report(users: DataFrame) -> DataFrame:
         _count_if(occupation.isNotNull() & (occupation != F.lower(F.trim(occupation)))).alias(
             "occupation_not_canonical"
         ),
-        _count_if(F.col("zip_code").isNotNull() & ~F.col("zip_code").rlike("^[0-9]{5}$")).alias(
+        _count_if(F.col("zip_code").isNotNull() & ~F.col("zip_code").rlike(r"^[0-9]{5}\z")).alias(
             "zip_not_five_digits"
         ),
     )

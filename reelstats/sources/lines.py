@@ -191,7 +191,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str) -> DataFrame:
     return spark.read.csv(path, sep=sep, header=False, inferSchema=True)
 
 
-_INT_RE = r"^[+-]?[0-9]+$"
+_INT_RE = r"^[+-]?[0-9]+\z"
 
 
 def infer_line_schema(lines: DataFrame, fmt: LineFormat) -> DataFrame:
