@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.genres import genre_links
 
-# Relative standard deviations: 5 standard errors fit inside the allowed error.
+# Relative standard deviations: at least 4 standard errors fit inside the allowed error.
 RATERS_RSD = 0.01
-DISTINCT_RSD = 0.004
+DISTINCT_RSD = 0.005
 QUANTILE_ACCURACY = 10_000
 
 
