@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.functions.workspace import shared_dir
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows under ``order``, numbered 1..k in ``rank_col``.
@@ -41,6 +43,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], position_col: str = "pos
     per-partition row counts (one row per partition, a proven small table)
     give each partition its starting offset.
     """
+    shared_dir(df.sparkSession)
     tagged = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.joins import broadcast_if_small
+from reelstats.functions.workspace import shared_dir
 from reelstats.operators.genres import genre_links
 from reelstats.operators.merge import latest_per_key
 
@@ -214,12 +215,16 @@ def taste_clusters(counts: DataFrame, genres: list[str], k: int = 8, seed: int =
     """k-means clusters of users by their genre-share vectors.
 
     Returns (user_id, cluster, distance) where distance is to the centre of the
-    user's cluster.
+    user's cluster. The share vectors are checkpointed once, since k-means
+    reads them on every iteration.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    wide = genre_share_vectors(counts, genres)
+    shared_dir(counts.sparkSession)
+    wide = genre_share_vectors(counts, genres).checkpoint(eager=True)
+    # k-means cannot place more centres than there are distinct points.
+    k = max(1, min(k, wide.select(*genres).distinct().count()))
     features = VectorAssembler(inputCols=genres, outputCol="features").transform(wide)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     centres = model.clusterCenters()
