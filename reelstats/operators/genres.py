@@ -73,10 +73,22 @@ def genre_counts(clean_ratings: DataFrame, clean_movies: DataFrame, min_ratings:
     return counts.join(_active_ids(clean_ratings, min_ratings), "user_id", "left_semi")
 
 
+# Genre labels in plain character order; a smaller label wins a tie.
+_LABEL_ORDER = sorted(GENRES)
+
+
 def _best_genre(df: DataFrame, group: str) -> DataFrame:
-    """Per group, the genre with the highest freq; ties to the smallest label."""
-    best = df.groupBy(group).agg(F.min(F.struct((-F.col("freq")).alias("neg"), "genre")).alias("b"))
-    return best.select(group, F.col("b.genre").alias("genre"), (-F.col("b.neg")).alias("freq"))
+    """Per group, the genre with the highest freq; ties to the smallest label.
+
+    The choice is one hash aggregate: ``max_by`` over the key
+    freq * 32 + (31 - label position), which orders by freq first and, among
+    equal freqs, puts the smaller label higher. The key is a fixed-width long,
+    so the aggregate combines map-side in a hash table.
+    """
+    position = F.array_position(F.array(*[F.lit(g) for g in _LABEL_ORDER]), F.col("genre"))
+    rank_key = F.col("freq").cast("long") * 32 + (F.lit(31) - position)
+    best = df.groupBy(group).agg(F.max_by("genre", rank_key).alias("genre"), F.max("freq").alias("freq"))
+    return best.select(group, "genre", "freq")
 
 
 def favourite_genre(counts: DataFrame) -> DataFrame:

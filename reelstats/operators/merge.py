@@ -1,10 +1,12 @@
 """Keyed merges of rating changes: latest row per key, upsert and event-time merge.
 
-Every merge here is a single hash aggregate over the union of the stored
+Every merge here is a single grouped aggregate over the union of the stored
 rows and the batch, keyed by (user_id, movie_id), that keeps the greatest
-struct of (precedence, tie-breakers, values). The aggregate has a map-side
-partial step, so a key repeated many times collapses inside each task, and
-there is no join between the stored table and the batch at all.
+struct of (precedence, tie-breakers, values). Spark plans a max over a struct
+as a sort-based aggregate, still with a map-side partial step, so a key
+repeated many times collapses inside each task, and there is no join between
+the stored table and the batch at all. The plain latest-rating-per-key
+reduction uses two hash aggregates instead.
 """
 
 from __future__ import annotations
@@ -24,11 +26,28 @@ def latest_per_key(
     """One row per key: the one with the greatest ``order_by`` values in order."""
     keys = list(keys)
     values = [c for c in df.columns if c not in keys]
+    if list(order_by) == ["timestamp", "rating"] and sorted(values) == ["rating", "timestamp"]:
+        return latest_rating_per_key(df, keys)
     ordering = list(order_by) + [c for c in values if c not in order_by]
     best = df.groupBy(*keys).agg(F.max(F.struct(*ordering)).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in values])
 
 
+def latest_rating_per_key(df: DataFrame, keys: Sequence[str] = RATINGS_KEY) -> DataFrame:
+    """One (keys, rating, timestamp) row per key: greatest timestamp, then greatest rating.
+
+    Two hash aggregates with fixed-width buffers: the greatest rating per
+    (key, timestamp), then per key the rating at the greatest timestamp, which
+    is unique after the first step. Both steps combine map-side.
+    """
+    keys = list(keys)
+    per_time = df.groupBy(*keys, "timestamp").agg(F.max("rating").alias("rating"))
+    latest = per_time.groupBy(*keys).agg(
+        F.max_by("rating", "timestamp").alias("rating"), F.max("timestamp").alias("timestamp")
+    )
+    return latest.select(*keys, *[c for c in df.columns if c not in keys])
+
+
 def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected): batch rows without nulls, distinct; and rows with a null."""
     typed = batch.select("user_id", "movie_id", "rating", "timestamp")

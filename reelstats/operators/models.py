@@ -5,12 +5,13 @@ The baseline predictor is  r(u, m) = mu + b_u + b_m  with
   b_m = sum over the movie's rows of (r - mu) / (movie_reg + n_m)
   b_u = sum over the user's rows of (r - mu - b_m) / (user_reg + n_u)
 Each offset is one grouped aggregate; ratings are folded to one row per
-(user, movie) before meeting the movie offsets, and the movie offsets are
-broadcast only when a count proves them small.
+(user, movie) before meeting the movie offsets, and the (checkpointed) movie
+offsets are broadcast only when a count proves them small.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,39 +29,91 @@ def global_mean(ratings: DataFrame) -> float:
     return float(row["mu"]) if row["mu"] is not None else 0.0
 
 
-def movie_offsets(ratings: DataFrame, mu: float, movie_reg: float = MOVIE_REG) -> DataFrame:
-    """(movie_id, b_m): regularised mean deviation of each movie from ``mu``."""
-    return ratings.groupBy("movie_id").agg(
-        ((F.sum("rating") - F.lit(mu) * F.count(F.lit(1))) / (F.lit(movie_reg) + F.count(F.lit(1)))).alias("b_m")
+def _fold(ratings: DataFrame) -> DataFrame:
+    """Ratings folded to (user_id, movie_id, n, s): row count and rating sum."""
+    return ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+
+
+def _movie_offsets(folded: DataFrame, movie_reg: float) -> DataFrame:
+    """(movie_id, mu, b_m). The global mean comes from a window over the
+    per-movie table, whose size is bounded by the number of movie ids."""
+    per_movie = folded.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    everything = Window.partitionBy(F.lit(0))
+    with_mu = per_movie.withColumn("mu", F.sum("s").over(everything) / F.sum("n").over(everything))
+    return with_mu.select(
+        "movie_id", "mu",
+        ((F.col("s") - F.col("mu") * F.col("n")) / (F.lit(movie_reg) + F.col("n"))).alias("b_m"),
     )
 
 
-def user_offsets(ratings: DataFrame, mu: float, b_m: DataFrame, user_reg: float = USER_REG) -> DataFrame:
+def _user_offsets(folded: DataFrame, b_m: DataFrame, user_reg: float) -> DataFrame:
     """(user_id, b_u): regularised mean residual of each user after the movie offsets."""
-    folded = ratings.groupBy("user_id", "movie_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
-    )
-    with_movie = folded.join(broadcast_if_small(b_m), "movie_id")
-    residual = F.col("s") - F.col("n") * (F.lit(mu) + F.col("b_m"))
+    with_movie = folded.join(b_m, "movie_id")
+    residual = F.col("s") - F.col("n") * (F.col("mu") + F.col("b_m"))
     return with_movie.groupBy("user_id").agg(
         (F.sum(residual) / (F.lit(user_reg) + F.sum("n"))).alias("b_u")
     )
 
 
+class BaselineModel:
+    """Fitted global mean and offsets; predicts mu + b_u + b_m (0 for unseen ids).
+
+    Fitting reads the ratings once: they are folded to one row per (user,
+    movie) and kept (memory, spilling to disk) for the two offset passes. The
+    offset tables, one row per movie and per user, are checkpointed into the
+    shared folder, which fixes them and cuts their lineage.
+    """
+
+    def __init__(self, mu: float, b_m: DataFrame, b_u: DataFrame):
+        self.mu, self.b_m, self.b_u = mu, b_m, b_u
+
+    @classmethod
+    def fit(cls, ratings: DataFrame, movie_reg: float = MOVIE_REG, user_reg: float = USER_REG) -> "BaselineModel":
+        shared_dir(ratings.sparkSession)
+        folded = _fold(ratings).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            offsets = _movie_offsets(folded, movie_reg).checkpoint(eager=True)
+            first = offsets.select("mu").limit(1).first()
+            mu = float(first["mu"]) if first is not None else 0.0
+            b_u = _user_offsets(folded, broadcast_if_small(offsets), user_reg).checkpoint(eager=True)
+        finally:
+            folded.unpersist()
+        return cls(mu, offsets.select("movie_id", "b_m"), b_u)
+
+    def offsets(self) -> DataFrame:
+        """(entity, id, bias): the global mean, then every movie and user offset."""
+        spark = self.b_m.sparkSession
+        head = spark.createDataFrame([("global", 0, self.mu)], "entity string, id bigint, bias double")
+        return head.unionByName(
+            self.b_m.select(F.lit("movie").alias("entity"), F.col("movie_id").alias("id"), F.col("b_m").alias("bias"))
+        ).unionByName(
+            self.b_u.select(F.lit("user").alias("entity"), F.col("user_id").alias("id"), F.col("b_u").alias("bias"))
+        )
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        scored = pairs.join(self.b_m, "movie_id", "left").join(self.b_u, "user_id", "left")
+        prediction = F.lit(self.mu) + F.coalesce("b_u", F.lit(0.0)) + F.coalesce("b_m", F.lit(0.0))
+        return scored.withColumn("prediction", prediction.cast("double")).drop("b_u", "b_m")
+
+    def save(self, path: str) -> None:
+        """Store the fitted offsets as Parquet so another job can load them."""
+        self.offsets().write.mode("errorifexists").parquet(path)
+
+    @classmethod
+    def load(cls, spark, path: str) -> "BaselineModel":
+        df = spark.read.parquet(path)
+        head = df.where(F.col("entity") == "global").select("bias").limit(1).first()
+        mu = float(head["bias"]) if head is not None else 0.0
+        b_m = df.where(F.col("entity") == "movie").select(F.col("id").alias("movie_id"), F.col("bias").alias("b_m"))
+        b_u = df.where(F.col("entity") == "user").select(F.col("id").alias("user_id"), F.col("bias").alias("b_u"))
+        return cls(mu, b_m, b_u)
+
+
 def baseline_predictor(
     clean_ratings: DataFrame, movie_reg: float = MOVIE_REG, user_reg: float = USER_REG
 ) -> DataFrame:
     """(entity, id, bias): the global mean, then every movie and user offset."""
-    mu = global_mean(clean_ratings)
-    b_m = movie_offsets(clean_ratings, mu, movie_reg)
-    b_u = user_offsets(clean_ratings, mu, b_m, user_reg)
-    spark = clean_ratings.sparkSession
-    head = spark.createDataFrame([("global", 0, mu)], "entity string, id bigint, bias double")
-    return head.unionByName(
-        b_m.select(F.lit("movie").alias("entity"), F.col("movie_id").alias("id"), F.col("b_m").alias("bias"))
-    ).unionByName(
-        b_u.select(F.lit("user").alias("entity"), F.col("user_id").alias("id"), F.col("b_u").alias("bias"))
-    )
+    return BaselineModel.fit(clean_ratings, movie_reg, user_reg).offsets()
 
 
 def rating_pairs(clean_ratings: DataFrame) -> DataFrame:
@@ -85,41 +138,6 @@ def holdout_split(pairs: DataFrame, min_pairs: int = 5) -> tuple[DataFrame, Data
     return train, held
 
 
-class BaselineModel:
-    """Fitted global mean and offsets; predicts mu + b_u + b_m (0 for unseen ids)."""
-
-    def __init__(self, mu: float, b_m: DataFrame, b_u: DataFrame):
-        self.mu, self.b_m, self.b_u = mu, b_m, b_u
-
-    @classmethod
-    def fit(cls, train: DataFrame, movie_reg: float = MOVIE_REG, user_reg: float = USER_REG) -> "BaselineModel":
-        mu = global_mean(train)
-        b_m = movie_offsets(train, mu, movie_reg)
-        return cls(mu, b_m, user_offsets(train, mu, b_m, user_reg))
-
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        scored = pairs.join(self.b_m, "movie_id", "left").join(self.b_u, "user_id", "left")
-        prediction = F.lit(self.mu) + F.coalesce("b_u", F.lit(0.0)) + F.coalesce("b_m", F.lit(0.0))
-        return scored.withColumn("prediction", prediction.cast("double")).drop("b_u", "b_m")
-
-    def save(self, path: str) -> None:
-        """Store the fitted offsets as Parquet so another job can load them."""
-        self.b_m.select(F.lit("movie").alias("entity"), F.col("movie_id").alias("id"), F.col("b_m").alias("bias")) \
-            .unionByName(self.b_u.select(F.lit("user").alias("entity"), F.col("user_id").alias("id"),
-                                         F.col("b_u").alias("bias"))) \
-            .withColumn("mu", F.lit(self.mu)) \
-            .write.mode("errorifexists").parquet(path)
-
-    @classmethod
-    def load(cls, spark, path: str) -> "BaselineModel":
-        df = spark.read.parquet(path)
-        first = df.select("mu").limit(1).first()
-        mu = float(first["mu"]) if first else 0.0
-        b_m = df.where(F.col("entity") == "movie").select(F.col("id").alias("movie_id"), F.col("bias").alias("b_m"))
-        b_u = df.where(F.col("entity") == "user").select(F.col("id").alias("user_id"), F.col("bias").alias("b_u"))
-        return cls(mu, b_m, b_u)
-
-
 def predict_held_out(clean_ratings: DataFrame, model_path: str | None = None) -> DataFrame:
     """Fit on all but each user's latest pair and predict that pair."""
     train, held = holdout_split(rating_pairs(clean_ratings))

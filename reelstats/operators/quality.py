@@ -90,28 +90,20 @@ def users_quality_report(users: DataFrame) -> DataFrame:
 def dangling_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Distinct ratings rows whose user or movie is in no users or movies row.
 
-    The ids missing from each dimension are found on the distinct ids of the
-    ratings (one row per id), then attached to the ratings rows; the missing
-    id sets are broadcast only when a count proves them small.
+    The ratings are read once and left-joined to the distinct ids of each
+    dimension. A dimension's id list is broadcast when a count over that
+    dimension proves it small; otherwise the join shuffles and adaptive
+    execution splits the partitions of hot users or movies.
     """
     rows = ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()).distinct()
-    lost_users = (
-        rows.select("user_id").distinct()
-        .join(users.select("user_id").distinct(), "user_id", "left_anti")
-        .withColumn("no_user", F.lit(True))
-    )
-    lost_movies = (
-        rows.select("movie_id").distinct()
-        .join(movies.select("movie_id").distinct(), "movie_id", "left_anti")
-        .withColumn("no_movie", F.lit(True))
-    )
-    flagged = rows.join(broadcast_if_small(lost_users), "user_id", "left").join(
-        broadcast_if_small(lost_movies), "movie_id", "left"
-    )
+    known_users = broadcast_if_small(users.select("user_id").distinct().withColumn("has_user", F.lit(True)))
+    known_movies = broadcast_if_small(movies.select("movie_id").distinct().withColumn("has_movie", F.lit(True)))
+    flagged = rows.join(known_users, "user_id", "left").join(known_movies, "movie_id", "left")
+    no_user, no_movie = F.col("has_user").isNull(), F.col("has_movie").isNull()
     reason = (
-        F.when(F.col("no_user") & F.col("no_movie"), F.lit("missing_both"))
-        .when(F.col("no_user"), F.lit("missing_user"))
-        .when(F.col("no_movie"), F.lit("missing_movie"))
+        F.when(no_user & no_movie, F.lit("missing_both"))
+        .when(no_user, F.lit("missing_user"))
+        .when(no_movie, F.lit("missing_movie"))
     )
     return flagged.where(reason.isNotNull()).select(
         "user_id", "movie_id", "rating", "timestamp", reason.alias("reason")
