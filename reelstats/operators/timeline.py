@@ -34,6 +34,25 @@ def monthly_ratings(clean_ratings: DataFrame) -> DataFrame:
     )
 
 
+def movie_rating_trend(clean_ratings: DataFrame, clean_movies: DataFrame) -> DataFrame:
+    """Per catalogue movie and UTC month: rating count and mean rating.
+
+    Shows which movies gain or lose favour over time. Ratings are folded per
+    (movie, month) with a map-side partial aggregate before meeting the
+    catalogue, so a hot movie costs one partial row per task and month.
+    """
+    dated = clean_ratings.where(in_calendar_range(F.col("timestamp"))).select(
+        "movie_id", "rating", utc_day(F.col("timestamp")).alias("day")
+    )
+    month = F.format_string("%04d-%02d", F.year("day"), F.month("day"))
+    per_month = dated.groupBy("movie_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("avg_rating")
+    )
+    return per_month.join(clean_movies.select("movie_id"), "movie_id", "left_semi").select(
+        "movie_id", "month", "rating_count", "avg_rating"
+    )
+
+
 # Reference SQL (DuckDB) over the given tables.
 MONTHLY_RATINGS_SQL = f"""
 WITH {CLEAN_CTES}
@@ -49,3 +68,12 @@ SELECT CAST(to_timestamp(timestamp) AS DATE) AS day, COUNT(*) AS rating_count, A
 FROM clean_ratings WHERE timestamp BETWEEN 0 AND {MAX_EPOCH_SECOND}
 GROUP BY 1
 """
+
+MOVIE_RATING_TREND_SQL = f"""
+WITH {CLEAN_CTES}
+SELECT movie_id, strftime(to_timestamp(timestamp), '%Y-%m') AS month, COUNT(*) AS rating_count,
+       AVG(rating) AS avg_rating
+FROM clean_ratings
+WHERE timestamp BETWEEN 0 AND {MAX_EPOCH_SECOND} AND movie_id IN (SELECT movie_id FROM clean_movies)
+GROUP BY 1, 2
+"""

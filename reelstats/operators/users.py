@@ -115,6 +115,29 @@ def age_band_avg_rating(clean_ratings: DataFrame, clean_users: DataFrame) -> Dat
     )
 
 
+def occupation_age_band_ratings(clean_ratings: DataFrame, clean_users: DataFrame) -> DataFrame:
+    """Rating volume, raters and mean per occupation (verbatim) and ten-year age band.
+
+    Extends the two fixed cohorts to every occupation and age. Ratings are
+    folded per user first, so the join with the user directory sees one row
+    per user.
+    """
+    per_user = clean_ratings.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
+    )
+    banded = per_user.join(
+        clean_users.select(
+            "user_id", "occupation", (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band")
+        ),
+        "user_id",
+    )
+    return banded.groupBy("occupation", "age_band").agg(
+        F.sum("n").alias("rating_count"),
+        F.count(F.lit(1)).alias("raters"),
+        (F.sum("s") / F.sum("n")).cast("double").alias("avg_rating"),
+    )
+
+
 # Reference SQL (DuckDB) over the given tables.
 ACTIVE_USERS_SQL = f"""
 WITH {CLEAN_CTES}
@@ -166,3 +189,11 @@ SELECT CAST(10 * floor(u.age / 10) AS INT) AS age_band, COUNT(*) AS rating_count
 FROM clean_ratings r JOIN clean_users u ON r.user_id = u.user_id
 GROUP BY 1
 """
+
+OCCUPATION_AGE_BAND_RATINGS_SQL = f"""
+WITH {CLEAN_CTES}
+SELECT u.occupation, CAST(10 * floor(u.age / 10) AS INT) AS age_band, COUNT(*) AS rating_count,
+       COUNT(DISTINCT r.user_id) AS raters, AVG(r.rating) AS avg_rating
+FROM clean_ratings r JOIN clean_users u ON r.user_id = u.user_id
+GROUP BY 1, 2
+"""

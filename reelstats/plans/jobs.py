@@ -444,6 +444,18 @@ def sampled_avg_rating_by_genre(spark: SparkSession, data_dir: str) -> DataFrame
 # --- time -----------------------------------------------------------------------
 
 
+def movie_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating count and mean per catalogue movie and UTC month."""
+    d = RatingsData(spark, data_dir)
+    return timeline.movie_rating_trend(d.clean_ratings, d.clean_movies)
+
+
+def occupation_age_band_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating volume, raters and mean per occupation and ten-year age band."""
+    d = RatingsData(spark, data_dir)
+    return users.occupation_age_band_ratings(d.clean_ratings, d.clean_users)
+
+
 def monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating volume, raters, movies and mean rating per UTC month."""
     return timeline.monthly_ratings(RatingsData(spark, data_dir).clean_ratings)

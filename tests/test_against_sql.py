@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from reelstats.operators import cleaning, genres, merge, movies, quality, reports, users
-from reelstats.plans import jobs
+from reelstats.operators import cleaning, genres, merge, movies, quality, reports, similarity, timeline, users
+from reelstats.plans import jobs, stream_jobs
 from reelstats.sources import lines
 from tests.compare import assert_same_rows
 
@@ -72,6 +72,15 @@ MORE_CASES = [
     (jobs.movie_stats_after_upsert, merge.MOVIE_STATS_AFTER_UPSERT_SQL),
     (jobs.export_results_csv, movies.MOVIE_AVG_RATING_WITH_TITLE_SQL),
     (jobs.sql_over_views, genres.FAVOURITE_GENRE_SQL),
+    (jobs.monthly_ratings, timeline.MONTHLY_RATINGS_SQL),
+    (jobs.movie_rating_trend, timeline.MOVIE_RATING_TREND_SQL),
+    (jobs.occupation_age_band_ratings, users.OCCUPATION_AGE_BAND_RATINGS_SQL),
+    (jobs.co_rated_movie_pairs, similarity.CO_RATED_MOVIE_PAIRS_SQL),
+    (jobs.movie_similarity_neighbours, similarity.MOVIE_SIMILARITY_NEIGHBOURS_SQL),
+    (stream_jobs.stream_movie_avg_rating, movies.MOVIE_AVG_RATING_SQL),
+    (stream_jobs.stream_top_movies, movies.TOP_MOVIES_WITH_COUNTS_SQL),
+    (stream_jobs.stream_upsert_ratings, merge.UPSERT_RATINGS_BATCH_SQL),
+    (stream_jobs.stream_dedup_ratings, quality.DISTINCT_RATINGS_SQL),
 ]
 
 
