@@ -59,18 +59,43 @@ def user_movie_totals(clean_ratings: DataFrame) -> DataFrame:
     )
 
 
-def user_genre_totals(clean_ratings: DataFrame, clean_movies: DataFrame) -> DataFrame:
+def user_genre_totals(clean_ratings: DataFrame, clean_movies: DataFrame, folded: DataFrame | None = None) -> DataFrame:
     """(user_id, genre, n, s): fanned-out rating rows and rating sum per user and genre."""
-    fanned = user_movie_totals(clean_ratings).join(genre_links(clean_movies), "movie_id")
+    folded = user_movie_totals(clean_ratings) if folded is None else folded
+    fanned = folded.join(genre_links(clean_movies), "movie_id")
     return fanned.groupBy("user_id", "genre").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
 
 
+# Marker genre that every rating fans out to, so one aggregate also counts
+# each user's ratings before the fan-out. It sorts before every label.
+_ALL_RATINGS = "*"
+
+
 def genre_counts(clean_ratings: DataFrame, clean_movies: DataFrame, min_ratings: int = 50) -> DataFrame:
-    """(user_id, genre, freq) for active users, freq counting fanned-out rating rows."""
-    counts = user_genre_totals(clean_ratings, clean_movies).select(
-        "user_id", "genre", F.col("n").alias("freq")
+    """(user_id, genre, freq) for active users, freq counting fanned-out rating rows.
+
+    One pass: ratings are folded to (user, movie) rows, each row is exploded
+    into its movie's genres plus a marker row that every rating gets (movies
+    outside the catalogue or without genres get only the marker), and one
+    grouped sum gives both the per-genre freq and, under the marker, the
+    user's rating count before the fan-out. A window over each user's at most
+    19 rows applies the activity threshold.
+    """
+    genre_lists = broadcast_if_small(
+        movie_genres(clean_movies).groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
+    )
+    tagged = user_movie_totals(clean_ratings).join(genre_lists, "movie_id", "left").select(
+        "user_id",
+        "n",
+        F.explode(
+            F.concat(F.coalesce("genres", F.array().cast("array<string>")), F.array(F.lit(_ALL_RATINGS)))
+        ).alias("genre"),
     )
-    return counts.join(_active_ids(clean_ratings, min_ratings), "user_id", "left_semi")
+    per_genre = tagged.groupBy("user_id", "genre").agg(F.sum("n").alias("freq"))
+    total = F.max(F.when(F.col("genre") == _ALL_RATINGS, F.col("freq"))).over(Window.partitionBy("user_id"))
+    return per_genre.withColumn("total", total).where(
+        (F.col("genre") != _ALL_RATINGS) & (F.col("total") >= min_ratings)
+    ).select("user_id", "genre", "freq")
 
 
 # Genre labels in plain character order; a smaller label wins a tie.
@@ -80,15 +105,16 @@ _LABEL_ORDER = sorted(GENRES)
 def _best_genre(df: DataFrame, group: str) -> DataFrame:
     """Per group, the genre with the highest freq; ties to the smallest label.
 
-    The choice is one hash aggregate: ``max_by`` over the key
-    freq * 32 + (31 - label position), which orders by freq first and, among
-    equal freqs, puts the smaller label higher. The key is a fixed-width long,
-    so the aggregate combines map-side in a hash table.
+    One hash aggregate of a single long: freq * 32 + (31 - label position)
+    orders by freq first and, among equal freqs, puts the smaller label
+    higher. The winner's label and freq are decoded from the maximum, so the
+    aggregate buffer is fixed-width and combines map-side.
     """
-    position = F.array_position(F.array(*[F.lit(g) for g in _LABEL_ORDER]), F.col("genre"))
-    rank_key = F.col("freq").cast("long") * 32 + (F.lit(31) - position)
-    best = df.groupBy(group).agg(F.max_by("genre", rank_key).alias("genre"), F.max("freq").alias("freq"))
-    return best.select(group, "genre", "freq")
+    labels = F.array(*[F.lit(g) for g in _LABEL_ORDER])
+    rank_key = F.col("freq").cast("long") * 32 + (F.lit(31) - F.array_position(labels, F.col("genre")))
+    best = df.groupBy(group).agg(F.max(rank_key).alias("k"))
+    position = (F.lit(31) - F.pmod(F.col("k"), F.lit(32))).cast("int")
+    return best.select(group, F.element_at(labels, position).alias("genre"), F.expr("k div 32").alias("freq"))
 
 
 def favourite_genre(counts: DataFrame) -> DataFrame:
