@@ -1,12 +1,14 @@
 """Keyed merges of rating changes: latest row per key, upsert and event-time merge.
 
-Every merge here is a single grouped aggregate over the union of the stored
-rows and the batch, keyed by (user_id, movie_id), that keeps the greatest
-struct of (precedence, tie-breakers, values). Spark plans a max over a struct
-as a sort-based aggregate, still with a map-side partial step, so a key
-repeated many times collapses inside each task, and there is no join between
-the stored table and the batch at all. The plain latest-rating-per-key
-reduction uses two hash aggregates instead.
+Every merge here is grouped aggregation over the union of the stored rows and
+the batch, keyed by (user_id, movie_id), with a map-side partial step, so a
+key repeated many times collapses inside each task, and there is no join
+between the stored table and the batch at all. The rating merges use hash
+aggregates with fixed-width buffers only: the batch is reduced to its latest
+row per key, then the stored and batch rows are lined up per key by
+conditional maxima and one is picked. The generic keyed upsert keeps the
+greatest struct of (precedence, ordering, values), which Spark plans as a
+sort-based aggregate.
 """
 
 from __future__ import annotations
@@ -66,33 +68,51 @@ def stored_ratings(ratings: DataFrame) -> DataFrame:
     return latest_per_key(clean_ratings(ratings))
 
 
+def _sides(stored: DataFrame, batch_accepted: DataFrame) -> DataFrame:
+    """Per key, the stored row (ts0, r0) and the batch's latest row (ts1, r1) side by side.
+
+    ``stored`` holds one row per key; the batch is first reduced to its latest
+    row per key (greatest timestamp, then rating). One hash aggregate of
+    conditional maxima then lines both up, with no join and no sort.
+    """
+    batch = latest_rating_per_key(batch_accepted.select(*RATINGS_KEY, "rating", "timestamp"))
+    tagged = stored.select(*RATINGS_KEY, "timestamp", "rating", F.lit(0).alias("_src")).unionByName(
+        batch.select(*RATINGS_KEY, "timestamp", "rating", F.lit(1).alias("_src"))
+    )
+    stored_side, batch_side = F.col("_src") == 0, F.col("_src") == 1
+    return tagged.groupBy(*RATINGS_KEY).agg(
+        F.max(F.when(stored_side, F.col("timestamp"))).alias("ts0"),
+        F.max(F.when(stored_side, F.col("rating"))).alias("r0"),
+        F.max(F.when(batch_side, F.col("timestamp"))).alias("ts1"),
+        F.max(F.when(batch_side, F.col("rating"))).alias("r1"),
+    )
+
+
+def _pick(sides: DataFrame, take_batch) -> DataFrame:
+    return sides.select(
+        *RATINGS_KEY,
+        F.when(take_batch, F.col("r1")).otherwise(F.col("r0")).cast("float").alias("rating"),
+        F.when(take_batch, F.col("ts1")).otherwise(F.col("ts0")).alias("timestamp"),
+    )
+
+
 def upsert_ratings(stored: DataFrame, batch_accepted: DataFrame) -> DataFrame:
     """Every batch key replaces the stored row, whatever its time; new keys are added.
 
     Within the batch the greatest timestamp wins, then the greatest rating.
+    ``stored`` holds one row per key, as a keyed table does.
     """
-    tagged = stored.select(*RATINGS_KEY, F.lit(0).alias("_src"), "timestamp", "rating").unionByName(
-        batch_accepted.select(*RATINGS_KEY, F.lit(1).alias("_src"), "timestamp", "rating")
-    )
-    best = tagged.groupBy(*RATINGS_KEY).agg(F.max(F.struct("_src", "timestamp", "rating")).alias("b"))
-    return best.select(
-        *RATINGS_KEY, F.col("b.rating").cast("float").alias("rating"), F.col("b.timestamp").alias("timestamp")
-    )
+    return _pick(_sides(stored, batch_accepted), F.col("ts1").isNotNull())
 
 
 def merge_by_event_time(stored: DataFrame, batch_accepted: DataFrame) -> DataFrame:
     """Per key the most recently rated row survives; a late batch row loses.
 
     Equal timestamps across sides go to the batch row; within one side, to the
-    greater rating.
+    greater rating. ``stored`` holds one row per key, as a keyed table does.
     """
-    tagged = stored.select(*RATINGS_KEY, "timestamp", F.lit(0).alias("_src"), "rating").unionByName(
-        batch_accepted.select(*RATINGS_KEY, "timestamp", F.lit(1).alias("_src"), "rating")
-    )
-    best = tagged.groupBy(*RATINGS_KEY).agg(F.max(F.struct("timestamp", "_src", "rating")).alias("b"))
-    return best.select(
-        *RATINGS_KEY, F.col("b.rating").cast("float").alias("rating"), F.col("b.timestamp").alias("timestamp")
-    )
+    take_batch = F.col("ts1").isNotNull() & (F.col("ts0").isNull() | (F.col("ts1") >= F.col("ts0")))
+    return _pick(_sides(stored, batch_accepted), take_batch)
 
 
 def upsert_by_key(existing: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
