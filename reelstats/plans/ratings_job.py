@@ -108,6 +108,41 @@ def parse_and_clean(
     )
 
 
+class AnnotatedLines:
+    """The three raw files annotated once (fields typed, malformed reason set).
+
+    Persisted (spilling to disk) while a job parses and sets lines aside, so
+    each raw file is read once.
+    """
+
+    FORMATS = {"users": lines.USER_LINES, "movies": lines.MOVIE_LINES, "ratings": lines.RATING_LINES}
+
+    def __init__(self, user_lines: DataFrame, movie_lines: DataFrame, rating_lines: DataFrame):
+        raw = {"users": user_lines, "movies": movie_lines, "ratings": rating_lines}
+        self.frames = {
+            name: lines.annotate(df, self.FORMATS[name]).persist(StorageLevel.MEMORY_AND_DISK)
+            for name, df in raw.items()
+        }
+
+    def clean(self) -> CleanTables:
+        typed = {name: lines.typed_rows(df, self.FORMATS[name]) for name, df in self.frames.items()}
+        return CleanTables(*[
+            cleaning.drop_duplicate_rows(cleaning.drop_incomplete(typed[name]))
+            for name in ("users", "movies", "ratings")
+        ])
+
+    def set_aside(self) -> DataFrame:
+        parts = [lines.set_aside(df, self.FORMATS[name]) for name, df in self.frames.items()]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+    def first_malformed(self):
+        return self.set_aside().limit(1).collect()
+
+    def unpersist(self) -> None:
+        for df in self.frames.values():
+            df.unpersist()
+
+
 def result_tables(clean: CleanTables, k: int = 10, min_ratings: int = 50) -> dict[str, DataFrame]:
     """The eight published results, all from the same cleaned tables.
 
@@ -134,9 +169,12 @@ def _size_report(spark: SparkSession, sizes: Sequence[tuple[str, int]]) -> DataF
 
 def check_strict(user_lines: DataFrame, movie_lines: DataFrame, rating_lines: DataFrame) -> None:
     """Fail before any write if a raw file holds a malformed line."""
-    bad = lines.validate_raw_lines(user_lines, movie_lines, rating_lines).limit(1).collect()
-    if bad:
-        row = bad[0]
+    _fail_on(lines.validate_raw_lines(user_lines, movie_lines, rating_lines).limit(1).collect())
+
+
+def _fail_on(bad_rows) -> None:
+    if bad_rows:
+        row = bad_rows[0]
         raise ValueError(f"malformed {row['source']} line ({row['reason']}): {row['line']!r}")
 
 
@@ -153,14 +191,18 @@ def ingest_raw_files(
     Malformed lines are stored aside in ``rejected_lines`` with their reason.
     Each base table is replaced as a whole, so rerunning stores the same rows.
     """
-    if mode == lines.STRICT:
-        check_strict(user_lines, movie_lines, rating_lines)
-    clean = parse_and_clean(user_lines, movie_lines, rating_lines, lines.LENIENT)
-    store.replace("rejected_lines", lines.validate_raw_lines(user_lines, movie_lines, rating_lines))
-    sizes = []
-    for name, df in (("users", clean.users), ("movies", clean.movies), ("ratings", clean.ratings)):
-        store.replace(name, df)
-        sizes.append((name, store.read(name).count()))
+    annotated = AnnotatedLines(user_lines, movie_lines, rating_lines)
+    try:
+        if mode == lines.STRICT:
+            _fail_on(annotated.first_malformed())
+        clean = annotated.clean()
+        store.replace("rejected_lines", annotated.set_aside())
+        sizes = []
+        for name, df in (("users", clean.users), ("movies", clean.movies), ("ratings", clean.ratings)):
+            store.replace(name, df)
+            sizes.append((name, store.read(name).count()))
+    finally:
+        annotated.unpersist()
     return _size_report(spark, sizes)
 
 
@@ -208,12 +250,14 @@ def run_ratings_job(
     ``on_step`` is called with each step's name before it starts.
     """
     step = on_step or (lambda name: None)
-    if mode == lines.STRICT:
-        check_strict(user_lines, movie_lines, rating_lines)
-    clean = parse_and_clean(user_lines, movie_lines, rating_lines, lines.LENIENT).persist()
+    annotated = AnnotatedLines(user_lines, movie_lines, rating_lines)
+    clean = None
     try:
+        if mode == lines.STRICT:
+            _fail_on(annotated.first_malformed())
+        clean = annotated.clean().persist()
         step("rejected_lines")
-        store.replace("rejected_lines", lines.validate_raw_lines(user_lines, movie_lines, rating_lines))
+        store.replace("rejected_lines", annotated.set_aside())
         base = {"users": clean.users, "movies": clean.movies, "ratings": clean.ratings}
         for name in BASE_TABLES:
             step(name)
@@ -227,7 +271,9 @@ def run_ratings_job(
                 step(f"export:{name}")
                 export_csv(store.read(name), f"{export_root}/{name}")
     finally:
-        clean.unpersist()
+        if clean is not None:
+            clean.unpersist()
+        annotated.unpersist()
     step("validate")
     report = validate_tables(spark, store.read, BASE_TABLES + RESULT_TABLES)
     return report.select("table_name", "status", "row_count", "column_count")

@@ -94,6 +94,27 @@ def line_text(lines: DataFrame, fmt: LineFormat) -> Column:
     return strip_one_cr(value)
 
 
+def annotate(lines: DataFrame, fmt: LineFormat) -> DataFrame:
+    """Lines with their typed fields and malformed reason (null when well-formed).
+
+    Parsing and setting lines aside both derive from this one frame, so a job
+    that needs both can persist it and read the raw file once.
+    """
+    return _annotated(lines, fmt)
+
+
+def typed_rows(annotated: DataFrame, fmt: LineFormat) -> DataFrame:
+    """The typed rows of the well-formed lines of an annotated frame."""
+    return annotated.where(F.col("reason").isNull()).select(*_typed_columns(fmt))
+
+
+def set_aside(annotated: DataFrame, fmt: LineFormat) -> DataFrame:
+    """(source, line, reason) for the malformed lines of an annotated frame."""
+    return annotated.where(F.col("reason").isNotNull()).select(
+        F.lit(fmt.source).alias("source"), "line", "reason"
+    )
+
+
 def _annotated(lines: DataFrame, fmt: LineFormat) -> DataFrame:
     """Lines with their fields, typed integer fields and malformed reason."""
     staged = lines.select(line_text(lines, fmt).alias("line")).select(

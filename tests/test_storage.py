@@ -99,3 +99,18 @@ def test_merge_rules_on_hand_built_rows(spark):
     assert ev == {(1, 1): (4.0, 200), (1, 2): (4.0, 100), (2, 2): (5.0, 100), (3, 3): (5.0, 1)}
     again = merge.upsert_ratings(merge.upsert_ratings(stored, accepted), accepted)
     assert sorted(again.collect()) == sorted(merge.upsert_ratings(stored, accepted).collect())
+
+
+def test_strict_ingest_fails_before_any_write(spark, scratch):
+    from reelstats.plans import ratings_job
+
+    users = spark.createDataFrame([("1|19|F|student|00501",)], "value string")
+    movies = spark.createDataFrame([], "value binary")
+    ratings = spark.createDataFrame([("1\t10\t5\t100",), ("1\t10\t3.5\t100",)], "value string")
+    store = TableStore(spark, f"{scratch}/store")
+    with pytest.raises(ValueError, match="malformed ratings line"):
+        ratings_job.ingest_raw_files(spark, users, movies, ratings, store, mode="strict")
+    assert not store.exists("users") and not store.exists("ratings")
+    report = {r[0]: r[1] for r in ratings_job.ingest_raw_files(spark, users, movies, ratings, store).collect()}
+    assert report == {"users": 1, "movies": 0, "ratings": 1}
+    assert store.read("rejected_lines").count() == 1
