@@ -148,7 +148,7 @@ def predict_held_out(clean_ratings: DataFrame, model_path: str | None = None) ->
 
 
 def movie_mean_predictions(train: DataFrame, held: DataFrame) -> DataFrame:
-    """The reference predictor: each movie's mean training rating (global mean if unseen)."""
+    """The comparison predictor: each movie's mean training rating (global mean if unseen)."""
     mu = global_mean(train)
     means = train.groupBy("movie_id").agg(F.avg("rating").alias("m"))
     return held.join(means, "movie_id", "left").select(

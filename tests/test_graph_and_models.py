@@ -110,8 +110,8 @@ def test_held_out_predictions_beat_movie_means(spark, sf001):
     train, held = models.holdout_split(models.rating_pairs(ratings))
     model = models.BaselineModel.fit(train)
     ours = models.rmse(model.predict(held))
-    reference = models.rmse(models.movie_mean_predictions(train, held))
-    assert ours <= 0.98 * reference
+    movie_means = models.rmse(models.movie_mean_predictions(train, held))
+    assert ours <= 0.98 * movie_means
 
 
 def test_recommendations_are_unrated_distinct_and_ordered(spark, sf001):
