@@ -71,3 +71,28 @@ def test_windowed_counts_close_windows_and_sum_to_on_time_rows(spark, sf0001, sc
     eligible = ratings.dropna().where("timestamp between 0 and 253402300799").count()
     assert 0 < total <= eligible
     assert windows.select("window_start").distinct().count() == windows.count()
+
+
+def test_streamed_changes_keep_the_newest_change_per_key(spark, scratch):
+    schema = "user_id long, movie_id long, rating int, timestamp long"
+    store = TableStore(spark, os.path.join(scratch, "tables"))
+    stored = spark.createDataFrame([(1, 1, 3, 100), (2, 2, 1, 500), (3, 3, 2, 50)], schema)
+    rs.seed_keyed_ratings(store, stored)
+    source = os.path.join(scratch, "changes")
+    os.makedirs(source)
+    checkpoint = os.path.join(scratch, "ck")
+
+    def stream():
+        return spark.readStream.schema(RATINGS_SCHEMA).option("recursiveFileLookup", "true").parquet(source)
+
+    _write_part(spark.createDataFrame([(1, 1, 5, 300), (4, 4, 2, 10), (None, 5, 5, 5)], schema), source, "b1")
+    rs.run_all(*rs.apply_rating_changes(stream(), store, checkpoint))
+    # A later batch brings an older change for key (1, 1) and an old one for (2, 2).
+    _write_part(spark.createDataFrame([(1, 1, 4, 200), (2, 2, 4, 100), (2, 2, 5, 100)], schema), source, "b2")
+    rs.run_all(*rs.apply_rating_changes(stream(), store, checkpoint))
+    rs.run_all(*rs.apply_rating_changes(stream(), store, checkpoint))
+    got = {(r[0], r[1]): (r[2], r[3]) for r in store.read("ratings").select(
+        "user_id", "movie_id", "rating", "timestamp").collect()}
+    assert got == {(1, 1): (5.0, 300), (2, 2): (5.0, 100), (3, 3): (2.0, 50), (4, 4): (2.0, 10)}
+    rejected = spark.read.parquet(store.table_dir("rejected_changes"))
+    assert rejected.count() == 1
