@@ -67,7 +67,7 @@ def movie_pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-13,
     max_iterations: int = 500,
-    iterations_per_checkpoint: int = 4,
+    iterations_per_checkpoint: int = 1,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """(movie_id, score): PageRank of movie nodes on the undirected rating graph.
@@ -89,6 +89,9 @@ def movie_pagerank(
     follow from the user scores. A per-node vector is broadcast when its node
     count (counted once) is under the limit; otherwise the joins shuffle.
     The loop stops when the L1 norm of the residual falls below ``tolerance``.
+    The per-user state is checkpointed after every step: it is small next to
+    the edge list, and a short plan per step is much cheaper to optimise than
+    several steps chained into one.
     """
     edges = rating_edges(clean_ratings)
     user_deg = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_deg"))
