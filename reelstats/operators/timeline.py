@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.cleaning import CLEAN_CTES
-from reelstats.schemas import MAX_EPOCH_SECOND
+from reelstats.operators.genres import genre_links
+from reelstats.schemas import GENRES, MAX_EPOCH_SECOND
 
 
 def utc_day(epoch_seconds: Column) -> Column:
@@ -53,6 +54,25 @@ def movie_rating_trend(clean_ratings: DataFrame, clean_movies: DataFrame) -> Dat
     )
 
 
+def genre_rating_trend(clean_ratings: DataFrame, clean_movies: DataFrame) -> DataFrame:
+    """Per genre (18, ``unknown`` excluded) and UTC month: fanned-out rating count and mean.
+
+    Ratings are folded per (movie, month) first, so the genre fan-out
+    multiplies a table of catalogue size times months, not the ratings.
+    """
+    dated = clean_ratings.where(in_calendar_range(F.col("timestamp"))).select(
+        "movie_id", "rating", utc_day(F.col("timestamp")).alias("day")
+    )
+    month = F.format_string("%04d-%02d", F.year("day"), F.month("day"))
+    folded = dated.groupBy("movie_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
+    )
+    fanned = folded.join(genre_links(clean_movies), "movie_id")
+    return fanned.groupBy("genre", "month").agg(
+        F.sum("n").alias("rating_count"), (F.sum("s") / F.sum("n")).cast("double").alias("avg_rating")
+    )
+
+
 # Reference SQL (DuckDB) over the given tables.
 MONTHLY_RATINGS_SQL = f"""
 WITH {CLEAN_CTES}
@@ -77,3 +97,19 @@ FROM clean_ratings
 WHERE timestamp BETWEEN 0 AND {MAX_EPOCH_SECOND} AND movie_id IN (SELECT movie_id FROM clean_movies)
 GROUP BY 1, 2
 """
+
+def _genre_rows_sql() -> str:
+    return " UNION ALL ".join(
+        f"SELECT movie_id, '{g}' AS genre FROM clean_movies WHERE \"{g}\" = 1" for g in GENRES
+    )
+
+
+GENRE_RATING_TREND_SQL = f"""
+WITH {CLEAN_CTES},
+links AS ({_genre_rows_sql()})
+SELECT l.genre, strftime(to_timestamp(r.timestamp), '%Y-%m') AS month, COUNT(*) AS rating_count,
+       AVG(r.rating) AS avg_rating
+FROM clean_ratings r JOIN links l ON r.movie_id = l.movie_id
+WHERE r.timestamp BETWEEN 0 AND {MAX_EPOCH_SECOND}
+GROUP BY 1, 2
+"""

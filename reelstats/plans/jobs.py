@@ -450,6 +450,12 @@ def movie_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.movie_rating_trend(d.clean_ratings, d.clean_movies)
 
 
+def genre_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating count and mean per genre and UTC month."""
+    d = RatingsData(spark, data_dir)
+    return timeline.genre_rating_trend(d.clean_ratings, d.clean_movies)
+
+
 def occupation_age_band_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating volume, raters and mean per occupation and ten-year age band."""
     d = RatingsData(spark, data_dir)

@@ -75,6 +75,7 @@ MORE_CASES = [
     (jobs.monthly_ratings, timeline.MONTHLY_RATINGS_SQL),
     (jobs.movie_rating_trend, timeline.MOVIE_RATING_TREND_SQL),
     (jobs.occupation_age_band_ratings, users.OCCUPATION_AGE_BAND_RATINGS_SQL),
+    (jobs.genre_rating_trend, timeline.GENRE_RATING_TREND_SQL),
     (jobs.co_rated_movie_pairs, similarity.CO_RATED_MOVIE_PAIRS_SQL),
     (jobs.movie_similarity_neighbours, similarity.MOVIE_SIMILARITY_NEIGHBOURS_SQL),
     (stream_jobs.stream_movie_avg_rating, movies.MOVIE_AVG_RATING_SQL),
