@@ -13,12 +13,24 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.byte_bpe import decode_tokens, encode_texts
 from reelstats.llm.decontamination import benchmark_hits
+from reelstats.llm.host_reputation import judge_urls, url_host, url_path
+from reelstats.llm.lattice_scores import score_documents
 from reelstats.llm.near_duplicates import near_duplicate_groups
 from reelstats.llm.quality_rules import measure_quality
 from reelstats.llm.repeated_lines import drop_repeated_lines
 from reelstats.llm.repeated_passages import remove_repeated_passages
+from reelstats.llm.warc_bundles import archive_folder, read_records, write_bundles
 from reelstats.sources.given import read_table
 
+# Decisions about urls that do not depend on what is known of a host.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
 
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
@@ -50,6 +62,35 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC bundles and report every record as read back from them."""
+    pages = read_table(spark, data_dir, "pages")
+    records = read_records(write_bundles(pages, archive_folder(pages)))
+    return records.select(
+        F.expr("try_cast(record_id as long)").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page, by url rules and by the labels of pages on the same hosts.
+
+    The last number in a page's path is the id of its document, and ``labels`` rates some
+    documents. A page is good if its quality is and its text is not toxic.
+    """
+    pages, labels = read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "labels")
+    number = F.expr("try_cast(nullif(regexp_extract(path, '([0-9]+)[^0-9]*$', 1), '') as long)")
+    rated = labels.where("quality is not null and toxic is not null").select(
+        "doc_id", F.expr("int(quality = 1 and toxic = 0)").alias("good")
+    )
+    located = pages.select(url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    outcomes = located.select("host", number.alias("doc_id")).join(rated, "doc_id").select("host", "good")
+    return judge_urls(pages, outcomes, URL_RULES)
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of each document's tokens, and a digest of the text they decode to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -62,6 +103,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under a subword model learned from four fifths of them."""
+    return score_documents(read_table(spark, data_dir, "documents"), piece_vocabulary())
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each document an earlier document has, and a digest of the rest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
