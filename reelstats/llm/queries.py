@@ -20,6 +20,7 @@ from reelstats.llm.quality_rules import measure_quality
 from reelstats.llm.repeated_lines import drop_repeated_lines
 from reelstats.llm.repeated_passages import remove_repeated_passages
 from reelstats.llm.warc_bundles import archive_folder, read_records, write_bundles
+from reelstats.llm.weak_quality import score_quality
 from reelstats.sources.given import read_table
 
 # Decisions about urls that do not depend on what is known of a host.
@@ -57,6 +58,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def learned_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is good, by a scorer that learned from simple labellers."""
+    return score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
