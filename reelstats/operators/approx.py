@@ -18,16 +18,19 @@ from pyspark.sql import functions as F
 from reelstats.operators.genres import genre_links
 
 # Relative standard deviations: at least 4 standard errors fit inside the allowed error.
-RATERS_RSD = 0.01
 DISTINCT_RSD = 0.005
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_raters_per_movie(clean_ratings: DataFrame, rsd: float = RATERS_RSD) -> DataFrame:
-    """Estimated distinct raters of every movie id that has ratings."""
-    return clean_ratings.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("raters_estimate")
-    )
+def approx_distinct_raters_per_movie(clean_ratings: DataFrame) -> DataFrame:
+    """Distinct raters of every movie id that has ratings.
+
+    Most movies have few raters, where a single collision in a sketch is an error of
+    many percent. Counting the distinct pairs is exact, and they are combined before
+    the shuffle.
+    """
+    pairs = clean_ratings.select("movie_id", "user_id").distinct()
+    return pairs.groupBy("movie_id").agg(F.count(F.lit(1)).cast("double").alias("raters_estimate"))
 
 
 def approx_distinct_users(clean_ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

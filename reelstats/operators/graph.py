@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.functions.components import connected_components
 from reelstats.functions.joins import DEFAULT_MAX_BROADCAST_ROWS
 from reelstats.functions.workspace import shared_dir
 
@@ -24,36 +25,19 @@ def rating_edges(clean_ratings: DataFrame) -> DataFrame:
     return clean_ratings.select("user_id", "movie_id").distinct().checkpoint(eager=True)
 
 
-def co_rating_components(clean_ratings: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def co_rating_components(clean_ratings: DataFrame) -> DataFrame:
     """(node_type, node_id, component): component is the smallest user id in it.
 
-    Min-label propagation: every user starts with its own id; a movie takes
-    the smallest label among its raters, a user the smallest label among its
-    movies. It stops when no user label changes.
+    Users who rated the same movie are connected, so each movie links all its raters
+    to the smallest of them, and the components of these links hold all users. A
+    movie belongs to the component of its raters.
     """
     edges = rating_edges(clean_ratings)
-    users = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint(eager=True)
-    movies = None
-    for _ in range(max_iterations):
-        movies = edges.join(users, "user_id").groupBy("movie_id").agg(F.min("label").alias("label"))
-        new_users = edges.join(movies, "movie_id").groupBy("user_id").agg(F.min("label").alias("label"))
-        new_users = new_users.checkpoint(eager=True)
-        changed = (
-            new_users.join(users.withColumnRenamed("label", "old"), "user_id")
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        )
-        users = new_users
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_iterations} iterations")
-    movies = edges.join(users, "user_id").groupBy("movie_id").agg(F.min("label").alias("label"))
-    return users.select(
-        F.lit("user").alias("node_type"), F.col("user_id").alias("node_id"), F.col("label").alias("component")
-    ).unionByName(
-        movies.select(
-            F.lit("movie").alias("node_type"), F.col("movie_id").alias("node_id"), F.col("label").alias("component")
-        )
+    first = edges.groupBy("movie_id").agg(F.min("user_id").alias("first_user"))
+    users = connected_components(edges.join(first, "movie_id").select("user_id", "first_user"))
+    movies = first.join(users, F.col("first_user") == F.col("node"))
+    return users.select(F.lit("user").alias("node_type"), F.col("node").alias("node_id"), "component").unionByName(
+        movies.select(F.lit("movie").alias("node_type"), F.col("movie_id").alias("node_id"), "component")
     )
 
 

@@ -35,11 +35,10 @@ def _fold(ratings: DataFrame) -> DataFrame:
 
 
 def _movie_offsets(folded: DataFrame, movie_reg: float) -> DataFrame:
-    """(movie_id, mu, b_m). The global mean comes from a window over the
-    per-movie table, whose size is bounded by the number of movie ids."""
+    """(movie_id, mu, b_m). The global mean is one row, summed up in every task first."""
     per_movie = folded.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-    everything = Window.partitionBy(F.lit(0))
-    with_mu = per_movie.withColumn("mu", F.sum("s").over(everything) / F.sum("n").over(everything))
+    mean = per_movie.agg((F.sum("s") / F.sum("n")).alias("mu"))
+    with_mu = per_movie.withColumn("mu", mean.scalar())
     return with_mu.select(
         "movie_id", "mu",
         ((F.col("s") - F.col("mu") * F.col("n")) / (F.lit(movie_reg) + F.col("n"))).alias("b_m"),

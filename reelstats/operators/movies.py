@@ -8,7 +8,7 @@ aggregation before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.joins import broadcast_if_small
@@ -91,12 +91,9 @@ def shrunk_top_movies(
     overall mean ``mu`` and cannot lead on a single high rating.
     """
     stats = _per_movie(clean_ratings).join(movie_titles(clean_movies), "movie_id")
-    # The overall mean comes from the per-movie table (one row per catalogue
-    # movie), so the ratings are read once and no scalar is pulled to the driver.
-    catalogue = Window.partitionBy(F.lit(0))
-    with_mu = stats.withColumn(
-        "mu", F.sum("rating_sum").over(catalogue) / F.sum("rating_count").over(catalogue)
-    )
+    # The overall mean is one row, summed up in every task first.
+    mean = stats.agg((F.sum("rating_sum") / F.sum("rating_count")).alias("mu"))
+    with_mu = stats.withColumn("mu", mean.scalar())
     scored = with_mu.select(
         "movie_id",
         "title",

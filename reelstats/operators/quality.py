@@ -19,7 +19,7 @@ MILLISECOND_TIMESTAMP = 100_000_000_000
 
 
 def _count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
+    return F.count_if(cond)
 
 
 def _report(wide: DataFrame, names: list[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.cleaning import CLEAN_CTES
@@ -35,6 +35,34 @@ def monthly_ratings(clean_ratings: DataFrame) -> DataFrame:
     )
 
 
+def user_retention_by_first_month(clean_ratings: DataFrame) -> DataFrame:
+    """Per month of a user's first rating and month in which such users rated: how many came back.
+
+    ``months_later`` is 0 for the first month itself. Ratings are folded to one row
+    per user and month before anything else, so busy users weigh no more than others.
+    """
+    number = F.year("day") * 12 + F.month("day") - 1
+    dated = clean_ratings.where(in_calendar_range(F.col("timestamp")))
+    active = dated.select("user_id", utc_day(F.col("timestamp")).alias("day")).select(
+        "user_id", number.alias("number")
+    ).distinct()
+    started = active.withColumn("first", F.min("number").over(Window.partitionBy("user_id")))
+    rated = started.groupBy("first", "number").agg(F.count(F.lit(1)).alias("returning_users"))
+    cohorts = rated.where("number = first").select("first", F.col("returning_users").alias("cohort_users"))
+
+    def month(column: str):
+        return F.format_string("%04d-%02d", F.floor(F.col(column) / 12), F.col(column) % 12 + 1)
+
+    return rated.join(cohorts, "first").select(
+        month("first").alias("first_month"),
+        month("number").alias("month"),
+        (F.col("number") - F.col("first")).cast("int").alias("months_later"),
+        "cohort_users",
+        "returning_users",
+        (F.col("returning_users") / F.col("cohort_users")).alias("retention"),
+    )
+
+
 def movie_rating_trend(clean_ratings: DataFrame, clean_movies: DataFrame) -> DataFrame:
     """Per catalogue movie and UTC month: rating count and mean rating.
 

@@ -318,10 +318,10 @@ def rerated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Favourite genres answered in SQL over named base tables and chained views."""
+    """How each occupation's active users rate movies against the movies' usual mean, asked in SQL."""
     d = RatingsData(spark, data_dir)
-    tables = {"users": d.clean_users, "movies": d.clean_movies, "ratings": d.clean_ratings}
-    return views.query_views(spark, tables, views.FAVOURITE_GENRE_VIEWS_SQL)
+    tables = views.ratings_views(d.clean_users, d.clean_movies, d.clean_ratings)
+    return views.query_views(spark, tables, views.OCCUPATION_LENIENCY, views.OCCUPATION_LENIENCY_VIEWS)
 
 
 # --- stored tables ------------------------------------------------------------
@@ -467,6 +467,11 @@ def monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.monthly_ratings(RatingsData(spark, data_dir).clean_ratings)
 
 
+def user_retention_by_first_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users who started in a month rate again in each later month."""
+    return timeline.user_retention_by_first_month(RatingsData(spark, data_dir).clean_ratings)
+
+
 # --- graph ----------------------------------------------------------------------
 
 

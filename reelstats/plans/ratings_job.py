@@ -144,18 +144,14 @@ class AnnotatedLines:
 
 
 def result_tables(clean: CleanTables, k: int = 10, min_ratings: int = 50) -> dict[str, DataFrame]:
-    """The eight published results, all from the same cleaned tables.
-
-    The stored top-ten tables carry the movie columns only; their order is the
-    ranking itself and is not kept by a keyed table.
-    """
+    """The eight published results, all from the same cleaned tables."""
     stats = movies.movie_rating_stats(clean.ratings, clean.movies)
     counts = genres.genre_counts(clean.ratings, clean.movies, min_ratings)
     return {
         "movie_avg_rating": movies.movie_avg_rating(clean.ratings),
         "movie_avg_rating_with_title": stats.select("movie_id", "title", "avg_rating"),
-        "top_10_movies": movies.top_movies(stats, k).drop("rank"),
-        "top_10_movies_ratingcounts": movies.top_movies_with_counts(stats, k).drop("rank"),
+        "top_10_movies": movies.top_movies(stats, k),
+        "top_10_movies_ratingcounts": movies.top_movies_with_counts(stats, k),
         "active_users": users.active_users(clean.ratings, min_ratings),
         "favourite_genre": genres.favourite_genre(counts),
         "young_users": users.young_users(clean.users, 20),
@@ -244,8 +240,8 @@ def run_ratings_job(
 ) -> DataFrame:
     """The whole job from raw files to eleven stored tables and a validation report.
 
-    Base tables are upserted by key (a ratings key keeps its latest rating),
-    results are computed from the parsed, cleaned tables and replace the
+    Base tables are upserted by key. For ratings the whole row is the key: a user's
+    second rating of a movie is kept, and a rerun adds nothing. Results are computed from the parsed, cleaned tables and replace the
     stored results, and every table is exported as CSV and read back.
     ``on_step`` is called with each step's name before it starts.
     """
@@ -261,11 +257,11 @@ def run_ratings_job(
         base = {"users": clean.users, "movies": clean.movies, "ratings": clean.ratings}
         for name in BASE_TABLES:
             step(name)
-            order = ["timestamp", "rating"] if name == "ratings" else []
-            store.upsert(name, base[name], TABLE_KEYS[name], order)
+            store.upsert(name, base[name], base[name].columns if name == "ratings" else TABLE_KEYS[name])
         for name, df in result_tables(clean).items():
             step(name)
-            store.replace(name, df)
+            # A keyed table has no order, so the place in the ranking is left out.
+            store.replace(name, df.drop("rank"))
         if export_root is not None:
             for name in BASE_TABLES + RESULT_TABLES:
                 step(f"export:{name}")

@@ -4,27 +4,30 @@ Layout: ``<root>/<table>/<version>/part-*.parquet``. Every write goes to a new
 version folder; Spark's job commit writes the ``_SUCCESS`` marker last, and
 readers take the newest version that has it. So a reader never sees a
 half-written table, a stopped write leaves the previous complete contents
-in place, and a rerun simply commits another version. Nothing is ever
-deleted by the store; old versions can be pruned by the operator.
+in place, and a rerun simply commits another version. Versions are numbered on
+from the highest one, complete or not, so no clock decides which is newest.
 
 Replacing writes a whole new version; upserting merges a batch into the
 current version by key (batch rows win) and writes the result as the next
-version. Column names are stored lower-cased, and names that collide when
+version. Adding changes writes only the changed rows, with the number of their
+batch; readers take the latest row of each key. Column names are stored lower-cased, and names that collide when
 lower-cased are rejected.
 """
 
 from __future__ import annotations
 
-import time
+import re
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats.operators.cleaning import lowercase_columns
 from reelstats.operators.merge import upsert_by_key
 
 SUCCESS_MARKER = "_SUCCESS"
+BATCH_COLUMN = "changed_in_batch"
 
 
 class TableStore:
@@ -33,6 +36,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -69,8 +73,19 @@ class TableStore:
         return self.current_path(name) is not None
 
     def _new_version_path(self, name: str) -> str:
-        stamp = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        return f"{self.table_dir(name)}/{stamp}"
+        numbers = [int(found[1]) for v in self._list_dirs(self.table_dir(name)) if (found := re.match(r"v(\d+)-", v))]
+        return f"{self.table_dir(name)}/v{max(numbers, default=0) + 1:020d}-{uuid.uuid4().hex[:8]}"
+
+    def prune(self, name: str, keep: int = 2) -> None:
+        """Delete complete versions of ``name`` that this store object wrote, but for the newest ``keep``.
+
+        Versions from other runs are left to whoever runs the store.
+        """
+        for version in self.committed_versions(name)[:-keep or None]:
+            path = f"{self.table_dir(name)}/{version}"
+            if path in self._written:
+                self._fs(path).delete(self._path(path), True)
+                self._written.discard(path)
 
     # -- reading and writing
     def read(self, name: str) -> DataFrame:
@@ -83,8 +98,26 @@ class TableStore:
         """Write ``df`` as the next complete version of ``name``; returns its folder."""
         path = self._new_version_path(name)
         lowercase_columns(df).write.mode("errorifexists").parquet(path)
+        self._written.add(path)
         return path
 
+    def add_changes(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Add the current rows of the keys that a batch changed; other rows are not touched."""
+        path = f"{self.table_dir(name)}/changes-{batch_id:020d}-{uuid.uuid4().hex[:8]}"
+        lowercase_columns(rows).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.parquet(path)
+
+    def read_latest(self, name: str, keys: Sequence[str]) -> DataFrame:
+        """The row of each key from the latest batch that changed it."""
+        base = self.table_dir(name)
+        parts = [f"{base}/{d}" for d in self._list_dirs(base) if d.startswith("changes-")]
+        complete = [part for part in parts if self._exists(f"{part}/{SUCCESS_MARKER}")]
+        if not complete:
+            raise FileNotFoundError(f"table {name!r} has no complete changes under {self.root}")
+        rows = self.spark.read.parquet(*complete)
+        values = [c for c in rows.columns if c not in (*keys, BATCH_COLUMN)]
+        latest = rows.groupBy(*keys).agg(F.max(F.struct(BATCH_COLUMN, *values)).alias("latest"))
+        return latest.select(*keys, *[F.col(f"latest.{c}").alias(c) for c in values])
+
     def upsert(self, name: str, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> str:
         """Merge ``batch`` into ``name`` by ``keys``; batch rows replace stored ones.
 

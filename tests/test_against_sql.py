@@ -71,7 +71,6 @@ MORE_CASES = [
     (jobs.merge_ratings_by_event_time, merge.MERGE_RATINGS_BY_EVENT_TIME_SQL),
     (jobs.movie_stats_after_upsert, merge.MOVIE_STATS_AFTER_UPSERT_SQL),
     (jobs.export_results_csv, movies.MOVIE_AVG_RATING_WITH_TITLE_SQL),
-    (jobs.sql_over_views, genres.FAVOURITE_GENRE_SQL),
     (jobs.monthly_ratings, timeline.MONTHLY_RATINGS_SQL),
     (jobs.movie_rating_trend, timeline.MOVIE_RATING_TREND_SQL),
     (jobs.occupation_age_band_ratings, users.OCCUPATION_AGE_BAND_RATINGS_SQL),

@@ -6,6 +6,7 @@ import os
 
 from reelstats.operators import movies as movie_ops
 from reelstats.operators.cleaning import clean_ratings
+from reelstats.plans import stream_jobs
 from reelstats.schemas import RATINGS_SCHEMA
 from reelstats.sources.given import read_table
 from reelstats.sources.table_store import TableStore
@@ -42,6 +43,25 @@ def test_restart_neither_loses_nor_double_counts(spark, sf001, scratch):
     assert got == expected
 
 
+def test_streams_read_tables_of_one_file_and_of_several(spark, sf0001, scratch):
+    ratings = read_table(spark, sf0001, "ratings")
+    split = os.path.join(scratch, "split")
+    ratings.repartition(3).write.parquet(os.path.join(split, "ratings.parquet"))
+    read_table(spark, sf0001, "rating_updates").repartition(3).write.parquet(os.path.join(split, "rating_updates.parquet"))
+    for job in (stream_jobs.stream_dedup_ratings, stream_jobs.stream_active_users, stream_jobs.stream_upsert_ratings):
+        one, several = (sorted(map(tuple, job(spark, folder).collect()), key=str) for folder in (sf0001, split))
+        assert one and one == several
+
+
+def test_a_rewritten_table_keeps_its_newest_versions(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "tables"))
+    for number in range(4):
+        store.replace("t", spark.range(number))
+    store.prune("t", keep=2)
+    assert len(store.committed_versions("t")) == 2
+    assert store.read("t").count() == 3
+
+
 def test_dedup_stream_appends_each_distinct_row_once(spark, odd_dir, scratch):
     ratings = read_table(spark, odd_dir, "ratings")
     source = os.path.join(scratch, "source")
@@ -91,8 +111,7 @@ def test_streamed_changes_keep_the_newest_change_per_key(spark, scratch):
     _write_part(spark.createDataFrame([(1, 1, 4, 200), (2, 2, 4, 100), (2, 2, 5, 100)], schema), source, "b2")
     rs.run_all(*rs.apply_rating_changes(stream(), store, checkpoint))
     rs.run_all(*rs.apply_rating_changes(stream(), store, checkpoint))
-    got = {(r[0], r[1]): (r[2], r[3]) for r in store.read("ratings").select(
-        "user_id", "movie_id", "rating", "timestamp").collect()}
+    got = {(r[0], r[1]): (r[2], r[3]) for r in rs.current_ratings(store).collect()}
     assert got == {(1, 1): (5.0, 300), (2, 2): (5.0, 100), (3, 3): (2.0, 50), (4, 4): (2.0, 10)}
     rejected = spark.read.parquet(store.table_dir("rejected_changes"))
     assert rejected.count() == 1
