@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.components import connected_components
 from reelstats.functions.workspace import stored
+from reelstats.llm.sketches import BloomCells, repeat_sketch
 from reelstats.llm.texts import as_bytes, hash_pairs, mix, span_hashes
 
 
@@ -138,6 +139,27 @@ def _compared(members: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return rows.mapInArrow(compare, "a long, b long")
 
 
+def _texts_of(texts: DataFrame, members: DataFrame, cells: BloomCells) -> DataFrame:
+    """``texts`` without most of those that no member asks for, so that few are shuffled.
+
+    A Bloom filter of bounded size holds the members' ids, so none of theirs is lost.
+    """
+
+    def twice(batch: pa.RecordBatch) -> np.ndarray:
+        # The sketch tells what was counted twice; counting all ids twice makes it a plain filter.
+        return np.repeat(batch.column("id").to_numpy().view(np.uint64), 2)
+
+    wanted = repeat_sketch(members.select("id").distinct(), twice, cells)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_member = wanted.reader()
+        for batch in batches:
+            ids = batch.column("id").to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(is_member(ids).astype(bool)))
+
+    return texts.mapInArrow(choose, texts.schema)
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -146,6 +168,7 @@ def near_duplicate_groups(
     min_percent: int = 75,
     tables: Tables = Tables(),
     block_shingles: int = 4_000_000,
+    member_cells: BloomCells = BloomCells(),
 ) -> DataFrame:
     """One row a document: its id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -191,8 +214,9 @@ def near_duplicate_groups(
     # The smallest class of each table entry is the hub that its other members meet at.
     entry = Window.partitionBy("key").orderBy("id")
     pairs = (
-        named.join(classes.select(F.col("class_id").alias("id")), "id", "left_semi")
-        .select("id", "n_shingles", F.explode("keys").alias("key"))
+        named.groupBy("high", "low")
+        .agg(F.min(F.struct("id", "n_shingles", "keys")).alias("first"))
+        .select("first.id", "first.n_shingles", F.explode("first.keys").alias("key"))
         .withColumn("hub", F.first("id").over(entry))
         .where("hub < id")
         .groupBy("hub", "id")
@@ -207,8 +231,8 @@ def near_duplicate_groups(
         "hub", "id", "blocks", F.expr("if(blocks is null, 0, pmod(xxhash64(id), blocks))").cast("int").alias("block")
     )
     hubs = blocked.select("hub", "block").distinct().select("hub", "block", F.col("hub").alias("id"))
-    texts = source.where("id is not null")
     members = blocked.select("hub", "block", "id").union(hubs).withColumn("component", F.col("id"))
+    texts = _texts_of(source.where("id is not null"), pairs.select("id").union(pairs.select("hub")), member_cells)
     edges = stored(_compared(members, texts, shingle_words, min_percent), "links")
 
     split = stored(blocked.where("blocks is not null"), "split")
