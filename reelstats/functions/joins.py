@@ -18,6 +18,11 @@ def _payload_bytes(df: DataFrame):
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
+        elif isinstance(field.dataType, T.ArrayType):
+            size = F.greatest(F.size(F.col(field.name)), F.lit(0)) * 8 + 24
+            if not isinstance(field.dataType.elementType, T.NumericType):
+                size = size + F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+            parts.append(size)
         else:
             parts.append(F.lit(8))
     total = parts[0]
