@@ -142,7 +142,7 @@ def benchmark_hits(
     places = _bind(
         _words(F.col("text")), lambda words: F.concat(*[_places(words, F.col("shared"), n) for n in spans])
     )
-    near = source.join(sharing, source["id"].eqNullSafe(sharing["sharing_id"])).select(
+    near = source.join(broadcast_if_small(sharing), F.col("id").eqNullSafe(F.col("sharing_id"))).select(
         "id", F.explode(places).alias("place")
     )
     hits = near.select("id", "place.*").join(broadcast_if_small(windows), ["span", "window"])
@@ -163,4 +163,4 @@ def benchmark_hits(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without those that hold a passage of a benchmark item."""
     hits = benchmark_hits(docs, benchmark, id_col, text_col).where("n_hit > 0").select(F.col(id_col).alias("hit_id"))
-    return docs.join(hits, docs[id_col].eqNullSafe(hits["hit_id"]), "left_anti")
+    return docs.join(broadcast_if_small(stored(hits, "hits")), docs[id_col].eqNullSafe(F.col("hit_id")), "left_anti")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.components import connected_components
+from reelstats.functions.joins import broadcast_if_small
 from reelstats.functions.workspace import stored
 from reelstats.llm.sketches import BloomCells, repeat_sketch
 from reelstats.llm.texts import as_bytes, hash_pairs, mix, span_hashes
@@ -272,4 +273,5 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """``docs`` with only the first document of every group of near duplicates."""
     groups = near_duplicate_groups(docs, id_col, text_col)
     dropped = groups.where("not kept").select(F.col(id_col).alias("dropped_id")).distinct()
-    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
+    dropped = broadcast_if_small(stored(dropped, "dropped"))
+    return docs.join(dropped, docs[id_col] == F.col("dropped_id"), "left_anti")
