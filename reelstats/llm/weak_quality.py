@@ -3,9 +3,9 @@
 Several simple labellers vote on each document, or abstain. Expectation-maximisation
 compares their votes over the whole corpus and estimates how each of them votes on
 good and on bad documents, without being told which are which. That gives every
-pattern of votes a probability of being good. A linear scorer over hashed words then
-learns from these probabilities, and so also judges documents on which the labellers
-are silent or wrong.
+pattern of votes a probability of being good. Linear scorers over hashed words then
+learn from these probabilities, one for the form of a text and one for its tone, and so
+also judge documents on which the labellers are silent or wrong.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ _SYMBOLS = b"#*$%&|<>"
 _CAPITALS = bytes(range(65, 91))
 _FEATURE_BITS = 18
 _STEM_BYTES = 5
+# Marked terms are stems of these lengths: short roots with many endings, and longer ones.
+_TERM_BYTES = (5, 7)
 
 
 def _votes(text: bytes, marked: frozenset[bytes], quality: int | None, toxic: int | None) -> list[int]:
@@ -41,7 +43,7 @@ def _votes(text: bytes, marked: frozenset[bytes], quality: int | None, toxic: in
     capitals = 1 - len(text.translate(None, _CAPITALS)) / size
     distinct = len(set(words)) / max(1, len(words))
     repeats = len(words) >= 50 and distinct < 0.3
-    terms = sum(word[:_STEM_BYTES] in marked for word in set(text.lower().split()))
+    terms = sum(any(word[:n] in marked for n in _TERM_BYTES) for word in set(text.lower().split()))
     prose = len(words) >= 10 and symbols < 0.01 and capitals < 0.2 and not repeats
     return [
         BAD if symbols > 0.03 else SILENT,
@@ -60,9 +62,9 @@ def marked_terms(labelled: DataFrame, most: int = 500, min_documents: int = 5, m
 
     ``labelled`` has the columns ``text`` and ``toxic``.
     """
-    stems = F.array_distinct(
-        F.transform(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"), lambda w: F.substring(w.cast("binary"), 1, _STEM_BYTES))
-    )
+    words = F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))
+    starts = [F.transform(words, lambda w, n=n: F.substring(w.cast("binary"), 1, n)) for n in _TERM_BYTES]
+    stems = F.array_distinct(F.concat(*starts))
     totals = labelled.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")).first()
     if not totals["toxic"] or not totals["clean"]:
         return frozenset()
@@ -107,25 +109,32 @@ def _features(text: bytes) -> np.ndarray:
     return np.array(sorted({_feature(word) for word in words}), np.int32)
 
 
-def _fit(rows: list[np.ndarray], target: np.ndarray, steps: int = 80) -> np.ndarray:
+def _fit(rows: list[np.ndarray], target: np.ndarray, steps: int = 100, min_rows: int = 5, shrink: float = 3e-4) -> np.ndarray:
     """Weights of a logistic model over hashed features; the last one is the constant.
 
-    Good and bad documents weigh the same in sum, however rare either is.
+    Only features of at least ``min_rows`` rows get a weight, and ``shrink`` pulls each
+    weight to zero. So a few telling words decide, not the sum of many common ones.
     """
-    size = 2**_FEATURE_BITS
-    cells = np.concatenate([np.append(row, size) for row in rows])
-    ends = np.cumsum([len(row) + 1 for row in rows])
-    owner = np.repeat(np.arange(len(rows)), np.diff(ends, prepend=0))
-    share = np.clip(target.mean(), 0.01, 0.99)
-    balance = target / share + (1 - target) / (1 - share)
-    weights, seen = np.zeros(size + 1), np.full(size + 1, 1e-8)
+    n, size = len(rows), 2**_FEATURE_BITS
+    cells, owner = np.concatenate(rows), np.repeat(np.arange(n), [len(row) for row in rows])
+    used = np.bincount(cells, minlength=size)[cells] >= min_rows
+    features, cells = np.unique(cells[used], return_inverse=True)
+    # The constant is a feature that every row has.
+    last = len(features)
+    cells, owner = np.append(cells, np.full(n, last)), np.append(owner[used], np.arange(n))
+    pull = np.append(np.full(last, shrink), 0.0)
+    weights, seen = np.zeros(last + 1), np.full(last + 1, 1e-8)
     for _ in range(steps):
-        margin = np.bincount(owner, weights=weights[cells], minlength=len(rows))
+        margin = np.bincount(owner, weights=weights[cells], minlength=n)
         error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - target
-        slope = np.bincount(cells, weights=(balance * error)[owner], minlength=size + 1) / len(rows) + 1e-5 * weights
+        slope = np.bincount(cells, weights=error[owner], minlength=last + 1) / n
         seen += slope**2
-        weights -= 0.3 * slope / np.sqrt(seen)
-    return weights
+        step = 0.3 / np.sqrt(seen)
+        weights -= step * slope
+        weights = np.sign(weights) * np.maximum(0, np.abs(weights) - step * pull)
+    result = np.zeros(size + 1)
+    result[np.append(features, size)] = weights
+    return result
 
 
 def score_quality(
@@ -138,11 +147,12 @@ def score_quality(
     """One row a document with ``score`` and ``kept`` (a score of at least a half).
 
     ``labels`` has ``quality`` and ``toxic`` (0 or 1) for some documents; it may be
-    empty. A document is good if its quality is and it is not toxic. The votes of the
-    whole corpus set the probabilities. The scorer is fitted on a sample of about
+    empty. A document is good if its quality is and it is not toxic; ``score`` is the
+    lower of the probabilities of good form and of good tone. The votes of the whole
+    corpus set the probabilities. The scorers are fitted on a sample of about
     ``sample_rows`` documents, picked by a hash of their text.
 
-    Null and empty texts have no words and are judged by the scorer's constant
+    Null and empty texts have no words and are judged by the scorers' constants
     alone. Repeated rows are scored one by one.
     """
     spark = docs.sparkSession
@@ -170,12 +180,12 @@ def score_quality(
     votes = stored(joined.mapInArrow(vote, schema), "votes")
     # At most 3 to the number of labellers different patterns.
     seen = votes.groupBy("pattern").count().toPandas()
-    chances: dict[int, float] = {}
+    chances: dict[int, list[float]] = {}
     if len(seen):
         patterns = seen["pattern"].to_numpy()[:, None] // powers % 3
         counts = seen["count"].to_numpy()
         groups = (patterns[:, : len(FORM)], patterns[:, len(FORM) :])
-        good = np.prod([good_probabilities(group, counts) for group in groups], axis=0)
+        good = np.stack([good_probabilities(group, counts) for group in groups], axis=1)
         chances = dict(zip(seen["pattern"].tolist(), good.tolist()))
     limit = min(2**63 - 1, 2**63 * sample_rows // max(1, int(seen["count"].sum())))
     shared = spark.sparkContext.broadcast(chances)
@@ -185,19 +195,22 @@ def score_quality(
         for batch in batches:
             found = [_features(text).tobytes() for text in as_bytes(batch.column("text"))]
             good = [shared.value[pattern] for pattern in batch.column("pattern").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(good, pa.float64())], ["cells", "good"])
+            columns = [pa.array(found, pa.binary()), pa.array(good, pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["cells", "good"])
 
-    rows = sampled.select("text", "pattern").mapInArrow(features, "cells binary, good double").collect()
-    weights = np.zeros(2**_FEATURE_BITS + 1)
+    rows = sampled.select("text", "pattern").mapInArrow(features, "cells binary, good array<double>").collect()
+    weights = np.zeros((2**_FEATURE_BITS + 1, 2))
     if rows:
-        weights = _fit([np.frombuffer(row["cells"], np.int32) for row in rows], np.array([row["good"] for row in rows]))
+        cells = [np.frombuffer(row["cells"], np.int32) for row in rows]
+        weights = np.stack([_fit(cells, target) for target in np.array([row["good"] for row in rows]).T], axis=1)
     model = spark.sparkContext.broadcast(weights)
     result = schema_with(source.drop("text"), score=T.DoubleType())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = model.value
         for batch in batches:
-            margins = np.array([values[_features(text)].sum() for text in as_bytes(batch.column("text"))]) + values[-1]
+            sums = [values[_features(text)].sum(axis=0) + values[-1] for text in as_bytes(batch.column("text"))]
+            margins = np.array(sums).reshape(-1, 2).min(axis=1)
             found = 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
             yield with_arrays(batch, {"score": pa.array(found, pa.float64())}, result.names)
 
