@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +36,8 @@ _STEM_BYTES = 5
 _TERM_BYTES = (5, 7)
 
 
-def _votes(text: bytes, marked: frozenset[bytes], quality: int | None, toxic: int | None) -> list[int]:
+def _votes(text: bytes, marked: frozenset[bytes]) -> list[int]:
+    """The votes of all labellers in order; those of humans are zero, to be added later."""
     words = text.split()
     size = max(1, len(text))
     symbols = 1 - len(text.translate(None, _SYMBOLS)) / size
@@ -50,10 +51,10 @@ def _votes(text: bytes, marked: frozenset[bytes], quality: int | None, toxic: in
         BAD if repeats else SILENT,
         BAD if capitals > 0.4 else SILENT,
         GOOD if prose else BAD,
-        SILENT if quality is None else quality,
+        0,
         BAD if terms else GOOD,
         BAD if terms > 1 else GOOD,
-        SILENT if toxic is None else 1 - toxic,
+        0,
     ]
 
 
@@ -137,6 +138,12 @@ def _fit(rows: list[np.ndarray], target: np.ndarray, steps: int = 100, min_rows:
     return result
 
 
+def _picked(id_col: str, rows: int, total: int) -> Column:
+    """Whether a row is among about ``rows`` of ``total``, by a hash of its id; never if that is null."""
+    limit = min(2**63 - 1, 2**63 * rows // max(1, total))
+    return F.col(id_col).isNotNull() & (F.shiftrightunsigned(F.xxhash64(id_col), 1) <= limit)
+
+
 def score_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -149,8 +156,8 @@ def score_quality(
     ``labels`` has ``quality`` and ``toxic`` (0 or 1) for some documents; it may be
     empty. A document is good if its quality is and it is not toxic; ``score`` is the
     lower of the probabilities of good form and of good tone. The votes of the whole
-    corpus set the probabilities. The scorers are fitted on a sample of about
-    ``sample_rows`` documents, picked by a hash of their text.
+    corpus set the probabilities. Marked terms are learned from about ``sample_rows``
+    labelled documents and the scorers from as many of all, picked by a hash of their id.
 
     Null and empty texts have no words and are judged by the scorers' constants
     alone. Repeated rows are scored one by one.
@@ -162,24 +169,31 @@ def score_quality(
         .agg(F.min("quality").cast("int").alias("quality"), F.max("toxic").cast("int").alias("toxic"))
     )
     source = docs.select(F.col(id_col), F.col(text_col).alias("text"))
-    joined = source.join(human, source[id_col] == human["labelled_id"], "left").drop("labelled_id")
-    terms = spark.sparkContext.broadcast(marked_terms(joined.where("toxic is not null").selectExpr("text", "toxic = 1 as toxic")))
-    schema = schema_with(joined.drop("text", "toxic", "quality"), pattern=T.IntegerType(), pick=T.LongType())
+    # Texts are never shuffled: they meet the ids of a small sample, and votes are narrow.
+    shown = F.broadcast(human.where(_picked("labelled_id", sample_rows, human.count())))
+    labelled = source.join(shown, source[id_col] == shown["labelled_id"]).selectExpr("text", "toxic = 1 as toxic")
+    terms = spark.sparkContext.broadcast(marked_terms(stored(labelled, "labelled")))
+    schema = schema_with(source.drop("text"), pattern=T.IntegerType())
     powers = 3 ** np.arange(len(LABELLERS))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = as_bytes(batch.column("text"))
-            labels = (batch.column(name).to_pylist() for name in ("quality", "toxic"))
-            votes = [_votes(text, terms.value, *known) for text, *known in zip(texts, *labels)]
+            votes = [_votes(text, terms.value) for text in as_bytes(batch.column("text"))]
             patterns = np.array(votes, np.int32).reshape(-1, len(LABELLERS)) @ powers
-            picks = [xxhash.xxh3_64_intdigest(text) >> 1 for text in texts]
-            new = {"pattern": pa.array(patterns, pa.int32()), "pick": pa.array(picks, pa.int64())}
-            yield with_arrays(batch, new, schema.names)
-
-    votes = stored(joined.mapInArrow(vote, schema), "votes")
+            yield with_arrays(batch, {"pattern": pa.array(patterns, pa.int32())}, schema.names)
+
+    cast = source.mapInArrow(vote, schema).groupBy(id_col, "pattern").count()
+    human_votes = F.coalesce("quality", F.lit(SILENT)) * int(powers[LABELLERS.index("human_quality")]) + F.coalesce(
+        1 - F.col("toxic"), F.lit(SILENT)
+    ) * int(powers[LABELLERS.index("human_tone")])
+    votes = stored(
+        cast.join(human, cast[id_col] == human["labelled_id"], "left").select(
+            cast[id_col].alias("voted_id"), (F.col("pattern") + human_votes).cast("int").alias("pattern"), "count"
+        ),
+        "votes",
+    )
     # At most 3 to the number of labellers different patterns.
-    seen = votes.groupBy("pattern").count().toPandas()
+    seen = votes.groupBy("pattern").agg(F.sum("count").alias("count")).toPandas()
     chances: dict[int, list[float]] = {}
     if len(seen):
         patterns = seen["pattern"].to_numpy()[:, None] // powers % 3
@@ -187,18 +201,21 @@ def score_quality(
         groups = (patterns[:, : len(FORM)], patterns[:, len(FORM) :])
         good = np.stack([good_probabilities(group, counts) for group in groups], axis=1)
         chances = dict(zip(seen["pattern"].tolist(), good.tolist()))
-    limit = min(2**63 - 1, 2**63 * sample_rows // max(1, int(seen["count"].sum())))
     shared = spark.sparkContext.broadcast(chances)
-    sampled = source.join(votes.where(F.col("pick") <= limit).dropDuplicates([id_col]), id_col)
+    picked = F.broadcast(votes.where(_picked("voted_id", sample_rows, int(seen["count"].sum()))).dropDuplicates(["voted_id"]))
+    sampled = source.join(picked, source[id_col] == picked["voted_id"])
+
+    known = schema_with(picked.select("voted_id"), cells=T.BinaryType(), good=T.ArrayType(T.DoubleType()))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [_features(text).tobytes() for text in as_bytes(batch.column("text"))]
             good = [shared.value[pattern] for pattern in batch.column("pattern").to_pylist()]
-            columns = [pa.array(found, pa.binary()), pa.array(good, pa.list_(pa.float64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["cells", "good"])
+            new = {"cells": pa.array(found, pa.binary()), "good": pa.array(good, pa.list_(pa.float64()))}
+            yield with_arrays(batch, new, known.names)
 
-    rows = sampled.select("text", "pattern").mapInArrow(features, "cells binary, good array<double>").collect()
+    # One row an id, however often it occurs, so that what reaches the driver stays small.
+    rows = sampled.mapInArrow(features, known).dropDuplicates(["voted_id"]).collect()
     weights = np.zeros((2**_FEATURE_BITS + 1, 2))
     if rows:
         cells = [np.frombuffer(row["cells"], np.int32) for row in rows]
