@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.joins import broadcast_if_small
@@ -102,19 +102,22 @@ def genre_counts(clean_ratings: DataFrame, clean_movies: DataFrame, min_ratings:
 _LABEL_ORDER = sorted(GENRES)
 
 
-def _best_genre(df: DataFrame, group: str) -> DataFrame:
+def _best_genre(df: DataFrame, group: str, **more: Column) -> DataFrame:
     """Per group, the genre with the highest freq; ties to the smallest label.
 
     One hash aggregate of a single long: freq * 32 + (31 - label position)
     orders by freq first and, among equal freqs, puts the smaller label
     higher. The winner's label and freq are decoded from the maximum, so the
-    aggregate buffer is fixed-width and combines map-side.
+    aggregate buffer is fixed-width and combines map-side. Rows without a
+    genre don't compete. ``more`` names further aggregates of the group.
     """
     labels = F.array(*[F.lit(g) for g in _LABEL_ORDER])
     rank_key = F.col("freq").cast("long") * 32 + (F.lit(31) - F.array_position(labels, F.col("genre")))
-    best = df.groupBy(group).agg(F.max(rank_key).alias("k"))
+    best = df.groupBy(group).agg(F.max(rank_key).alias("k"), *[c.alias(name) for name, c in more.items()])
     position = (F.lit(31) - F.pmod(F.col("k"), F.lit(32))).cast("int")
-    return best.select(group, F.element_at(labels, position).alias("genre"), F.expr("k div 32").alias("freq"))
+    return best.select(
+        group, F.element_at(labels, position).alias("genre"), F.expr("k div 32").alias("freq"), *more
+    )
 
 
 def favourite_genre(counts: DataFrame) -> DataFrame:
@@ -148,13 +151,17 @@ def user_genre_shares(counts: DataFrame) -> DataFrame:
 def cohort_genre_counts(
     clean_ratings: DataFrame, clean_movies: DataFrame, cohorts: dict[str, DataFrame]
 ) -> DataFrame:
-    """Rating volume and mean per cohort and genre; ``cohorts`` maps label to users."""
+    """Rating volume and mean per cohort and genre; ``cohorts`` maps label to users.
+
+    Only the members' ratings are folded and fanned out.
+    """
     members = None
     for label, users in cohorts.items():
         part = users.select("user_id", F.lit(label).alias("cohort"))
         members = part if members is None else members.unionByName(part)
-    per_user = user_genre_totals(clean_ratings, clean_movies)
-    joined = per_user.join(members, "user_id")
+    members = broadcast_if_small(members)
+    theirs = clean_ratings.join(members, "user_id", "left_semi")
+    joined = user_genre_totals(theirs, clean_movies).join(members, "user_id")
     return joined.groupBy("cohort", "genre").agg(
         F.sum("n").alias("rating_count"), (F.sum("s") / F.sum("n")).cast("double").alias("avg_rating")
     )
@@ -167,10 +174,11 @@ def occupation_favourite_genre(
     per_user = user_genre_totals(clean_ratings, clean_movies).join(
         clean_users.select("user_id", "occupation"), "user_id"
     )
-    per_genre = per_user.groupBy("occupation", "genre").agg(F.sum("n").alias("freq"))
-    best = _best_genre(per_genre, "occupation")
-    users = per_user.groupBy("occupation").agg(F.countDistinct("user_id").alias("users"))
-    return best.join(users, "occupation").select("occupation", "genre", "freq", "users")
+    # One pass gives a row per genre and a row per user of each occupation.
+    parts = per_user.groupingSets(
+        [("occupation", "genre"), ("occupation", "user_id")], "occupation", "genre", "user_id"
+    ).agg(F.sum("n").alias("freq"))
+    return _best_genre(parts, "occupation", users=F.count("user_id"))
 
 
 def gender_genre_avg_rating(
@@ -188,21 +196,22 @@ def gender_genre_avg_rating(
 
 
 def genre_summary(clean_ratings: DataFrame, clean_movies: DataFrame) -> DataFrame:
-    """Per genre: fanned-out ratings, distinct raters, distinct movies, mean rating."""
+    """Per genre: fanned-out ratings, distinct raters, distinct movies, mean rating.
+
+    One pass gives a row per user and a row per movie of each genre.
+    """
     fanned = user_movie_totals(clean_ratings).join(genre_links(clean_movies), "movie_id")
-    by_user = (
-        fanned.groupBy("genre", "user_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-        .groupBy("genre").agg(
-            F.sum("n").alias("rating_count"),
-            F.count(F.lit(1)).alias("raters"),
-            (F.sum("s") / F.sum("n")).cast("double").alias("avg_rating"),
-        )
-    )
-    by_movie = (
-        fanned.select("genre", "movie_id").distinct()
-        .groupBy("genre").agg(F.count(F.lit(1)).alias("movies"))
+    parts = fanned.groupingSets(
+        [("genre", "user_id"), ("genre", "movie_id")], "genre", "user_id", "movie_id"
+    ).agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    of_user = F.col("user_id").isNotNull()
+    count, total = F.sum(F.when(of_user, F.col("n"))), F.sum(F.when(of_user, F.col("s")))
+    return parts.groupBy("genre").agg(
+        count.alias("rating_count"),
+        F.count("user_id").alias("raters"),
+        F.count("movie_id").alias("movies"),
+        (total / count).cast("double").alias("avg_rating"),
     )
-    return by_user.join(by_movie, "genre").select("genre", "rating_count", "raters", "movies", "avg_rating")
 
 
 def genre_pair_cooccurrence(clean_movies: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.joins import broadcast_if_small
-from reelstats.functions.workspace import shared_dir
+from reelstats.functions.ranking import number_rows, top_k_per_group
+from reelstats.functions.workspace import shared_dir, stored
 from reelstats.operators.genres import genre_links
 from reelstats.operators.merge import latest_per_key
 
@@ -143,6 +144,7 @@ def predict_held_out(clean_ratings: DataFrame, model_path: str | None = None) ->
     model = BaselineModel.fit(train)
     if model_path is not None:
         model.save(model_path)
+        model = BaselineModel.load(clean_ratings.sparkSession, model_path)
     return model.predict(held).select("user_id", "movie_id", "rating", "prediction")
 
 
@@ -160,65 +162,84 @@ def rmse(predictions: DataFrame) -> float:
     return float(row["e"]) if row["e"] is not None else 0.0
 
 
-def recommend_by_genre_popularity(
+def recommend_by_taste(
     train: DataFrame,
     users: DataFrame,
     clean_movies: DataFrame,
     k: int = 10,
-    prior: float = 0.05,
+    prior: float = 100.0,
     bucket: int = 64,
 ) -> DataFrame:
-    """Top ``k`` unrated catalogue movies per user, scored by genre-aware popularity.
-
-    score(u, m) = pop(m) * (prior + max over m's genres of share(u, genre)),
-    where pop counts training pairs and share is the user's share of
-    genre-fanned training ratings. For each user only the first
-    k + (pairs the user rated) movies of each genre the user rated (and of
-    the whole catalogue, for the prior) can reach the top ``k``, so those are
-    the only candidates: each (user, genre) row is expanded into the rank
-    buckets it needs and equi-joined to the per-genre popularity ranks, with
-    no cross join and work linear in users times their pairs.
+    """Top ``k`` unrated catalogue movies per user, by how likely the user is to rate them next.
+
+    score(u, m) = share of m in all training pairs * lift(u, m). The lift is
+    how many times as often as everyone the user rates the movie's most
+    favoured genre, as if ``prior`` average ratings had come before the
+    user's own; users with little history thus get nearly plain popularity.
+
+    For each user only the first k + (pairs the user rated) movies of each
+    genre the user rated, and of the whole catalogue, can reach the top
+    ``k``, so those are the only candidates: each (user, genre) row is
+    expanded into the rank buckets it needs and joined to the popularity
+    ranks, with work linear in users times their pairs.
     """
+    ALL = "*"
     links = genre_links(clean_movies)
     catalogue = clean_movies.select("movie_id")
-    pop = train.join(catalogue, "movie_id").groupBy("movie_id").agg(F.count(F.lit(1)).alias("pop"))
-    pop_all = catalogue.join(pop, "movie_id", "left").fillna(0, ["pop"])
-    ALL = "*"
-    ranked_lists = pop_all.join(links, "movie_id").unionByName(pop_all.withColumn("genre", F.lit(ALL)))
-    by_rank = Window.partitionBy("genre").orderBy(F.desc("pop"), F.asc("movie_id"))
-    ranked = ranked_lists.withColumn("r", F.row_number().over(by_rank) - 1).withColumn(
-        "b", (F.col("r") / bucket).cast("long")
+    counts = train.join(broadcast_if_small(catalogue), "movie_id").groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("pop")
     )
+    popularity = stored(catalogue.join(counts, "movie_id", "left").fillna(0, ["pop"]), "popularity")
+
+    # Every list in one global order; a movie's rank is its distance from the start of its list.
+    lists = popularity.join(links, "movie_id").unionByName(popularity.withColumn("genre", F.lit(ALL)))
+    placed = number_rows(lists, [F.asc("genre"), F.desc("pop"), F.asc("movie_id")])
+    starts = placed.groupBy("genre").agg(F.min("position").alias("start"))
+    ranked = placed.join(F.broadcast(starts), "genre").select(
+        "genre", "movie_id", "pop", (F.col("position") - F.col("start")).alias("r")
+    ).withColumn("b", F.expr(f"r div {bucket}"))
+
+    by_genre = popularity.join(links, "movie_id").groupBy("genre").agg(F.sum("pop").alias("pop"))
+    all_genres = by_genre.agg(F.sum("pop").alias("pop")).scalar()
+    genre_share = by_genre.select("genre", (F.col("pop") / all_genres).alias("genre_share"))
 
-    mine = train.join(users.select("user_id"), "user_id", "left_semi")
+    mine = train.join(broadcast_if_small(users.select("user_id")), "user_id", "left_semi")
     rated = mine.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_u"))
-    shares = (
-        mine.join(links, "movie_id").groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("c"))
-        .withColumn("share", F.col("c") / F.sum("c").over(Window.partitionBy("user_id")))
-        .select("user_id", "genre", "share")
+    tastes = mine.join(links, "movie_id").groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("c"))
+    history = F.sum("c").over(Window.partitionBy("user_id"))
+    lifts = tastes.join(F.broadcast(genre_share), "genre").select(
+        "user_id", "genre",
+        ((F.col("c") / F.col("genre_share") + prior) / (history + prior)).alias("lift"),
+        (F.lit(prior) / (history + prior)).alias("least_lift"),
     )
-    user_lists = users.select("user_id").join(rated, "user_id", "left").fillna(0, ["n_u"])
-    wants = shares.join(user_lists, "user_id").unionByName(
-        user_lists.select("user_id", F.lit(ALL).alias("genre"), F.lit(0.0).alias("share"), "n_u")
+    per_user = (
+        users.select("user_id").join(rated, "user_id", "left")
+        .join(lifts.groupBy("user_id").agg(F.max("least_lift").alias("least_lift")), "user_id", "left")
+        .fillna({"n_u": 0, "least_lift": 1.0})
+    )
+    wants = lifts.select("user_id", "genre").join(per_user, "user_id").unionByName(
+        per_user.withColumn("genre", F.lit(ALL))
     )
     needed = wants.withColumn(
-        "b", F.explode(F.sequence(F.lit(0).cast("long"), ((F.lit(k) + F.col("n_u")) / bucket).cast("long")))
+        "b", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"({k} + n_u) div {bucket}")))
     )
     candidates = (
-        needed.join(ranked, ["genre", "b"])
+        needed.join(broadcast_if_small(ranked), ["genre", "b"])
         .where(F.col("r") < F.lit(k) + F.col("n_u"))
-        .select("user_id", "movie_id", "pop")
+        .select("user_id", "movie_id", "pop", "least_lift")
         .distinct()
         .join(mine.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
     )
-    genre_share = candidates.join(links, "movie_id", "left").join(shares, ["user_id", "genre"], "left")
-    scored = genre_share.groupBy("user_id", "movie_id", "pop").agg(
-        F.coalesce(F.max("share"), F.lit(0.0)).alias("best_share")
-    ).withColumn("score", F.col("pop") * (F.lit(prior) + F.col("best_share")))
-    by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
-    top = scored.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
-    return top.select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id",
-                      F.col("score").cast("double").alias("score"))
+    all_pairs = popularity.agg(F.greatest(F.sum("pop"), F.lit(1)).alias("pop")).scalar()
+    scored = (
+        candidates.join(links, "movie_id", "left").join(lifts.drop("least_lift"), ["user_id", "genre"], "left")
+        .groupBy("user_id", "movie_id", "pop", "least_lift").agg(F.max("lift").alias("lift"))
+        .select(
+            "user_id", "movie_id",
+            (F.col("pop") / all_pairs * F.greatest("lift", "least_lift")).cast("double").alias("score"),
+        )
+    )
+    return top_k_per_group(scored, ["user_id"], [F.desc("score"), F.asc("movie_id")], k)
 
 
 def genre_share_vectors(counts: DataFrame, genres: list[str]) -> DataFrame:
@@ -233,15 +254,16 @@ def taste_clusters(counts: DataFrame, genres: list[str], k: int = 8, seed: int =
 
     Returns (user_id, cluster, distance) where distance is to the centre of the
     user's cluster. The share vectors are checkpointed once, since k-means
-    reads them on every iteration.
+    reads them on every iteration. With fewer different vectors than ``k``,
+    some clusters have no users; without users, the result is empty.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     shared_dir(counts.sparkSession)
     wide = genre_share_vectors(counts, genres).checkpoint(eager=True)
-    # k-means cannot place more centres than there are distinct points.
-    k = max(1, min(k, wide.select(*genres).distinct().count()))
+    if wide.isEmpty():
+        return wide.select("user_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     features = VectorAssembler(inputCols=genres, outputCol="features").transform(wide)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     centres = model.clusterCenters()

@@ -1,8 +1,8 @@
 """Data quality: defect counts, dangling references and re-rated pairs.
 
-Reports are built from global aggregates (map-side partial sums, one row per
-task shuffled) and per-key aggregates joined to the dimension ids, so the
-large ratings table is never joined row by row just to count defects.
+Reports read their table once: equal rows are folded first, and the checks are
+sums that every task starts on its own. User and movie ids are broadcast when
+a count proves them small.
 """
 
 from __future__ import annotations
@@ -35,34 +35,32 @@ def _duplicate_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def _unknown_ids(df: DataFrame, column: str, known: DataFrame, check: str) -> DataFrame:
-    """Rows whose non-null ``column`` is absent from ``known``: counted per id first."""
-    per_id = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    missing = per_id.join(known.select(column).distinct(), column, "left_anti")
-    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count")).select(
-        F.lit(check).alias("check_name"), "row_count"
-    )
-
-
 def ratings_quality_report(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    """Defect counts over the ratings table as given."""
-    checks = ["total_rows", "null_user_id", "null_movie_id", "null_rating", "null_timestamp",
-              "rating_out_of_range", "timestamp_not_seconds"]
-    wide = ratings.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        _count_if(F.col("user_id").isNull()).alias("null_user_id"),
-        _count_if(F.col("movie_id").isNull()).alias("null_movie_id"),
-        _count_if(F.col("rating").isNull()).alias("null_rating"),
-        _count_if(F.col("timestamp").isNull()).alias("null_timestamp"),
-        _count_if(F.col("rating").isNotNull() & ~F.col("rating").between(1, 5)).alias("rating_out_of_range"),
-        _count_if(F.col("timestamp") >= MILLISECOND_TIMESTAMP).alias("timestamp_not_seconds"),
-    )
-    return (
-        _report(wide, checks)
-        .unionByName(_duplicate_rows(ratings))
-        .unionByName(_unknown_ids(ratings, "user_id", users, "unknown_user"))
-        .unionByName(_unknown_ids(ratings, "movie_id", movies, "unknown_movie"))
-    )
+    """Defect counts over the ratings table as given.
+
+    The ratings are read once: equal rows are folded to one with their number,
+    and every check adds up these numbers.
+    """
+    copies = ratings.groupBy("user_id", "movie_id", "rating", "timestamp").agg(F.count(F.lit(1)).alias("n"))
+    known_users = broadcast_if_small(users.select("user_id").distinct().withColumn("has_user", F.lit(True)))
+    known_movies = broadcast_if_small(movies.select("movie_id").distinct().withColumn("has_movie", F.lit(True)))
+    rows = copies.join(known_users, "user_id", "left").join(known_movies, "movie_id", "left")
+    user, movie, rating, timestamp = (F.col(c) for c in ("user_id", "movie_id", "rating", "timestamp"))
+    checks = {
+        "total_rows": F.lit(True),
+        "null_user_id": user.isNull(),
+        "null_movie_id": movie.isNull(),
+        "null_rating": rating.isNull(),
+        "null_timestamp": timestamp.isNull(),
+        "rating_out_of_range": ~rating.between(1, 5),
+        "timestamp_not_seconds": timestamp >= MILLISECOND_TIMESTAMP,
+        "unknown_user": user.isNotNull() & F.col("has_user").isNull(),
+        "unknown_movie": movie.isNotNull() & F.col("has_movie").isNull(),
+    }
+    counts = {name: F.sum(F.when(flagged, F.col("n"))) for name, flagged in checks.items()}
+    counts["duplicate_rows"] = F.sum(F.col("n") - 1)
+    wide = rows.agg(*[F.coalesce(c, F.lit(0)).cast("long").alias(name) for name, c in counts.items()])
+    return _report(wide, list(counts))
 
 
 def users_quality_report(users: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.functions.workspace import stored
 from reelstats.operators.cleaning import CLEAN_CTES
 
 
@@ -65,14 +66,19 @@ def user_sessions(clean_ratings: DataFrame, gap: int = 1800) -> DataFrame:
     a slot: exactly when the previous non-empty slot of that user ended more
     than ``gap`` earlier. The ordered window therefore runs over per-slot
     summaries, whose number per user is bounded by the span of time covered,
-    not by how many ratings a very active user gives.
+    not by how many ratings a very active user gives. The ratings are read
+    once: both the slots and the distinct movies come from a stored table of
+    one row per user, slot and movie.
     """
     slot = F.expr(f"(timestamp - pmod(timestamp, {gap})) div {gap}")
-    rows = clean_ratings.select("user_id", "movie_id", "timestamp", slot.alias("slot"))
-    slots = rows.groupBy("user_id", "slot").agg(
-        F.min("timestamp").alias("slot_start"),
-        F.max("timestamp").alias("slot_end"),
-        F.count(F.lit(1)).alias("n"),
+    rated = stored(
+        clean_ratings.groupBy("user_id", slot.alias("slot"), "movie_id").agg(
+            F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("n")
+        ),
+        "rated_in_slot",
+    )
+    slots = rated.groupBy("user_id", "slot").agg(
+        F.min("first").alias("slot_start"), F.max("last").alias("slot_end"), F.sum("n").alias("n")
     )
     by_time = Window.partitionBy("user_id").orderBy("slot")
     opens = slots.withColumn(
@@ -89,7 +95,7 @@ def user_sessions(clean_ratings: DataFrame, gap: int = 1800) -> DataFrame:
     )
     slot_session = labelled.select("user_id", "slot", "session_start")
     movies = (
-        rows.select("user_id", "slot", "movie_id").distinct()
+        rated.select("user_id", "slot", "movie_id")
         .join(slot_session, ["user_id", "slot"])
         .select("user_id", "session_start", "movie_id").distinct()
         .groupBy("user_id", "session_start").agg(F.count(F.lit(1)).alias("distinct_movies"))

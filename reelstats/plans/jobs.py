@@ -504,7 +504,7 @@ def top_n_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     d = RatingsData(spark, data_dir)
     train, _ = models.holdout_split(models.rating_pairs(d.clean_ratings))
     active = users.active_users(d.clean_ratings, 50)
-    return models.recommend_by_genre_popularity(train, active, d.clean_movies, k=10)
+    return models.recommend_by_taste(train, active, d.clean_movies, k=10)
 
 
 def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

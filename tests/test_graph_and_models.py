@@ -92,7 +92,7 @@ def test_baseline_predictor_matches_formula(spark):
 def test_pair_products_match_self_join(spark):
     df = spark.createDataFrame(EDGES, RATING_SCHEMA)
     pairs = models.rating_pairs(clean_ratings(df)).select("user_id", "movie_id", "rating")
-    got = {(r[0], r[1]): (r[2], r[3]) for r in similarity.movie_pair_products(pairs, 2, 2).collect()}
+    got = {(r[0], r[1]): (r[2], r[3]) for r in similarity.movie_pair_products(pairs, chunk_size=2).collect()}
     p = pairs.toPandas()
     j = p.merge(p, on="user_id")
     j = j[j.movie_id_x < j.movie_id_y]
@@ -103,6 +103,8 @@ def test_pair_products_match_self_join(spark):
     assert got.keys() == expected.keys()
     for k, (dot, common) in expected.items():
         assert abs(got[k][0] - dot) < 1e-9 and got[k][1] == common
+    often = similarity.movie_pair_products(pairs, chunk_size=2, min_common=2).collect()
+    assert {(r[0], r[1]) for r in often} == {k for k, (_, common) in expected.items() if common >= 2}
 
 
 def test_held_out_predictions_beat_movie_means(spark, sf001):
@@ -119,7 +121,7 @@ def test_recommendations_are_unrated_distinct_and_ordered(spark, sf001):
     movies = clean_movies(read_table(spark, sf001, "movies"))
     train, held = models.holdout_split(models.rating_pairs(ratings))
     active = ratings.groupBy("user_id").count().where("count >= 50").select("user_id")
-    recs = models.recommend_by_genre_popularity(train, active, movies, k=10).toPandas()
+    recs = models.recommend_by_taste(train, active, movies, k=10).toPandas()
     assert recs.groupby("user_id").size().eq(10).all()
     assert len(recs.user_id.unique()) == active.count()
     assert not recs.duplicated(["user_id", "movie_id"]).any()
@@ -130,3 +132,25 @@ def test_recommendations_are_unrated_distinct_and_ordered(spark, sf001):
     for _, g in recs.sort_values(["user_id", "rank"]).groupby("user_id"):
         assert list(g["rank"]) == list(range(1, 11))
         assert (np.diff(g.score.to_numpy()) <= 1e-12).all()
+
+    # Held-out movies are found about as often as by recommending the most rated ones.
+    last = dict(held.select("user_id", "movie_id").toPandas().itertuples(index=False))
+    hits = sum(last.get(r.user_id) == r.movie_id for r in recs.itertuples())
+    seen = rated.groupby("user_id").movie_id.agg(set).to_dict()
+    popular = rated[rated.movie_id.isin(catalogue)].groupby("movie_id").size()
+    by_count = sorted(catalogue, key=lambda m: (-popular.get(m, 0), m))
+    plain = 0
+    for user in recs.user_id.unique():
+        unseen = [m for m in by_count if m not in seen.get(user, set())]
+        plain += last.get(user) in unseen[:10]
+    assert hits >= plain - max(2, 0.05 * plain)
+
+
+def test_taste_clusters_group_equal_tastes(spark):
+    rows = [(1, "drama", 4), (2, "drama", 9), (3, "comedy", 5), (4, "comedy", 1), (4, "drama", 1)]
+    counts = spark.createDataFrame(rows, "user_id long, genre string, freq long")
+    got = {r.user_id: r for r in models.taste_clusters(counts, ["drama", "comedy"], k=8).collect()}
+    assert got[1].cluster == got[2].cluster
+    assert len({r.cluster for r in got.values()}) == 3
+    assert all(abs(r.distance) < 1e-9 for r in got.values())
+    assert models.taste_clusters(counts.limit(0), ["drama", "comedy"], k=8).count() == 0

@@ -47,3 +47,13 @@ def test_upsert_is_one_aggregate_without_join(spark, sf0001):
     accepted, _ = merge.split_batch(read_table(spark, sf0001, "rating_updates"))
     plan = plan_text(merge.upsert_ratings(stored, accepted))
     assert "Join" not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.ratings_quality_report, jobs.genre_summary, jobs.occupation_favourite_genre, jobs.cohort_genre_counts],
+    ids=lambda job: job.__name__,
+)
+def test_ratings_are_read_once(spark, sf0001, job):
+    scans = [line for line in plan_text(job(spark, sf0001)).splitlines() if "FileScan" in line]
+    assert sum("ratings.parquet" in line for line in scans) == 1
