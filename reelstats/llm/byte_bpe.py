@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -163,10 +164,15 @@ def decode_tokens(df: DataFrame, vocabulary: str, ids_col: str = "token_ids", ou
     schema = schema_with(df, **{out_col: T.BinaryType()})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entry = entries.value.__getitem__
+        vocabulary = pa.array(entries.value, pa.binary())
         for batch in batches:
             ids = batch.column(ids_col)
-            texts = [b"".join(map(entry, row.values.to_pylist())) if row.is_valid else b"" for row in ids]
-            yield with_arrays(batch, {out_col: pa.array(texts, pa.binary())}, schema.names)
+            # The entries of all tokens lie in one buffer, which the texts share.
+            found = vocabulary.take(ids.flatten())
+            starts = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy(zero_copy_only=False))])
+            tokens = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+            ends = starts[np.concatenate([[0], np.cumsum(tokens)]).astype(np.int64)].astype(np.int32)
+            buffers = [None, pa.py_buffer(ends), found.buffers()[2] or pa.py_buffer(b"")]
+            yield with_arrays(batch, {out_col: pa.Array.from_buffers(pa.binary(), len(ids), buffers)}, schema.names)
 
     return df.mapInArrow(decode, schema)
