@@ -85,6 +85,32 @@ def users_quality_report(users: DataFrame) -> DataFrame:
     return _report(wide, checks).unionByName(_duplicate_rows(users))
 
 
+def compare_rows(in_files: DataFrame, in_table: DataFrame) -> DataFrame:
+    """Every distinct row of either side, with the flags ``in_file`` and ``in_table``."""
+    columns = in_table.columns
+    sides = in_files.select(*columns, F.lit(True).alias("in_file"), F.lit(False).alias("in_table")).unionByName(
+        in_table.select(*columns, F.lit(False).alias("in_file"), F.lit(True).alias("in_table"))
+    )
+    return sides.groupBy(*columns).agg(F.max("in_file").alias("in_file"), F.max("in_table").alias("in_table"))
+
+
+def agreement(compared: DataFrame, table_name: str, keys: list[str]) -> DataFrame:
+    """How many compared rows agree, and how many keys have rows on both sides but none that agrees."""
+    in_file, in_table = F.col("in_file"), F.col("in_table")
+    per_key = compared.groupBy(*keys).agg(
+        F.count_if(in_file & in_table).alias("both"),
+        F.count_if(in_file & ~in_table).alias("file"),
+        F.count_if(in_table & ~in_file).alias("table"),
+    )
+    conflict = (F.col("both") == 0) & (F.col("file") > 0) & (F.col("table") > 0)
+    return per_key.agg(
+        F.coalesce(F.sum("both"), F.lit(0)).alias("in_both"),
+        F.coalesce(F.sum("file"), F.lit(0)).alias("only_in_file"),
+        F.coalesce(F.sum("table"), F.lit(0)).alias("only_in_table"),
+        F.count_if(conflict).alias("conflicting_keys"),
+    ).select(F.lit(table_name).alias("table_name"), "*")
+
+
 def dangling_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Distinct ratings rows whose user or movie is in no users or movies row.
 

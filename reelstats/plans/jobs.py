@@ -339,6 +339,14 @@ def ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_files_with_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count where the raw files and the stored base tables agree, lack rows or differ."""
+    d = RatingsData(spark, data_dir)
+    files = ratings_job.parse_and_clean(d.raw("user_lines"), d.raw("movie_lines"), d.raw("rating_lines"))
+    tables = ratings_job.clean_given(d.users, d.movies, d.ratings)
+    return ratings_job.reconcile(files, tables, TableStore(spark, new_work_dir(spark, "reconcile")))
+
+
 def build_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute, store and export the eight result tables; report their sizes."""
     d = RatingsData(spark, data_dir)

@@ -24,9 +24,11 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.operators import cleaning, genres, merge, movies, users
+from reelstats.functions.workspace import stored
+from reelstats.operators import cleaning, genres, merge, movies, quality, users
 from reelstats.sources import lines
 from reelstats.sources.csv_files import export_csv
 from reelstats.sources.table_store import TableStore
@@ -108,6 +110,21 @@ def parse_and_clean(
     )
 
 
+def reconcile(files: CleanTables, tables: CleanTables, store: TableStore) -> DataFrame:
+    """Count the rows that files and tables share, that one side lacks, and the keys in conflict.
+
+    Rows found on one side only are stored as ``one_sided_<table>``, with their side.
+    """
+    keys = {"users": USERS_KEY, "movies": MOVIES_KEY, "ratings": RATINGS_KEY}
+    report = None
+    for name, key in keys.items():
+        compared = stored(quality.compare_rows(getattr(files, name), getattr(tables, name)), f"compared_{name}")
+        store.replace(f"one_sided_{name}", compared.where(F.col("in_file") != F.col("in_table")))
+        part = quality.agreement(compared, name, key)
+        report = part if report is None else report.unionByName(part)
+    return report
+
+
 class AnnotatedLines:
     """The three raw files annotated once (fields typed, malformed reason set).
 
