@@ -16,7 +16,7 @@ from reelstats.llm.decontamination import benchmark_hits
 from reelstats.llm.host_reputation import judge_urls, url_host, url_path
 from reelstats.llm.lattice_scores import score_documents
 from reelstats.llm.near_duplicates import near_duplicate_groups
-from reelstats.llm.quality_rules import measure_quality
+from reelstats.llm.quality_rules import learn_bands, measure_quality
 from reelstats.llm.repeated_lines import drop_repeated_lines
 from reelstats.llm.repeated_passages import remove_repeated_passages
 from reelstats.llm.warc_bundles import archive_folder, read_records, write_bundles
@@ -125,7 +125,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, tokeniser measures and verdict of the quality rules for each document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    return measure_quality(docs, piece_vocabulary()).drop("text", "lang")
+    bands = learn_bands(docs, read_table(spark, data_dir, "labels"), piece_vocabulary())
+    return measure_quality(docs, piece_vocabulary(), bands=bands).drop("text", "lang")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,12 @@ def holder_of(id_col: str) -> Column:
     return F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID))
 
 
+def picked(id_col: str, rows: int, total: int) -> Column:
+    """Whether a row is among about ``rows`` of ``total``, by a hash of its id; never if that is null."""
+    limit = min(2**63 - 1, 2**63 * rows // max(1, total))
+    return F.col(id_col).isNotNull() & (F.shiftrightunsigned(F.xxhash64(id_col), 1) <= limit)
+
+
 def hash_pairs(values: Sequence[bytes]) -> np.ndarray:
     """A 128-bit hash of each value as two unsigned 64-bit columns."""
     return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, values)), "<u8").reshape(-1, 2)

@@ -15,12 +15,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.functions.workspace import stored
-from reelstats.llm.texts import as_bytes, schema_with, with_arrays
+from reelstats.llm.texts import as_bytes, picked, schema_with, with_arrays
 
 BAD, GOOD, SILENT = 0, 1, 2
 # Labellers of the form of a text and of its tone. Each group has a hidden truth of
@@ -138,12 +138,6 @@ def _fit(rows: list[np.ndarray], target: np.ndarray, steps: int = 100, min_rows:
     return result
 
 
-def _picked(id_col: str, rows: int, total: int) -> Column:
-    """Whether a row is among about ``rows`` of ``total``, by a hash of its id; never if that is null."""
-    limit = min(2**63 - 1, 2**63 * rows // max(1, total))
-    return F.col(id_col).isNotNull() & (F.shiftrightunsigned(F.xxhash64(id_col), 1) <= limit)
-
-
 def score_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -170,7 +164,7 @@ def score_quality(
     )
     source = docs.select(F.col(id_col), F.col(text_col).alias("text"))
     # Texts are never shuffled: they meet the ids of a small sample, and votes are narrow.
-    shown = F.broadcast(human.where(_picked("labelled_id", sample_rows, human.count())))
+    shown = F.broadcast(human.where(picked("labelled_id", sample_rows, human.count())))
     labelled = source.join(shown, source[id_col] == shown["labelled_id"]).selectExpr("text", "toxic = 1 as toxic")
     terms = spark.sparkContext.broadcast(marked_terms(stored(labelled, "labelled")))
     schema = schema_with(source.drop("text"), pattern=T.IntegerType())
@@ -202,10 +196,10 @@ def score_quality(
         good = np.stack([good_probabilities(group, counts) for group in groups], axis=1)
         chances = dict(zip(seen["pattern"].tolist(), good.tolist()))
     shared = spark.sparkContext.broadcast(chances)
-    picked = F.broadcast(votes.where(_picked("voted_id", sample_rows, int(seen["count"].sum()))).dropDuplicates(["voted_id"]))
-    sampled = source.join(picked, source[id_col] == picked["voted_id"])
+    chosen = F.broadcast(votes.where(picked("voted_id", sample_rows, int(seen["count"].sum()))).dropDuplicates(["voted_id"]))
+    sampled = source.join(chosen, source[id_col] == chosen["voted_id"])
 
-    known = schema_with(picked.select("voted_id"), cells=T.BinaryType(), good=T.ArrayType(T.DoubleType()))
+    known = schema_with(chosen.select("voted_id"), cells=T.BinaryType(), good=T.ArrayType(T.DoubleType()))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
