@@ -32,8 +32,10 @@ _SYMBOLS = b"#*$%&|<>"
 _CAPITALS = bytes(range(65, 91))
 _FEATURE_BITS = 18
 _STEM_BYTES = 5
-# Marked terms are stems of these lengths: short roots with many endings, and longer ones.
+# Marked terms are whole words and stems of these lengths: short roots with many endings, and
+# longer ones. A whole word ends with a line break, so that it differs from an equal stem.
 _TERM_BYTES = (5, 7)
+_WORD_END = b"\n"
 
 
 def _votes(text: bytes, marked: frozenset[bytes]) -> list[int]:
@@ -44,7 +46,9 @@ def _votes(text: bytes, marked: frozenset[bytes]) -> list[int]:
     capitals = 1 - len(text.translate(None, _CAPITALS)) / size
     distinct = len(set(words)) / max(1, len(words))
     repeats = len(words) >= 50 and distinct < 0.3
-    terms = sum(any(word[:n] in marked for n in _TERM_BYTES) for word in set(text.lower().split()))
+    terms = sum(
+        word + _WORD_END in marked or any(word[:n] in marked for n in _TERM_BYTES) for word in set(text.lower().split())
+    )
     prose = len(words) >= 10 and symbols < 0.01 and capitals < 0.2 and not repeats
     return [
         BAD if symbols > 0.03 else SILENT,
@@ -59,22 +63,23 @@ def _votes(text: bytes, marked: frozenset[bytes]) -> list[int]:
 
 
 def marked_terms(labelled: DataFrame, most: int = 500, min_documents: int = 5, min_ratio: float = 20.0) -> frozenset[bytes]:
-    """Word stems that toxic documents have far more often than others; at most ``most``.
+    """Words and word stems that toxic documents have far more often than others; at most ``most``.
 
     ``labelled`` has the columns ``text`` and ``toxic``.
     """
     words = F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))
     starts = [F.transform(words, lambda w, n=n: F.substring(w.cast("binary"), 1, n)) for n in _TERM_BYTES]
-    stems = F.array_distinct(F.concat(*starts))
+    whole = F.transform(words, lambda w: F.concat(w.cast("binary"), F.lit(_WORD_END)))
+    terms = F.array_distinct(F.concat(whole, *starts))
     totals = labelled.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")).first()
     if not totals["toxic"] or not totals["clean"]:
         return frozenset()
-    counts = labelled.select("toxic", F.explode(stems).alias("stem")).groupBy("stem").agg(
+    counts = labelled.select("toxic", F.explode(terms).alias("term")).groupBy("term").agg(
         F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
     )
     ratio = (F.col("toxic") / totals["toxic"]) / ((F.col("clean") + 0.5) / totals["clean"])
     found = counts.where((F.col("toxic") >= min_documents) & (ratio >= min_ratio))
-    return frozenset(bytes(row["stem"]) for row in found.orderBy(F.desc("toxic"), "stem").limit(most).collect())
+    return frozenset(bytes(row["term"]) for row in found.orderBy(F.desc("toxic"), "term").limit(most).collect())
 
 
 def good_probabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
