@@ -61,8 +61,11 @@ def _shrunk(groups: DataFrame, key: str, prior: str) -> DataFrame:
     return groups.withColumn(f"{key}_rate", mean).withColumn("strength", F.lit(strength))
 
 
-def host_rates(outcomes: DataFrame, bound_deviations: float = 1.64) -> tuple[DataFrame, DataFrame, float]:
-    """Upper bounds of the share of good pages: by host, by suffix for other hosts, and for the rest.
+def host_rates(outcomes: DataFrame, bound_deviations: float = 1.64) -> tuple[DataFrame, DataFrame, DataFrame, float]:
+    """Upper bounds of the share of good pages: by host, by registered domain, by suffix, and for the rest.
+
+    Each is for hosts that the ones before don't cover. A domain's bound is that of a host
+    in it without labels.
 
     ``outcomes`` has the columns ``host`` and ``good`` (0 or 1), one row a labelled page.
     """
@@ -79,8 +82,10 @@ def host_rates(outcomes: DataFrame, bound_deviations: float = 1.64) -> tuple[Dat
     def bound(rate: Column, weight: Column) -> Column:
         return rate + bound_deviations * F.sqrt(rate * (1 - rate) / (weight + 1))
 
+    unlabelled = bound(F.col("domain_rate"), F.col("strength"))
     return (
         rated.select("host", bound(F.col("host_rate"), F.col("n") + F.col("strength")).alias("host_bound")),
+        rated.select("domain", unlabelled.alias("domain_bound")).distinct(),
         suffixes.select("suffix", bound(F.col("suffix_rate"), F.col("strength")).alias("suffix_bound")),
         overall,
     )
@@ -100,8 +105,8 @@ def judge_urls(
     A rule holds for its host and all subdomains if the url's path starts with its
     path; the longest one decides. Without one, a page is blocked if the upper bound of
     its host's share of good pages is below ``min_good``. Hosts without labelled pages
-    are judged by their suffix, and unknown suffixes are allowed unless most labelled
-    pages are bad.
+    are judged by their registered domain, those of unknown domains by their suffix, and
+    unknown suffixes are allowed unless most labelled pages are bad.
 
     A null url, or one without ``://``, has an empty host and path.
     """
@@ -116,12 +121,13 @@ def judge_urls(
     decided = F.lit(None).cast("string")
     for text, verdict in rules.items():
         decided = F.when(F.col("rule") == text, verdict).otherwise(decided)
-    hosts, suffixes, overall = host_rates(outcomes)
-    bound = F.coalesce("host_bound", "suffix_bound", F.lit(overall))
+    hosts, domains, suffixes, overall = host_rates(outcomes)
+    bound = F.coalesce("host_bound", "domain_bound", "suffix_bound", F.lit(overall))
     return (
         source.withColumn("rule", rule)
-        .withColumn("suffix", _levels(F.col("host"))["suffix"])
+        .withColumns(_levels(F.col("host")))
         .join(broadcast_if_small(hosts), "host", "left")
+        .join(broadcast_if_small(domains), "domain", "left")
         .join(broadcast_if_small(suffixes), "suffix", "left")
         .select(
             id_col, "host", "path", "rule",
