@@ -140,6 +140,35 @@ def _compared(members: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return rows.mapInArrow(compare, "a long, b long")
 
 
+def _pairs_of_blocks(placed: DataFrame, block_shingles: int) -> DataFrame:
+    """The members of each hub dealt to pairs of blocks, so that every link still unknown lies in a pair.
+
+    ``placed`` has hub, id, n_shingles and component. A hub's largest component is
+    linked already, so two blocks of it need not meet; all other pairs do.
+    """
+    sizes = placed.groupBy("hub", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"))
+    totals = sizes.groupBy("hub").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"),
+        F.max_by("size", F.struct("n", "component")).alias("main_size"),
+        F.sum("size").alias("size"),
+    )
+    counts = totals.where("size > main_size").select(
+        "hub",
+        "main",
+        F.ceil(F.col("main_size") / block_shingles).alias("inner"),
+        F.ceil((F.col("size") - F.col("main_size")) / block_shingles).alias("outer"),
+    )
+    total = F.col("inner") + F.col("outer")
+    own = F.expr("if(component = main, pmod(xxhash64(id), inner), inner + pmod(xxhash64(id), outer))")
+    first_partner = F.when(F.col("component") == F.col("main"), F.col("inner")).otherwise(F.lit(0).cast("long"))
+    dealt = placed.join(counts, "hub").select(
+        "hub", "id", "component", total.alias("total"), own.alias("own"),
+        F.explode(F.sequence(first_partner, total - 1)).alias("partner"),
+    )
+    pair = F.least("own", "partner") * F.col("total") + F.greatest("own", "partner")
+    return dealt.where("own != partner").select("hub", "id", "component", pair.alias("block"))
+
+
 def _texts_of(texts: DataFrame, members: DataFrame, cells: BloomCells) -> DataFrame:
     """``texts`` without most of those that no member asks for, so that few are shuffled.
 
@@ -183,8 +212,9 @@ def near_duplicate_groups(
     a partner; they get no component and are kept.
 
     Groups that hold more than ``block_shingles`` are compared in blocks. The
-    members that their block leaves outside the main group are then compared with
-    every other block.
+    members that this leaves outside the main group are then dealt to blocks of
+    their own, and each of these is compared with every other block. So no more
+    than two blocks are held at once.
     """
     source = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
 
@@ -229,7 +259,7 @@ def near_duplicate_groups(
         .select("hub", F.ceil(F.col("size") / block_shingles).cast("int").alias("blocks"))
     )
     blocked = pairs.join(large, "hub", "left").select(
-        "hub", "id", "blocks", F.expr("if(blocks is null, 0, pmod(xxhash64(id), blocks))").cast("int").alias("block")
+        "hub", "id", "n_shingles", "blocks", F.expr("if(blocks is null, 0, pmod(xxhash64(id), blocks))").cast("int").alias("block")
     )
     hubs = blocked.select("hub", "block").distinct().select("hub", "block", F.col("hub").alias("id"))
     members = blocked.select("hub", "block", "id").union(hubs).withColumn("component", F.col("id"))
@@ -242,12 +272,7 @@ def near_duplicate_groups(
         placed = split.join(known.withColumnRenamed("node", "id"), "id", "left").withColumn(
             "component", F.coalesce("component", "id")
         )
-        sizes = placed.groupBy("hub", "component").agg(F.count(F.lit(1)).alias("n"))
-        main = sizes.groupBy("hub").agg(F.max_by("component", "n").alias("main"))
-        everywhere = F.when(F.col("component") == F.col("main"), F.array("block")).otherwise(
-            F.sequence(F.lit(0), F.col("blocks") - 1)
-        )
-        spread = placed.join(main, "hub").select("hub", "id", "component", F.explode(everywhere).alias("block"))
+        spread = _pairs_of_blocks(placed, block_shingles)
         edges = edges.union(_compared(spread, texts, shingle_words, min_percent))
 
     components = connected_components(edges).withColumnRenamed("node", "class_id")
