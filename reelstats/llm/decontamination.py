@@ -160,7 +160,12 @@ def benchmark_hits(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those that hold a passage of a benchmark item."""
-    hits = benchmark_hits(docs, benchmark, id_col, text_col).where("n_hit > 0").select(F.col(id_col).alias("hit_id"))
-    return docs.join(broadcast_if_small(stored(hits, "hits")), docs[id_col].eqNullSafe(F.col("hit_id")), "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` without those that hold a passage of a benchmark item.
+
+    Each row is judged by its own text, whatever its id: a digest of the text names it.
+    """
+    digest = F.sha2(docs[text_col], 256)
+    texts = docs.select(digest.alias("digest"), docs[text_col].alias("text"))
+    hits = benchmark_hits(texts, benchmark, "digest").where("n_hit > 0").select(F.col("digest").alias("hit"))
+    return docs.join(broadcast_if_small(stored(hits, "hits")), digest == F.col("hit"), "left_anti")
