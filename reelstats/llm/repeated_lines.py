@@ -12,9 +12,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.llm.first_holders import KEY_SCHEMA, attach_first_keys
+from reelstats.llm.first_holders import KEY_SCHEMA, attach_first_keys, with_numbers
 from reelstats.llm.sketches import BloomCells, repeat_sketch
 from reelstats.llm.texts import as_bytes, as_text, free_name, hash_pairs, holder_of, schema_with, with_arrays
 
@@ -45,10 +46,14 @@ def drop_repeated_lines(
     have stays only in the one with the smallest id, as often as it stands there.
 
     A null or empty text counts as one empty line, and null stays null. Rows with
-    equal ids count as one document; rows without an id come last and count as
-    one document. Input columns named ``n_lines`` or ``n_dropped`` are replaced.
+    equal ids count as one document; rows without an id come last, each
+    as a document of its own. Input columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
-    source = docs.select(holder_of(id_col).alias("holder"), docs[text_col].alias("text"))
+    number = free_name(docs, "row_number")
+    numbered = with_numbers(docs, id_col, number)
+    source = numbered.select(
+        holder_of(id_col).alias("holder"), F.col(number).alias("number"), F.col(text_col).alias("text")
+    )
 
     def distinct_keys(text: bytes) -> np.ndarray:
         hashes = _lines(text, min_chars)[2]
@@ -64,15 +69,16 @@ def drop_repeated_lines(
         may_repeat = seen.reader()
         for batch in batches:
             keys = [distinct_keys(text) for text in as_bytes(batch.column("text"))]
-            holders = np.repeat(batch.column("holder").to_numpy(), [len(found) for found in keys])
+            rows = np.repeat(np.arange(len(keys)), [len(found) for found in keys])
             keys = np.concatenate([*keys, np.empty((0, 2), np.uint64)])
             chosen = may_repeat(keys[:, 1]).astype(bool)
             found = keys[chosen].view(np.int64)
-            columns = [holders[chosen], found[:, 0], found[:, 1]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["holder", "high", "low"])
+            names = [batch.column(name).to_numpy()[rows[chosen]] for name in ("holder", "number")]
+            columns = [pa.array(c, pa.int64()) for c in (*names, found[:, 0], found[:, 1])]
+            yield pa.RecordBatch.from_arrays(columns, ["holder", "number", "high", "low"])
 
     first_keys = free_name(docs, "first_keys")
-    joined = attach_first_keys(docs, id_col, source.mapInArrow(suspects, KEY_SCHEMA), first_keys)
+    joined = attach_first_keys(numbered, id_col, number, source.mapInArrow(suspects, KEY_SCHEMA), first_keys)
     schema = schema_with(docs, n_lines=T.LongType(), n_dropped=T.LongType())
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,9 +17,10 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.llm.first_holders import KEY_SCHEMA, attach_first_keys
+from reelstats.llm.first_holders import KEY_SCHEMA, attach_first_keys, with_numbers
 from reelstats.llm.sketches import CountMinCells, repeat_sketch
 from reelstats.llm.texts import (
     as_bytes, as_text, covered, free_name, hash_pairs, holder_of, mix, schema_with, span_hashes, with_arrays,
@@ -68,10 +69,14 @@ def remove_repeated_passages(
 
     A null text stays null and has no words. A text shorter than a window stays
     whole. Rows with equal ids count as one document, so copies of a row keep
-    the same words; rows without an id come last and count as one document.
+    the same words; rows without an id come last, each as a document of its own.
     Input columns named ``n_words`` or ``n_removed`` are replaced.
     """
-    source = docs.select(holder_of(id_col).alias("holder"), docs[text_col].alias("text"))
+    number = free_name(docs, "row_number")
+    numbered = with_numbers(docs, id_col, number)
+    source = numbered.select(
+        holder_of(id_col).alias("holder"), F.col(number).alias("number"), F.col(text_col).alias("text")
+    )
 
     def windows_of(texts: pa.Array) -> Iterator[tuple[int, _Windows]]:
         for row, text in enumerate(as_bytes(texts)):
@@ -88,18 +93,19 @@ def remove_repeated_passages(
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         may_repeat = sketch.reader()
         for batch in batches:
-            holders = batch.column("holder").to_numpy()
             found = [(np.empty(0, np.int64), np.empty((0, 2), np.uint64))]
             for row, windows in windows_of(batch.column("text")):
                 keys = windows.suspected(may_repeat)[1]
                 keys = keys[np.unique(keys[:, 1], return_index=True)[1]]
-                found.append((np.full(len(keys), holders[row]), keys))
+                found.append((np.full(len(keys), row), keys))
             keys = np.concatenate([keys for _, keys in found]).view(np.int64)
-            columns = [np.concatenate([holder for holder, _ in found]), keys[:, 0], keys[:, 1]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["holder", "high", "low"])
+            rows = np.concatenate([row for row, _ in found])
+            names = [batch.column(name).to_numpy()[rows] for name in ("holder", "number")]
+            columns = [pa.array(c) for c in (*names, keys[:, 0], keys[:, 1])]
+            yield pa.RecordBatch.from_arrays(columns, ["holder", "number", "high", "low"])
 
     first_keys = free_name(docs, "first_keys")
-    joined = attach_first_keys(docs, id_col, source.mapInArrow(suspects, KEY_SCHEMA), first_keys)
+    joined = attach_first_keys(numbered, id_col, number, source.mapInArrow(suspects, KEY_SCHEMA), first_keys)
     schema = schema_with(docs, n_words=T.LongType(), n_removed=T.LongType())
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

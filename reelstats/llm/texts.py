@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Rows without an id count as one document that comes after all others.
+# Rows without an id come after all others.
 LAST_ID = 2**63 - 1
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
