@@ -62,8 +62,8 @@ def _votes(text: bytes, marked: frozenset[bytes]) -> list[int]:
     ]
 
 
-def marked_terms(labelled: DataFrame, most: int = 500, min_documents: int = 5, min_ratio: float = 20.0) -> frozenset[bytes]:
-    """Words and word stems that toxic documents have far more often than others; at most ``most``.
+def marked_terms(labelled: DataFrame, min_documents: int = 5, min_ratio: float = 20.0) -> frozenset[bytes]:
+    """Words and word stems that toxic documents have far more often than others.
 
     ``labelled`` has the columns ``text`` and ``toxic``.
     """
@@ -79,7 +79,7 @@ def marked_terms(labelled: DataFrame, most: int = 500, min_documents: int = 5, m
     )
     ratio = (F.col("toxic") / totals["toxic"]) / ((F.col("clean") + 0.5) / totals["clean"])
     found = counts.where((F.col("toxic") >= min_documents) & (ratio >= min_ratio))
-    return frozenset(bytes(row["term"]) for row in found.orderBy(F.desc("toxic"), "term").limit(most).collect())
+    return frozenset(bytes(row["term"]) for row in found.select("term").collect())
 
 
 def good_probabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
