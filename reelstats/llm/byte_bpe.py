@@ -17,20 +17,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from reelstats.llm.texts import schema_with, with_arrays
+from reelstats.llm.texts import Memory, as_lists, in_parts, joined_entries, schema_with, with_arrays
 
 # How the public byte-level vocabularies cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Words that a task remembers before it starts afresh.
-_REMEMBERED = 500_000
-
 # Byte b is written as the character with number 256 + b: none of them is a
 # space or changes under normalisation.
 _CHARACTERS = {byte: 256 + byte for byte in range(256)}
@@ -90,8 +86,8 @@ class _UnevenSpace(Exception):
     """A text has white space next to a space, so it can't be cut at every space."""
 
 
-class _Encoder(dict):
-    """Tokens by word, packed in bytes and worked out when first asked for.
+class _Encoder:
+    """Encodes texts, with the tokens of each word packed in bytes and remembered.
 
     A single space between two other characters always starts a pre-token, so the
     stretch from one such space to the next has the same tokens in every text.
@@ -102,6 +98,7 @@ class _Encoder(dict):
         self.ranks = ranks
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.cut = re.compile(r"(?<=\S) (?=\S)").split
+        self.words = Memory(self._word)
 
     def _tokens(self, stretch: str) -> bytes:
         found: list[int] = []
@@ -111,44 +108,50 @@ class _Encoder(dict):
             found += [whole] if whole is not None else self.pieces.encode(_characters(value))
         return array("i", found).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
+    def _word(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _UnevenSpace
-        packed = self[word] = self._tokens(" " + word)
-        return packed
+        return self._tokens(" " + word)
 
     def encode(self, text: str) -> np.ndarray:
-        if len(self) > _REMEMBERED:
-            self.clear()
+        self.words.trim()
         start, *words = text.split(" ")
         try:
             if start[-1:].isspace() or not start:
                 raise _UnevenSpace
-            packed = [self._tokens(start), *map(self.__getitem__, words)]
+            packed = [self._tokens(start), *map(self.words.__getitem__, words)]
         except _UnevenSpace:
             start, *words = self.cut(text)
-            packed = [self._tokens(start), *(self.get(word) or self._tokens(" " + word) for word in words)]
+            packed = [self._tokens(start), *(self.words.get(word) or self._tokens(" " + word) for word in words)]
         return np.frombuffer(b"".join(packed), np.int32)
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+def encode_texts(
+    docs: DataFrame,
+    vocabulary: str,
+    text_col: str = "text",
+    ids_col: str = "token_ids",
+    decoded_col: str | None = None,
+) -> DataFrame:
     """``docs`` with the array ``ids_col``: the tokens of the whole text, without special tokens.
 
-    ``vocabulary`` is the path of a rank file, read where the job is planned. A
-    null or empty text has no tokens. An input column named ``ids_col`` is replaced.
+    With ``decoded_col``, the tokens are decoded again in the same pass, and this
+    binary column has the bytes that they stand for. ``vocabulary`` is the path of a
+    rank file, read where the job is planned. A null or empty text has no tokens. Input
+    columns with the names of new ones are replaced.
     """
     ranks = read_ranks(vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast((sentencepiece_model(ranks), ranks))
-    schema = schema_with(docs, **{ids_col: T.ArrayType(T.IntegerType())})
+    added = {ids_col: T.ArrayType(T.IntegerType())} | ({decoded_col: T.BinaryType()} if decoded_col else {})
+    schema = schema_with(docs, **added)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(*shared.value)
-        for batch in batches:
-            found = [encoder.encode(text or "") for text in batch.column(text_col).to_pylist()]
-            ends = np.concatenate([[0], np.cumsum([len(ids) for ids in found])]).astype(np.int32)
-            flat = np.concatenate([*found, np.empty(0, np.int32)])
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-            yield with_arrays(batch, {ids_col: ids}, schema.names)
+        entries = pa.array(sorted(encoder.ranks, key=encoder.ranks.__getitem__), pa.binary())
+        for batch in in_parts(batches):
+            ids = as_lists([encoder.encode(text or "") for text in batch.column(text_col).to_pylist()])
+            new = {ids_col: ids} | ({decoded_col: joined_entries(entries, ids)} if decoded_col else {})
+            yield with_arrays(batch, new, schema.names)
 
     return docs.mapInArrow(encode, schema)
 
@@ -166,13 +169,6 @@ def decode_tokens(df: DataFrame, vocabulary: str, ids_col: str = "token_ids", ou
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = pa.array(entries.value, pa.binary())
         for batch in batches:
-            ids = batch.column(ids_col)
-            # The entries of all tokens lie in one buffer, which the texts share.
-            found = vocabulary.take(ids.flatten())
-            starts = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy(zero_copy_only=False))])
-            tokens = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-            ends = starts[np.concatenate([[0], np.cumsum(tokens)]).astype(np.int64)].astype(np.int32)
-            buffers = [None, pa.py_buffer(ends), found.buffers()[2] or pa.py_buffer(b"")]
-            yield with_arrays(batch, {out_col: pa.Array.from_buffers(pa.binary(), len(ids), buffers)}, schema.names)
+            yield with_arrays(batch, {out_col: joined_entries(vocabulary, batch.column(ids_col))}, schema.names)
 
     return df.mapInArrow(decode, schema)

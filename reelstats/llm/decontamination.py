@@ -168,4 +168,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     digest = F.sha2(docs[text_col], 256)
     texts = docs.select(digest.alias("digest"), docs[text_col].alias("text"))
     hits = benchmark_hits(texts, benchmark, "digest").where("n_hit > 0").select(F.col("digest").alias("hit"))
-    return docs.join(broadcast_if_small(stored(hits, "hits")), digest == F.col("hit"), "left_anti")
+    hits = broadcast_if_small(stored(hits, "hits"))
+    return docs.join(hits, digest == hits["hit"], "left_anti")

@@ -11,14 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.byte_bpe import decode_tokens, encode_texts
+from reelstats.functions.joins import broadcast_if_small
+from reelstats.functions.workspace import stored
+from reelstats.llm.byte_bpe import encode_texts
 from reelstats.llm.decontamination import benchmark_hits
 from reelstats.llm.host_reputation import judge_urls, url_host, url_path
 from reelstats.llm.lattice_scores import score_documents
 from reelstats.llm.near_duplicates import near_duplicate_groups
+from reelstats.llm.phrases import mine_phrases
+from reelstats.llm.piece_bpe import encode_pieces
 from reelstats.llm.quality_rules import learn_bands, measure_quality
 from reelstats.llm.repeated_lines import drop_repeated_lines
 from reelstats.llm.repeated_passages import remove_repeated_passages
+from reelstats.llm.vector_codes import compress_vectors
 from reelstats.llm.warc_bundles import archive_folder, read_records, write_bundles
 from reelstats.llm.weak_quality import score_quality
 from reelstats.sources.given import read_table
@@ -100,8 +105,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of each document's tokens, and a digest of the text they decode to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    tokens = encode_texts(docs, byte_vocabulary()).select("doc_id", "token_ids")
-    return decode_tokens(tokens, byte_vocabulary()).select(
+    return encode_texts(docs, byte_vocabulary(), decoded_col="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -141,3 +145,30 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(ids, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of each document's pieces, and a digest of the text they decode to."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_pieces(docs, piece_vocabulary(), decoded_col="decoded").select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        _digest(F.col("decoded")).alias("decoded_sha256"),
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code and error of each vector, with the error of its label and a digest of the codebooks."""
+    coded, books = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    coded = stored(coded, "codes")
+    totals = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    totals = broadcast_if_small(stored(totals, "label-errors"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")
+    )
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of each language."""
+    return mine_phrases(read_table(spark, data_dir, "documents"))

@@ -38,6 +38,7 @@ def drop_repeated_lines(
     text_col: str = "text",
     min_chars: int = 10,
     cells: BloomCells = BloomCells(),
+    only_text: bool = False,
 ) -> DataFrame:
     """``docs`` without lines that an earlier document has, plus ``n_lines`` and ``n_dropped``.
 
@@ -48,6 +49,7 @@ def drop_repeated_lines(
     A null or empty text counts as one empty line, and null stays null. Rows with
     equal ids count as one document; rows without an id come last, each
     as a document of its own. Input columns named ``n_lines`` or ``n_dropped`` are replaced.
+    With ``only_text`` no column but the text changes, and none is added.
     """
     number = free_name(docs, "row_number")
     numbered = with_numbers(docs, id_col, number)
@@ -79,7 +81,7 @@ def drop_repeated_lines(
 
     first_keys = free_name(docs, "first_keys")
     joined = attach_first_keys(numbered, id_col, number, source.mapInArrow(suspects, KEY_SCHEMA), first_keys)
-    schema = schema_with(docs, n_lines=T.LongType(), n_dropped=T.LongType())
+    schema = docs.schema if only_text else schema_with(docs, n_lines=T.LongType(), n_dropped=T.LongType())
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         may_repeat = seen.reader()
@@ -96,11 +98,9 @@ def drop_repeated_lines(
                 n_lines.append(len(lines))
                 n_dropped.append(len(gone))
             valid = batch.column(text_col).is_valid().to_pylist()
-            new = {
-                text_col: as_text([text if known else None for text, known in zip(texts, valid)]),
-                "n_lines": pa.array(n_lines, pa.int64()),
-                "n_dropped": pa.array(n_dropped, pa.int64()),
-            }
+            new = {text_col: as_text([text if known else None for text, known in zip(texts, valid)])}
+            if not only_text:
+                new |= {"n_lines": pa.array(n_lines, pa.int64()), "n_dropped": pa.array(n_dropped, pa.int64())}
             yield with_arrays(batch, new, schema.names)
 
     return joined.mapInArrow(clean, schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import defaultdict
 
@@ -132,3 +133,56 @@ def quality_counts(text):
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(words) < 10 or 100 * len(again) > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, repeated_lines, len(again), failed
+
+
+def phrases(docs, least, top=2000, max_words=5):
+    """(lang, rank, phrase, a, l, r, n, score) for documents given as (lang, text)."""
+    counts, sizes = defaultdict(lambda: defaultdict(int)), defaultdict(int)
+    for lang, text in docs:
+        for piece in re.split("[.,;:!?\x0a-\x0d]", lower(text or "")):
+            words = re.findall("[^\x20\x09]+", piece)
+            sizes[lang or "und"] += len(words)
+            for size in range(1, max_words + 1):
+                for gram in windows(words, size):
+                    counts[lang or "und"][gram] += 1
+    out = set()
+    for lang, found in counts.items():
+        often = {gram: a for gram, a in found.items() if a >= least}
+        inside = {part for gram, a in often.items() for part in (gram[1:], gram[:-1]) if often.get(part) == a}
+        rows = []
+        for gram, a in often.items():
+            if len(gram) > 1 and gram not in inside:
+                pairs = [(found[gram[:k]], found[gram[k:]]) for k in range(1, len(gram))]
+                score, _, left, right = min(
+                    (1000 * a * sizes[lang] // (x * y), k, x, y) for k, (x, y) in enumerate(pairs)
+                )
+                rows.append((-score, -a, " ".join(gram).encode(), left, right))
+        for rank, (score, a, phrase, left, right) in enumerate(sorted(rows)[:top], 1):
+            out.add((lang, rank, phrase.decode(), -a, left, right, sizes[lang], -score))
+    return out
+
+
+def vector_codes(vectors, parts=8, entries=16, rounds=6):
+    """(code, error) by id, and all components of the codebooks in order."""
+    whole = {i: [math.floor(4096 * x) for x in v] for i, v in sorted(vectors.items())}
+    width = len(next(iter(whole.values()))) // parts
+    cut = {i: [v[p * width : (p + 1) * width] for p in range(parts)] for i, v in whole.items()}
+    books = [[v[p] for v in list(cut.values())[:entries]] for p in range(parts)]
+
+    def nearest(part, p):
+        return min((sum((x - y) ** 2 for x, y in zip(part, entry)), e) for e, entry in enumerate(books[p]))
+
+    for _ in range(rounds):
+        new = []
+        for p in range(parts):
+            members = defaultdict(list)
+            for v in cut.values():
+                members[nearest(v[p], p)[1]].append(v[p])
+            new.append([
+                [sum(column) // len(column) for column in zip(*members[e])] if e in members else entry
+                for e, entry in enumerate(books[p])
+            ])
+        books = new
+    found = {i: [nearest(v[p], p) for p in range(parts)] for i, v in cut.items()}
+    codes = {i: ("".join(f"{e:02x}" for _, e in near), sum(d for d, _ in near)) for i, near in found.items()}
+    return codes, [x for book in books for entry in book for x in entry]
