@@ -11,6 +11,10 @@ all shards, to both sides, and keeps what it reaches from either side: those phr
 whose beginning and end are both frequent. Their counts are then summed over the
 shards. No phrase that is frequent overall can be missed, however rare it is in a
 shard, and no table of phrases has to fit in memory.
+
+A sketch of summed counts comes first. It tells which words and pairs of words can't be
+frequent, and texts are cut between such pairs before they are indexed. The sketch has
+a fixed size; if a corpus outgrows it, texts are cut less often and the result is the same.
 """
 
 from __future__ import annotations
@@ -27,17 +31,21 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.ranking import top_k_per_group
 from reelstats.functions.workspace import stored
-from reelstats.llm.texts import as_bytes, in_parts
+from reelstats.llm.sketches import SLICE_BITS, BloomCells, RepeatSketch, pack_sorted, unpack_sorted
+from reelstats.llm.texts import as_bytes, hash_pairs, in_parts, mix
 
 # Lowers A-Z and makes every mark that ends a piece a full stop.
 _TABLE = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9
 )
 _STOP = b"."
-_SHARD_WORDS = 2_000_000
+_SHARD_WORDS = 4_000_000
 
-_INDEX = "shard long, lang string, n_words long, words array<binary>, counts binary, before binary, after binary"
-_GRAMS = "shard long, lang string, phrase string, n long, low long, back_low long"
+_INDEX = (
+    "shard long, lang string, n_words long, words array<binary>, totals binary, counts binary, before binary, after binary"
+)
+# ``n`` occurrences, of which ``size`` lie in the index from ``low`` on, and in that of the reversed text from ``back_low``.
+_GRAMS = "shard long, lang string, phrase string, n long, size long, low long, back_low long"
 
 
 def _order(numbers: np.ndarray, depth: int) -> np.ndarray:
@@ -63,11 +71,11 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 class _Shard(dict):
-    """Collects the texts of one language; number 0 ends a piece."""
+    """Texts of one language as word numbers; number 0 ends a piece."""
 
     def __init__(self) -> None:
         super().__init__({_STOP: 0})
-        self.numbers: list[np.ndarray] = [np.zeros(1, np.int32)]
+        self.parts: list[np.ndarray] = [np.zeros(1, np.int32)]
         self.size = 0
 
     def __missing__(self, word: bytes) -> int:
@@ -76,66 +84,124 @@ class _Shard(dict):
 
     def add(self, text: bytes) -> None:
         words = text.translate(_TABLE).replace(_STOP, b" . ").split()
-        found = np.fromiter(map(self.__getitem__, words), np.int32, len(words))
-        self.numbers += [found, np.zeros(1, np.int32)]
-        self.size += len(found)
-
-    def row(self, shard: int, lang: str, depth: int) -> tuple:
-        numbers = np.concatenate(self.numbers)
-        counts = np.bincount(numbers, minlength=len(self))
-        before = np.roll(numbers, 1)[_order(numbers, depth)]
-        back = numbers[::-1]
-        after = np.roll(back, 1)[_order(back, depth)]
-        return (
-            shard, lang, int(counts[1:].sum()), list(self), _pack(counts), _pack(before), _pack(after),
-        )
-
-
-def _indexes(docs: DataFrame, depth: int, shard_words: int) -> DataFrame:
+        self.parts += [np.fromiter(map(self.__getitem__, words), np.int32, len(words)), np.zeros(1, np.int32)]
+        self.size += len(words)
+
+    def keys(self, lang: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All word numbers, a key for each word, where a pair of words starts, and keys for these pairs."""
+        numbers = np.concatenate(self.parts)
+        language = lang.encode() + b" "
+        words = hash_pairs([language + word for word in self])[:, 0]
+        starts = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
+        return numbers, words, starts, mix(words)[numbers[starts]] + words[numbers[starts + 1]]
+
+
+def _shards(batches: Iterator[pa.RecordBatch], shard_words: int) -> Iterator[tuple[str, _Shard]]:
+    """The texts of a task by language, in shards of bounded size."""
+    shards: dict[str, _Shard] = {}
+    for batch in in_parts(batches):
+        for lang, text in zip(batch.column("lang").to_pylist(), as_bytes(batch.column("text"))):
+            shards.setdefault(lang, _Shard()).add(text)
+            if sum(shard.size for shard in shards.values()) >= shard_words:
+                yield from shards.items()
+                shards = {}
+    yield from shards.items()
+
+
+def _count_sketch(docs: DataFrame, least: int, shard_words: int, cells: BloomCells) -> RepeatSketch:
+    """Tells which words and pairs of words may occur ``least`` times."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, shard in _shards(batches, shard_words):
+            numbers, words, _, pairs = shard.keys(lang)
+            found, times = np.unique(cells.of(pairs)[0], return_counts=True)
+            found = np.concatenate([found, cells.of(words[1:])[0]])
+            times = np.concatenate([times, np.bincount(numbers, minlength=len(words))[1:]])
+            order = np.argsort(found, kind="stable")
+            found, times = found[order], np.minimum(times[order], least).astype(np.uint32)
+            ends = np.searchsorted(found >> np.uint64(SLICE_BITS), np.arange(2 ** max(0, cells.cell_bits - SLICE_BITS) + 1))
+            for number, (start, end) in enumerate(zip(ends, ends[1:])):
+                if end > start:
+                    inside = pack_sorted(found[start:end] & np.uint64(2**SLICE_BITS - 1))
+                    values = [[number], [inside], [zstandard.compress(times[start:end].tobytes(), 1)]]
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, values)), ["slice", "cells", "times"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, inside, times in zip(*(column.to_pylist() for column in batch.columns)):
+                total = sums.setdefault(number, np.zeros(2**SLICE_BITS, np.uint32))
+                np.add.at(total, unpack_sorted(inside), np.frombuffer(zstandard.decompress(times), np.uint32))
+                np.minimum(total, least, out=total)
+        for number, total in sums.items():
+            if (total >= least).any():
+                packed = zstandard.compress(np.packbits(total >= least, bitorder="little").tobytes(), 1)
+                yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([packed])], ["slice", "bits"])
+
+    slices = 2 ** max(0, cells.cell_bits - SLICE_BITS)
+    merged = docs.mapInArrow(count, "slice long, cells binary, times binary").repartition(slices, "slice")
+    # At most one bit for each cell reaches the driver.
+    found = {row["slice"]: bytes(row["bits"]) for row in merged.mapInArrow(merge, "slice long, bits binary").collect()}
+    return RepeatSketch(cells, docs.sparkSession.sparkContext.broadcast(found))
+
+
+def _indexes(docs: DataFrame, depth: int, shard_words: int, sketch: RepeatSketch) -> DataFrame:
     """An FM-index for each shard and language; ``docs`` has lang and text."""
     names = [field.split()[0] for field in _INDEX.split(", ")]
-    kinds = [pa.int64(), pa.string(), pa.int64(), pa.list_(pa.binary()), pa.binary(), pa.binary(), pa.binary()]
+    kinds = [pa.int64(), pa.string(), pa.int64(), pa.list_(pa.binary()), *[pa.binary()] * 4]
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards: dict[str, _Shard] = {}
-        number = TaskContext.get().partitionId() << 32
-
-        def finish() -> Iterator[pa.RecordBatch]:
-            nonlocal number
-            for lang, shard in shards.items():
-                number += 1
-                values = shard.row(number, lang, depth)
-                yield pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(values, kinds)], names)
-            shards.clear()
-
-        for batch in in_parts(batches):
-            for lang, text in zip(batch.column("lang").to_pylist(), as_bytes(batch.column("text"))):
-                shards.setdefault(lang, _Shard()).add(text)
-                if sum(shard.size for shard in shards.values()) >= shard_words:
-                    yield from finish()
-        yield from finish()
+        may_be_frequent = sketch.reader()
+        first = TaskContext.get().partitionId() << 32
+        for shard_number, (lang, shard) in enumerate(_shards(batches, shard_words), first):
+            numbers, words, starts, pairs = shard.keys(lang)
+            often = may_be_frequent(words).astype(bool)
+            often[0] = False
+            together = np.zeros(len(numbers) + 1, bool)
+            together[starts + 1] = (
+                may_be_frequent(pairs).astype(bool) & often[numbers[starts]] & often[numbers[starts + 1]]
+            )
+            # A stop stands wherever two words can't be a frequent pair; words alone between stops go.
+            kept = together[:-1] | together[1:]
+            renumbered = np.where(often, np.cumsum(often), 0)
+            cut = np.stack([np.where(together[:-1], -1, 0), np.where(kept, renumbered[numbers], -1)], axis=1)[kept].ravel()
+            text = np.concatenate([[0], cut[cut >= 0], [0]])
+            back = text[::-1]
+            frequent = np.flatnonzero(often)
+            entries = list(shard)
+            row = (
+                shard_number, lang, int((numbers > 0).sum()), [entries[at] for at in frequent.tolist()],
+                _pack(np.bincount(numbers, minlength=len(words))[frequent]),
+                _pack(np.bincount(text, minlength=len(frequent) + 1)),
+                _pack(np.roll(text, 1)[_order(text, depth)]),
+                _pack(np.roll(back, 1)[_order(back, depth)]),
+            )
+            yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, kinds)], names)
 
     return docs.mapInArrow(build, _INDEX)
 
 
 def _words(index: DataFrame) -> DataFrame:
-    """Every word of every shard, as a phrase of one word with its intervals."""
+    """The words of every shard that may be frequent, as phrases of one word."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 counts = _unpack(row["counts"]).astype(np.int64)
                 low = pa.array((np.cumsum(counts) - counts)[1:])
-                size = len(counts) - 1
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(size, row["shard"])), pa.array([row["lang"]] * size, pa.string()),
-                        pa.array(row["words"][1:], pa.binary()).cast(pa.string()), pa.array(counts[1:]), low, low,
-                    ],
-                    ["shard", "lang", "phrase", "n", "low", "back_low"],
-                )
+                words = pa.array(row["words"], pa.binary()).cast(pa.string())
+                columns = {
+                    "shard": pa.array(np.full(len(words), row["shard"])),
+                    "lang": pa.array([row["lang"]] * len(words), pa.string()),
+                    "phrase": words,
+                    "n": pa.array(_unpack(row["totals"]).astype(np.int64)),
+                    "size": pa.array(counts[1:]),
+                    "low": low,
+                    "back_low": low,
+                }
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    return index.select("shard", "lang", "words", "counts").mapInArrow(spread, _GRAMS)
+    return index.select("shard", "lang", "words", "totals", "counts").mapInArrow(spread, _GRAMS)
 
 
 def _extend(
@@ -162,28 +228,31 @@ def _extend(
 
 def _grow(grams: pa.Table, index: pa.Table) -> pa.Table:
     """The phrases of one more word in a shard whose beginning and end are both among ``grams``."""
-    low, back_low, n = (grams.column(name).to_numpy() for name in ("low", "back_low", "n"))
-    row = index.to_pylist()[0] if len(low) else None
-    if row is None:
-        return pa.table({name: grams.column(name) for name in ("shard", "lang", "phrase", "n", "low", "back_low")})
+    if not grams.num_rows:
+        return grams
+    low, back_low, size = (grams.column(name).to_numpy() for name in ("low", "back_low", "size"))
+    row = index.to_pylist()[0]
     counts = _unpack(row["counts"])
-    grown, word, at, back_at, found = _extend(_unpack(row["before"]), counts, low, back_low, n)
-    # Extending to the other side reaches the same intervals from the phrase's beginning.
-    _, last, _, reached, _ = _extend(_unpack(row["after"]), counts, back_low, low, n)
-    kept = (word > 0) & np.isin(at, reached[last > 0])
-    words = pa.array(row["words"], pa.binary()).cast(pa.string())
-    phrases = pc.binary_join_element_wise(
-        words.take(pa.array(word[kept])), grams.column("phrase").combine_chunks().take(pa.array(grown[kept])), " "
+    end, before, at, back_at, found = _extend(_unpack(row["before"]), counts, low, back_low, size)
+    beginning, after, _, reached, _ = _extend(_unpack(row["after"]), counts, back_low, low, size)
+    # Both sides reach a phrase at the same place: from its end, and from its beginning.
+    _, left, right = np.intersect1d(
+        np.where(before > 0, at, -1), np.where(after > 0, reached, -2), return_indices=True
     )
-    size = int(kept.sum())
+    phrases = grams.column("phrase").combine_chunks()
+    last_words = pc.replace_substring_regex(phrases, "(?s)^.* ", "")
+    total = pa.array(found[left])
     return pa.table(
         {
-            "shard": pa.array(np.full(size, row["shard"])),
-            "lang": pa.array([row["lang"]] * size, pa.string()),
-            "phrase": phrases,
-            "n": pa.array(found[kept]),
-            "low": pa.array(at[kept]),
-            "back_low": pa.array(back_at[kept]),
+            "shard": pa.array(np.full(len(left), row["shard"])),
+            "lang": grams.column("lang").combine_chunks().take(pa.array(end[left])),
+            "phrase": pc.binary_join_element_wise(
+                phrases.take(pa.array(beginning[right])), last_words.take(pa.array(end[left])), " "
+            ),
+            "n": total,
+            "size": total,
+            "low": pa.array(at[left]),
+            "back_low": pa.array(back_at[left]),
         }
     )
 
@@ -195,17 +264,24 @@ def _frequent(grams: DataFrame, least: int) -> DataFrame:
 
 
 def frequent_phrases(
-    docs: DataFrame, max_words: int, least: int, lang_col: str, text_col: str, shard_words: int = _SHARD_WORDS
+    docs: DataFrame,
+    max_words: int,
+    least: int,
+    lang_col: str,
+    text_col: str,
+    shard_words: int = _SHARD_WORDS,
+    cells: BloomCells = BloomCells(cell_bits=29, hashes=1),
 ) -> tuple[DataFrame, DataFrame]:
     """``(lang, phrase, size, total)`` for phrases of up to ``max_words`` words, and ``(lang, n)`` for all words."""
     source = docs.select(
         F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text")
     )
-    index = stored(_indexes(source, max_words, shard_words), "word-index")
+    sketch = _count_sketch(source, least, shard_words, cells)
+    index = stored(_indexes(source, max_words, shard_words, sketch), "word-index")
     grams, found = _words(index), None
     for size in range(1, max_words + 1):
         if size > 1:
-            shards = index.drop("n_words").groupBy("shard")
+            shards = index.select("shard", "counts", "before", "after").groupBy("shard")
             grams = grams.groupBy("shard").cogroup(shards).applyInArrow(_grow, _GRAMS)
         grams = stored(_frequent(grams, least), f"phrases-{size}")
         totals = grams.groupBy("lang", "phrase").agg(F.lit(size).alias("size"), F.max("total").alias("total"))

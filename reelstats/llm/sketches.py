@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from reelstats.llm.texts import mix
 
 # Cells in one slice; slices are merged apart from each other.
-_SLICE_BITS = 22
+SLICE_BITS = 22
 # Keys that a task holds before it sends its cells.
 _HELD_KEYS = 4_000_000
 
@@ -68,7 +68,7 @@ class RepeatSketch:
     def reader(self) -> Callable[[np.ndarray], np.ndarray]:
         """Unpack the sketch once for a task and return a test for arrays of keys."""
         bits = np.zeros(max(1, 2**self.cells.cell_bits // 8), np.uint8)
-        size = 2**_SLICE_BITS // 8
+        size = 2**SLICE_BITS // 8
         for number, packed in self.slices.value.items():
             part = np.frombuffer(zstandard.decompress(packed), np.uint8)[: len(bits)]
             bits[number * size : number * size + len(part)] = part
@@ -80,12 +80,13 @@ class RepeatSketch:
         return may_repeat
 
 
-def _pack(cells: np.ndarray) -> bytes:
+def pack_sorted(cells: np.ndarray) -> bytes:
+    """Ascending cell numbers as compressed steps."""
     steps = np.diff(cells.astype(np.uint32), prepend=np.uint32(0))
     return zstandard.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
+def unpack_sorted(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint32)
 
@@ -93,12 +94,12 @@ def _unpack(packed: bytes) -> np.ndarray:
 def _partition_rows(cells: np.ndarray) -> pa.RecordBatch:
     """One row for each slice: the cells touched once, and those touched more often."""
     found, times = np.unique(cells, return_counts=True)
-    number = found >> np.uint64(_SLICE_BITS)
+    number = found >> np.uint64(SLICE_BITS)
     rows = []
     for part in np.unique(number):
         low, high = np.searchsorted(number, [part, part + np.uint64(1)])
-        inside, again = found[low:high] & np.uint64(2**_SLICE_BITS - 1), times[low:high] > 1
-        rows.append((int(part), _pack(inside[~again]), _pack(inside[again])))
+        inside, again = found[low:high] & np.uint64(2**SLICE_BITS - 1), times[low:high] > 1
+        rows.append((int(part), pack_sorted(inside[~again]), pack_sorted(inside[again])))
     slices, once, more = zip(*rows)
     return pa.RecordBatch.from_arrays(
         [pa.array(slices, pa.int32()), pa.array(once, pa.binary()), pa.array(more, pa.binary())],
@@ -110,10 +111,10 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[int, np.ndarray] = {}
     for batch in batches:
         for number, once, more in zip(*(column.to_pylist() for column in batch.columns)):
-            seen = counts.setdefault(number, np.zeros(2**_SLICE_BITS, np.uint8))
-            cells = _unpack(once)
+            seen = counts.setdefault(number, np.zeros(2**SLICE_BITS, np.uint8))
+            cells = unpack_sorted(once)
             seen[cells] = np.minimum(seen[cells] + 1, 2)
-            seen[_unpack(more)] = 2
+            seen[unpack_sorted(more)] = 2
     for number, seen in counts.items():
         if (seen > 1).any():
             packed = zstandard.compress(np.packbits(seen > 1, bitorder="little").tobytes(), 1)
@@ -136,7 +137,7 @@ def repeat_sketch(df: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]
         if size:
             yield _partition_rows(cells.of(np.concatenate(held)))
 
-    slices = max(1, 2 ** (cells.cell_bits - _SLICE_BITS))
+    slices = max(1, 2 ** (cells.cell_bits - SLICE_BITS))
     merged = (
         df.mapInArrow(count, "slice int, once binary, more binary")
         .repartition(slices, "slice")

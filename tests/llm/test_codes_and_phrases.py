@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.phrases import frequent_phrases, mine_phrases
 from reelstats.llm.piece_bpe import PieceVocabulary, encode_pieces
+from reelstats.llm.sketches import BloomCells
 from reelstats.llm.vector_codes import EntryTree, compress_vectors
 from tests.llm import plain
 
@@ -110,11 +111,11 @@ def _phrase_docs() -> list[tuple[str | None, str | None]]:
     return docs + [("en", "one two three four five six")] * 30 + [("en", None), ("fr", ""), (None, " . "), ("und", "a b " * 40)]
 
 
-# Small shards make most phrases rare in each of them.
-@pytest.mark.parametrize("shard_words", [300, 2_000_000])
-def test_frequent_phrases_over_shards(spark, shard_words):
+# Small shards make most phrases rare in each of them; one cell for all keys makes all words look frequent.
+@pytest.mark.parametrize("shard_words, bits", [(300, 24), (300, 0), (2_000_000, 24)])
+def test_frequent_phrases_over_shards(spark, shard_words, bits):
     docs = spark.createDataFrame(_phrase_docs(), "lang string, text string").repartition(3)
-    found, sizes = frequent_phrases(docs, 5, 20, "lang", "text", shard_words)
+    found, sizes = frequent_phrases(docs, 5, 20, "lang", "text", shard_words, BloomCells(bits, 1))
     got = {(r["lang"], r["phrase"]): r["total"] for r in found.collect()}
     assert len(got) == found.count()
     for lang, _, phrase, a, left, right, n, _ in plain.phrases(_phrase_docs(), 20):
