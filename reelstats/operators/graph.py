@@ -85,6 +85,8 @@ def movie_pagerank(
         F.countDistinct("user_id").alias("users"), F.countDistinct("movie_id").alias("movies")
     ).first()
     n_users, n_movies = sizes["users"], sizes["movies"]
+    if not n_users:
+        return edges.select("movie_id", F.lit(0.0).alias("score"))
     b = (1.0 - damping) / (n_users + n_movies)
     d2 = damping * damping
 

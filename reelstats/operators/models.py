@@ -11,6 +11,8 @@ offsets are broadcast only when a count proves them small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -148,6 +150,35 @@ def predict_held_out(clean_ratings: DataFrame, model_path: str | None = None) ->
     return model.predict(held).select("user_id", "movie_id", "rating", "prediction")
 
 
+def tune_baseline(
+    clean_ratings: DataFrame, settings: Sequence[tuple[float, float]], model_path: str | None = None
+) -> DataFrame:
+    """(candidate, settings, validation_rmse, chosen, test_rmse) for each pair of movie and user weights.
+
+    Each user's latest pair is kept for the test, and the latest of the rest for choosing.
+    The candidate with the lowest error there is fitted again on both, tested once, and
+    saved to ``model_path``.
+    """
+    train, test = holdout_split(rating_pairs(clean_ratings))
+    train, test = stored(train, "training-pairs"), stored(test, "test-pairs")
+    # Only users with a test pair hold back another one.
+    tested = train.join(test.select("user_id"), "user_id", "left_semi")
+    held = stored(holdout_split(tested, 1)[1], "validation-pairs")
+    rest = stored(train.join(held, ["user_id", "movie_id"], "left_anti"), "tuning-pairs")
+    errors = [rmse(BaselineModel.fit(rest, *weights).predict(held)) for weights in settings]
+    best = errors.index(min(errors))
+    model = BaselineModel.fit(train, *settings[best])
+    if model_path is not None:
+        model.save(model_path)
+    final = rmse(model.predict(test))
+    rows = [
+        (number + 1, f"movie_reg={movie_reg}, user_reg={user_reg}", error, number == best, final if number == best else None)
+        for number, ((movie_reg, user_reg), error) in enumerate(zip(settings, errors))
+    ]
+    schema = "candidate int, settings string, validation_rmse double, chosen boolean, test_rmse double"
+    return clean_ratings.sparkSession.createDataFrame(rows, schema)
+
+
 def movie_mean_predictions(train: DataFrame, held: DataFrame) -> DataFrame:
     """The comparison predictor: each movie's mean training rating (global mean if unseen)."""
     mu = global_mean(train)
@@ -265,7 +296,7 @@ def taste_clusters(counts: DataFrame, genres: list[str], k: int = 8, seed: int =
     if wide.isEmpty():
         return wide.select("user_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     features = VectorAssembler(inputCols=genres, outputCol="features").transform(wide)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+    model = KMeans(k=k, seed=seed, solver="row", featuresCol="features", predictionCol="cluster").fit(features)
     centres = model.clusterCenters()
     spark = counts.sparkSession
     centre_rows = [(i, [float(x) for x in c]) for i, c in enumerate(centres)]

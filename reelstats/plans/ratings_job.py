@@ -257,9 +257,9 @@ def run_ratings_job(
 ) -> DataFrame:
     """The whole job from raw files to eleven stored tables and a validation report.
 
-    Base tables are upserted by key. For ratings the whole row is the key: a user's
-    second rating of a movie is kept, and a rerun adds nothing. Results are computed from the parsed, cleaned tables and replace the
-    stored results, and every table is exported as CSV and read back.
+    Base tables are upserted by key; of a user's ratings of one movie the latest is stored,
+    then the greatest. Results are computed from all parsed, cleaned rows and replace the
+    stored results. Every table is exported as CSV, result tables as one file each, and read back.
     ``on_step`` is called with each step's name before it starts.
     """
     step = on_step or (lambda name: None)
@@ -274,7 +274,7 @@ def run_ratings_job(
         base = {"users": clean.users, "movies": clean.movies, "ratings": clean.ratings}
         for name in BASE_TABLES:
             step(name)
-            store.upsert(name, base[name], base[name].columns if name == "ratings" else TABLE_KEYS[name])
+            store.upsert(name, base[name], TABLE_KEYS[name], ["timestamp", "rating"] if name == "ratings" else [])
         for name, df in result_tables(clean).items():
             step(name)
             # A keyed table has no order, so the place in the ranking is left out.
@@ -282,7 +282,7 @@ def run_ratings_job(
         if export_root is not None:
             for name in BASE_TABLES + RESULT_TABLES:
                 step(f"export:{name}")
-                export_csv(store.read(name), f"{export_root}/{name}")
+                export_csv(store.read(name), f"{export_root}/{name}", single_file=name in RESULT_TABLES)
     finally:
         if clean is not None:
             clean.unpersist()
@@ -292,6 +292,22 @@ def run_ratings_job(
     return report.select("table_name", "status", "row_count", "column_count")
 
 
+def movie_stats_from_files(
+    spark: SparkSession, users_path: str, ratings_path: str, movies_path: str, store: TableStore
+) -> DataFrame:
+    """Every rated movie's title, mean rating and number of ratings, from three delimited text files.
+
+    The typed tables and the malformed lines are stored on the way. Repeated movie lines
+    don't multiply ratings: these are averaged per movie before titles are attached.
+    """
+    raw = [lines.read_lines(spark, path).withColumn("value", value) for path, value in (
+        (users_path, F.col("value")), (movies_path, F.col("value").cast("binary")), (ratings_path, F.col("value")),
+    )]
+    ingest_raw_files(spark, *raw, store)
+    titles = store.read("movies").select("movie_id", "title").distinct()
+    return movies.movie_rating_stats(store.read("ratings"), titles)
+
+
 def validate_tables(
     spark: SparkSession,
     reader: Callable[[str], DataFrame],

@@ -192,12 +192,12 @@ def validate_raw_lines(user_lines: DataFrame, movie_lines: DataFrame, rating_lin
 
 
 def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """A text file as one ``value`` row per line.
+    """A text file as one ``value`` row per line; only a line feed ends a line.
 
     Spark's text reader keeps the raw bytes of each line, so a file in another
     encoding is recovered by decoding those bytes.
     """
-    lines = spark.read.text(path)
+    lines = spark.read.text(path, lineSep="\n")
     if encoding.upper().replace("_", "-") in ("UTF-8", "UTF8"):
         return lines
     return lines.select(F.decode(F.col("value").cast("binary"), encoding).alias("value"))

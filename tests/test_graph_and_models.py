@@ -7,6 +7,7 @@ import pandas as pd
 
 from reelstats.operators import graph, models, similarity
 from reelstats.operators.cleaning import clean_movies, clean_ratings
+from reelstats.plans import jobs
 from reelstats.sources.given import read_table
 
 RATING_SCHEMA = "user_id long, movie_id long, rating int, timestamp long"
@@ -154,3 +155,12 @@ def test_taste_clusters_group_equal_tastes(spark):
     assert len({r.cluster for r in got.values()}) == 3
     assert all(abs(r.distance) < 1e-9 for r in got.values())
     assert models.taste_clusters(counts.limit(0), ["drama", "comedy"], k=8).count() == 0
+
+
+def test_pagerank_of_no_ratings_is_empty(spark):
+    empty = spark.createDataFrame([], "user_id long, movie_id long, rating float, timestamp long")
+    assert graph.movie_pagerank(empty).count() == 0
+
+
+def test_fewer_users_than_clusters(spark, sf0001):
+    assert jobs.user_taste_clusters(spark, sf0001).count() == jobs.active_users(spark, sf0001).count()

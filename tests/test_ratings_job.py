@@ -8,6 +8,7 @@ import pytest
 
 from reelstats.plans import ratings_job
 from reelstats.sources.given import read_table
+from reelstats.sources.lines import parse_ratings
 from reelstats.sources.table_store import TableStore
 
 
@@ -50,5 +51,7 @@ def test_rerun_after_stop_stores_what_one_run_stores(spark, sf0001, scratch):
     assert _contents(store) == _contents(once)
     assert {r[1] for r in report} == {"ok"}
     assert [r[3] for r in report if r[0] == "movies"] == [24]
+    pairs = parse_ratings(read_table(spark, sf0001, "rating_lines")).select("user_id", "movie_id").distinct()
+    assert [r[2] for r in report if r[0] == "ratings"] == [pairs.count()]
     again = sorted(tuple(r) for r in _run(spark, sf0001, store, os.path.join(scratch, "csv2")).collect())
     assert again == report_once
