@@ -11,14 +11,15 @@ from reelstats.functions.workspace import stored
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every neighbour larger than a node at the smallest node next to it."""
     both = edges.union(edges.select("low", "node")).toDF("node", "near")
-    least = both.groupBy("node").agg(F.min("near").alias("near_min"))
+    # Stored, so that the join can split the neighbours of a node that has very many.
+    least = stored(both.groupBy("node").agg(F.min("near").alias("near_min")), "least")
     root = F.least("node", "near_min")
     return both.join(least, "node").where("near > node").select(F.col("near").alias("node"), root.alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point a node and its smaller neighbours at the smallest of these neighbours."""
-    least = edges.groupBy("node").agg(F.min("low").alias("root"))
+    least = stored(edges.groupBy("node").agg(F.min("low").alias("root")), "least")
     joined = edges.join(least, "node").where("low > root").select(F.col("low").alias("node"), F.col("root").alias("low"))
     return joined.union(least.toDF("node", "low")).distinct()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
+from reelstats.functions.components import connected_components
 from reelstats.operators import graph, models, similarity
 from reelstats.operators.cleaning import clean_movies, clean_ratings
 from reelstats.plans import jobs
@@ -164,3 +165,11 @@ def test_pagerank_of_no_ratings_is_empty(spark):
 
 def test_fewer_users_than_clusters(spark, sf0001):
     assert jobs.user_taste_clusters(spark, sf0001).count() == jobs.active_users(spark, sf0001).count()
+
+
+def test_components_of_a_giant_star_and_a_chain(spark):
+    star = [(7, other) for other in range(1000, 4000)]
+    chain = [(at, at + 1) for at in range(100, 160)]
+    edges = spark.createDataFrame([*star, *chain, (5, 5), (3999, 3)], "a long, b long").repartition(6)
+    found = dict(map(tuple, connected_components(edges).collect()))
+    assert found == {node: 3 for pair in [*star, (3, 7)] for node in pair} | {node: 100 for node in range(100, 161)} | {5: 5}

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.operators import documents, history, merge, newcomers, users
+from reelstats.operators import audience, documents, features, films, history, merge, newcomers, users
 from reelstats.plans import refresh, upkeep_jobs
 from reelstats.plans.ratings_job import RESULT_TABLES, CleanTables, movie_stats_from_files, result_tables
 from reelstats.plans.tables import RatingsData
@@ -128,6 +128,9 @@ def test_user_documents(spark, data, scratch):
 @pytest.mark.parametrize("job, sql", [
     (upkeep_jobs.new_user_recommendations, newcomers.NEW_USER_RECOMMENDATIONS_SQL),
     (upkeep_jobs.rating_history, history.RATING_HISTORY_SQL),
+    (upkeep_jobs.merge_duplicate_movies, films.MERGED_FILMS_SQL),
+    (upkeep_jobs.anonymous_audience_groups, audience.ANONYMOUS_GROUPS_SQL),
+    (upkeep_jobs.rating_training_features, features.RATING_FEATURES_SQL),
 ])
 def test_jobs_match_sql(spark, data, job, sql):
     assert_same_rows(job(spark, data.data_dir), data.data_dir, sql)
