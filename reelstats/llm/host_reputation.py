@@ -17,9 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.joins import broadcast_if_small
+from reelstats.functions.workspace import stored
 
-# Labels under which countries register domains, as in "co.uk".
-_SHARED_LABELS = ("ac", "co", "com", "edu", "gov", "net", "org")
+# Labels under which countries register domains, as in "co.uk", "or.jp" and "gob.mx".
+_SHARED_LABELS = (
+    "ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "ltd", "mil", "ne", "net", "nom", "or", "org", "plc", "sch",
+)
 
 
 def url_host(url: Column) -> Column:
@@ -34,7 +37,9 @@ def url_path(url: Column) -> Column:
 
 
 def _levels(host: Column) -> dict[str, Column]:
-    labels = F.split(host, r"\.")
+    """A host's suffix and registered domain, without its port; an address in numbers is both by itself."""
+    name = F.regexp_replace(host, ":[0-9]*$", "")
+    labels = F.when(name.rlike(r"^([0-9.]+|\[.*\])$"), F.array(name)).otherwise(F.split(name, r"\."))
     country = (F.length(F.element_at(labels, -1)) == 2) & F.try_element_at(labels, F.lit(-2)).isin(*_SHARED_LABELS)
     size = F.when(country, 2).otherwise(1)
     return {
@@ -70,7 +75,8 @@ def host_rates(outcomes: DataFrame, bound_deviations: float = 1.64) -> tuple[Dat
     ``outcomes`` has the columns ``host`` and ``good`` (0 or 1), one row a labelled page.
     """
     hosts = outcomes.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum("good").alias("good"))
-    hosts = hosts.withColumns(_levels(F.col("host")))
+    # One row a host; everything after this works on them alone.
+    hosts = stored(hosts.withColumns(_levels(F.col("host"))), "host-outcomes")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     overall = (total["good"] or 0) / total["n"] if total["n"] else 0.5
     sums = [F.sum("n").alias("n"), F.sum("good").alias("good")]

@@ -157,14 +157,15 @@ def score_documents(
     tokens, kinds = trained["n"] + documents, trained["kinds"] + (documents > 0)
     # The usual estimate of how much smaller a count would be in new text.
     discount = (trained["once"] + 1) / (trained["once"] + 2 * trained["twice"] + 2)
-    in_pieces = (1 + discount * trained["kinds"]) / (tokens + 1)
+    # Whole words, words in pieces and the end token share one unit of probability.
+    in_pieces = (1 + discount * trained["kinds"]) / (tokens + 2)
     shared = spark.sparkContext.broadcast((model, _piece_log_probs(words, model)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _Pieces(*shared.value)
         for batch in batches:
             words = [word.decode("utf-8", "replace") for word in as_bytes(batch.column("word"))]
-            whole = np.maximum(batch.column("trained").to_numpy() - discount, 0) / (tokens + 1)
+            whole = np.maximum(batch.column("trained").to_numpy() - discount, 0) / (tokens + 2)
             cut = np.array([pieces.score(word) for word in words]) + math.log(in_pieces)
             with np.errstate(divide="ignore"):
                 found = np.logaddexp(np.log(whole), cut) / math.log(10)

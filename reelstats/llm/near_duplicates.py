@@ -258,6 +258,8 @@ def near_duplicate_groups(
         pairs.groupBy("hub").agg(F.sum("n_shingles").alias("size")).where(F.col("size") > block_shingles)
         .select("hub", F.ceil(F.col("size") / block_shingles).cast("int").alias("blocks"))
     )
+    # Few groups are that large, so pairs needn't be dealt by hub to find theirs.
+    large = broadcast_if_small(stored(large, "large-groups"))
     blocked = pairs.join(large, "hub", "left").select(
         "hub", "id", "n_shingles", "blocks", F.expr("if(blocks is null, 0, pmod(xxhash64(id), blocks))").cast("int").alias("block")
     )

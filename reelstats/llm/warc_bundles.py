@@ -74,11 +74,17 @@ def _parse(record: bytes) -> tuple:
     return name, fields.get("WARC-Target-URI"), kind, first, digest, size, kept
 
 
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder or file, and its path there."""
+    # Spark names the scheme of S3 after its connector.
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", uri))
+
+
 class _Bundle:
     """A bundle that is being written."""
 
     def __init__(self, folder: str) -> None:
-        files, root = fs.FileSystem.from_uri(folder)
+        files, root = _file_system(folder)
         name = f"pages-{uuid.uuid4().hex}.warc.zst"
         self.path, self.out = f"{folder}/{name}", files.open_output_stream(f"{root}/{name}", compression=None)
         self.sizes: list[tuple[int, int]] = []
@@ -104,7 +110,7 @@ class BundleReader:
     """Reads single frames of a bundle by its seek table."""
 
     def __init__(self, path: str) -> None:
-        files, root = fs.FileSystem.from_uri(path)
+        files, root = _file_system(path)
         self.file = files.open_input_file(root)
         end = self.file.size()
         count, _, magic = struct.unpack("<IBI", self.file.read_at(9, end - 9))
@@ -125,6 +131,8 @@ def first_payloads(pages: DataFrame, min_bytes: int) -> DataFrame:
     """``(id, digest, first)`` for pages whose payload a page with a smaller id has too."""
     sized = pages.where(F.octet_length("payload") >= min_bytes).select("id", F.sha2("payload", 256).alias("digest"))
     first = sized.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    # Stored, so that the join can split the pages of a payload that very many have.
+    first = stored(first, "first-payloads")
     return sized.join(first, "digest").where("id > first").select("id", "digest", "first").distinct()
 
 
@@ -154,7 +162,7 @@ def write_bundles(
     revisits = first_payloads(source, min_revisit_bytes).withColumnRenamed("id", "again")
     same = (source["id"] == revisits["again"]) & (F.sha2("payload", 256) == revisits["digest"])
     rows = source.join(revisits, same, "left").select("id", "url", "first", "payload")
-    files, root = fs.FileSystem.from_uri(folder)
+    files, root = _file_system(folder)
     files.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
