@@ -44,7 +44,8 @@ _SHARD_WORDS = 4_000_000
 _INDEX = (
     "shard long, lang string, n_words long, words array<binary>, totals binary, counts binary, before binary, after binary"
 )
-# ``n`` occurrences, of which ``size`` lie in the index from ``low`` on, and in that of the reversed text from ``back_low``.
+# A phrase occurs ``n`` times in the shard. ``size`` of these lie in the index, from ``low`` on, and in that of the
+# reversed text from ``back_low`` on.
 _GRAMS = "shard long, lang string, phrase string, n long, size long, low long, back_low long"
 
 
@@ -111,6 +112,8 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_words: int) -> Iterator[tup
 def _count_sketch(docs: DataFrame, least: int, shard_words: int, cells: BloomCells) -> RepeatSketch:
     """Tells which words and pairs of words may occur ``least`` times."""
 
+    slices = 2 ** max(0, cells.cell_bits - SLICE_BITS)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, shard in _shards(batches, shard_words):
             numbers, words, _, pairs = shard.keys(lang)
@@ -119,7 +122,7 @@ def _count_sketch(docs: DataFrame, least: int, shard_words: int, cells: BloomCel
             times = np.concatenate([times, np.bincount(numbers, minlength=len(words))[1:]])
             order = np.argsort(found, kind="stable")
             found, times = found[order], np.minimum(times[order], least).astype(np.uint32)
-            ends = np.searchsorted(found >> np.uint64(SLICE_BITS), np.arange(2 ** max(0, cells.cell_bits - SLICE_BITS) + 1))
+            ends = np.searchsorted(found >> np.uint64(SLICE_BITS), np.arange(slices + 1))
             for number, (start, end) in enumerate(zip(ends, ends[1:])):
                 if end > start:
                     inside = pack_sorted(found[start:end] & np.uint64(2**SLICE_BITS - 1))
@@ -138,7 +141,6 @@ def _count_sketch(docs: DataFrame, least: int, shard_words: int, cells: BloomCel
                 packed = zstandard.compress(np.packbits(total >= least, bitorder="little").tobytes(), 1)
                 yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([packed])], ["slice", "bits"])
 
-    slices = 2 ** max(0, cells.cell_bits - SLICE_BITS)
     merged = docs.mapInArrow(count, "slice long, cells binary, times binary").repartition(slices, "slice")
     # At most one bit for each cell reaches the driver.
     found = {row["slice"]: bytes(row["bits"]) for row in merged.mapInArrow(merge, "slice long, bits binary").collect()}
@@ -164,7 +166,8 @@ def _indexes(docs: DataFrame, depth: int, shard_words: int, sketch: RepeatSketch
             # A stop stands wherever two words can't be a frequent pair; words alone between stops go.
             kept = together[:-1] | together[1:]
             renumbered = np.where(often, np.cumsum(often), 0)
-            cut = np.stack([np.where(together[:-1], -1, 0), np.where(kept, renumbered[numbers], -1)], axis=1)[kept].ravel()
+            stops = np.where(together[:-1], -1, 0)
+            cut = np.stack([stops, renumbered[numbers]], axis=1)[kept].ravel()
             text = np.concatenate([[0], cut[cut >= 0], [0]])
             back = text[::-1]
             frequent = np.flatnonzero(often)
@@ -318,7 +321,8 @@ def mine_phrases(
         F.col("total"),
     )
     candidates = phrases.where("size > 1").join(longer.distinct(), ["lang", "phrase", "total"], "left_anti")
-    cuts = candidates.select("lang", "phrase", "size", F.col("total").alias("a"), F.explode(F.expr("sequence(1, size - 1)")).alias("cut")).select(
+    every_cut = F.explode(F.expr("sequence(1, size - 1)")).alias("cut")
+    cuts = candidates.select("lang", "phrase", "size", F.col("total").alias("a"), every_cut).select(
         "lang",
         "phrase",
         "a",
@@ -328,7 +332,11 @@ def mine_phrases(
     )
     first = phrases.select("lang", F.col("phrase").alias("first"), F.col("total").alias("l"))
     rest = phrases.select("lang", F.col("phrase").alias("rest"), F.col("total").alias("r"))
-    score = F.expr("(1000 * cast(a as decimal(18,0)) * cast(n as decimal(17,0))) div (cast(l as decimal(19,0)) * cast(r as decimal(19,0)))")
+    # Products may pass 64 bits.
+    score = F.expr(
+        "(1000 * cast(a as decimal(18,0)) * cast(n as decimal(17,0)))"
+        " div (cast(l as decimal(19,0)) * cast(r as decimal(19,0)))"
+    )
     scored = (
         cuts.join(first, ["lang", "first"]).join(rest, ["lang", "rest"]).join(languages, "lang")
         .select("lang", "phrase", "a", "n", F.struct(score.alias("score"), "cut", "l", "r").alias("parts"))

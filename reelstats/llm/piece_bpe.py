@@ -96,8 +96,11 @@ class PieceVocabulary:
         try:
             return [self.number[symbol] for symbol in symbols]
         except KeyError:
-            spelled = ([self.number[s]] if s in self.number else [self.bytes[value] for value in s.encode()] for s in symbols)
-            return [number for numbers in spelled for number in numbers]
+            found: list[int] = []
+            for symbol in symbols:
+                known = self.number.get(symbol)
+                found += [self.bytes[value] for value in symbol.encode()] if known is None else [known]
+            return found
 
     def check(self, found: dict[str, bytes]) -> None:
         """Compare the tokens of words with those of the library."""

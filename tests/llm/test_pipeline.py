@@ -5,7 +5,6 @@ All texts are made up for the test.
 
 from __future__ import annotations
 
-import os
 import random
 
 import pytest
