@@ -31,7 +31,9 @@ def film_ratings(clean_ratings: DataFrame, films: DataFrame) -> DataFrame:
     Only films with several entries can get equal rows, so no others are compared.
     """
     links = films.select(
-        F.explode("merged_ids").alias("movie_id"), F.col("movie_id").alias("film_id"), (F.size("merged_ids") > 1).alias("merged")
+        F.explode("merged_ids").alias("movie_id"),
+        F.col("movie_id").alias("film_id"),
+        (F.size("merged_ids") > 1).alias("merged"),
     )
     moved = clean_ratings.join(broadcast_if_small(links), "movie_id").select(
         "user_id", F.col("film_id").alias("movie_id"), "rating", "timestamp", "merged"

@@ -172,9 +172,10 @@ def tune_baseline(
         model.save(model_path)
     final = rmse(model.predict(test))
     rows = [
-        (number + 1, f"movie_reg={movie_reg}, user_reg={user_reg}", error, number == best, final if number == best else None)
-        for number, ((movie_reg, user_reg), error) in enumerate(zip(settings, errors))
+        (number + 1, f"movie_reg={movie_reg}, user_reg={user_reg}", errors[number], number == best, None)
+        for number, (movie_reg, user_reg) in enumerate(settings)
     ]
+    rows[best] = (*rows[best][:-1], final)
     schema = "candidate int, settings string, validation_rmse double, chosen boolean, test_rmse double"
     return clean_ratings.sparkSession.createDataFrame(rows, schema)
 

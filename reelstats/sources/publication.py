@@ -28,7 +28,9 @@ def _held(spark: SparkSession, data_format: str, options: Mapping[str, str]) ->
         return None
 
 
-def publish(df: DataFrame, keys: Sequence[str], data_format: str, options: Mapping[str, str], has_keys: bool = False) -> None:
+def publish(
+    df: DataFrame, keys: Sequence[str], data_format: str, options: Mapping[str, str], has_keys: bool = False
+) -> None:
     """Add the rows of ``df`` to an outside table; a key that it holds already is replaced.
 
     Column names are lower-cased, and names that then collide are refused.
