@@ -6,47 +6,39 @@ reversed text. All occurrences of a phrase are one interval in either order. Tak
 in the word before the phrase, or the one after it, narrows both intervals, and the
 size of an interval is the phrase's count.
 
-Phrases grow one word at a time. A shard extends only phrases that are frequent over
-all shards, to both sides, and keeps what it reaches from either side: those phrases
-whose beginning and end are both frequent. Their counts are then summed over the
-shards. No phrase that is frequent overall can be missed, however rare it is in a
-shard, and no table of phrases has to fit in memory.
-
-A sketch of summed counts comes first. It tells which words and pairs of words can't be
-frequent, and texts are cut between such pairs before they are indexed. The sketch has
-a fixed size; if a corpus outgrows it, texts are cut less often and the result is the same.
+Phrases grow one word at a time, to both sides. A shard keeps what it reaches from
+either side: those phrases whose beginning and end may both be frequent. It reports
+their counts, which are then summed over the shards.
+
+A sketch of summed counts comes first. It tells which phrases can't be frequent over
+all shards, so that these are neither extended nor reported. No frequent phrase can be
+missed, however rare it is in a shard. The sketch has a fixed size; if a corpus outgrows
+it, more phrases are reported and the result is the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.ranking import top_k_per_group
 from reelstats.functions.workspace import stored
 from reelstats.llm.sketches import SLICE_BITS, BloomCells, RepeatSketch, pack_sorted, unpack_sorted
-from reelstats.llm.texts import as_bytes, hash_pairs, in_parts, mix
+from reelstats.llm.texts import as_bytes, as_text, hash_pairs, in_parts, mix
 
 # Lowers A-Z and makes every mark that ends a piece a full stop.
 _TABLE = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9
 )
 _STOP = b"."
-_SHARD_WORDS = 4_000_000
-
-_INDEX = (
-    "shard long, lang string, n_words long, words array<binary>, totals binary, counts binary, before binary, after binary"
-)
-# A phrase occurs ``n`` times in the shard. ``size`` of these lie in the index, from ``low`` on, and in that of the
-# reversed text from ``back_low`` on.
-_GRAMS = "shard long, lang string, phrase string, n long, size long, low long, back_low long"
+_SHARD_WORDS = 2_000_000
 
 
 def _order(numbers: np.ndarray, depth: int) -> np.ndarray:
@@ -63,12 +55,9 @@ def _order(numbers: np.ndarray, depth: int) -> np.ndarray:
     return np.argsort(ranks, kind="stable")
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    return zstandard.compress(numbers.astype(np.int32).tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.int32)
+def _longer_keys(keys: np.ndarray, next_words: np.ndarray) -> np.ndarray:
+    """The keys of phrases with one more word at the end."""
+    return mix(keys) + next_words
 
 
 class _Shard(dict):
@@ -88,13 +77,26 @@ class _Shard(dict):
         self.parts += [np.fromiter(map(self.__getitem__, words), np.int32, len(words)), np.zeros(1, np.int32)]
         self.size += len(words)
 
-    def keys(self, lang: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """All word numbers, a key for each word, where a pair of words starts, and keys for these pairs."""
-        numbers = np.concatenate(self.parts)
+    def numbers(self) -> np.ndarray:
+        return np.concatenate(self.parts)
+
+    def word_keys(self, lang: str) -> np.ndarray:
+        """A key for each word number, different in every language."""
         language = lang.encode() + b" "
-        words = hash_pairs([language + word for word in self])[:, 0]
-        starts = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
-        return numbers, words, starts, mix(words)[numbers[starts]] + words[numbers[starts + 1]]
+        return hash_pairs([language + word for word in self])[:, 0]
+
+
+def _phrase_keys(numbers: np.ndarray, words: np.ndarray, max_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For phrases of one word, two words and so on: where they start, and their keys."""
+    starts = np.flatnonzero(numbers)
+    keys = words[numbers[starts]]
+    yield starts, keys
+    for size in range(2, max_words + 1):
+        # A stop ends the text, so the next place always exists.
+        following = numbers[starts + size - 1]
+        goes_on = following > 0
+        starts, keys = starts[goes_on], _longer_keys(keys[goes_on], words[following[goes_on]])
+        yield starts, keys
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_words: int) -> Iterator[tuple[str, _Shard]]:
@@ -109,23 +111,20 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_words: int) -> Iterator[tup
     yield from shards.items()
 
 
-def _count_sketch(docs: DataFrame, least: int, shard_words: int, cells: BloomCells) -> RepeatSketch:
-    """Tells which words and pairs of words may occur ``least`` times."""
-
+def _count_sketch(docs: DataFrame, max_words: int, least: int, shard_words: int, cells: BloomCells) -> RepeatSketch:
+    """Tells which phrases may occur ``least`` times."""
     slices = 2 ** max(0, cells.cell_bits - SLICE_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, shard in _shards(batches, shard_words):
-            numbers, words, _, pairs = shard.keys(lang)
-            found, times = np.unique(cells.of(pairs)[0], return_counts=True)
-            found = np.concatenate([found, cells.of(words[1:])[0]])
-            times = np.concatenate([times, np.bincount(numbers, minlength=len(words))[1:]])
-            order = np.argsort(found, kind="stable")
-            found, times = found[order], np.minimum(times[order], least).astype(np.uint32)
-            ends = np.searchsorted(found >> np.uint64(SLICE_BITS), np.arange(slices + 1))
+            phrases = _phrase_keys(shard.numbers(), shard.word_keys(lang), max_words)
+            touched = np.concatenate([cells.of(keys).astype(np.uint32).ravel() for _, keys in phrases])
+            found, times = np.unique(touched, return_counts=True)
+            times = np.minimum(times, least).astype(np.uint32)
+            ends = np.searchsorted(found >> np.uint32(SLICE_BITS), np.arange(slices + 1))
             for number, (start, end) in enumerate(zip(ends, ends[1:])):
                 if end > start:
-                    inside = pack_sorted(found[start:end] & np.uint64(2**SLICE_BITS - 1))
+                    inside = pack_sorted(found[start:end] & np.uint32(2**SLICE_BITS - 1))
                     values = [[number], [inside], [zstandard.compress(times[start:end].tobytes(), 1)]]
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, values)), ["slice", "cells", "times"])
 
@@ -134,8 +133,9 @@ def _count_sketch(docs: DataFrame, least: int, shard_words: int, cells: BloomCel
         for batch in batches:
             for number, inside, times in zip(*(column.to_pylist() for column in batch.columns)):
                 total = sums.setdefault(number, np.zeros(2**SLICE_BITS, np.uint32))
-                np.add.at(total, unpack_sorted(inside), np.frombuffer(zstandard.decompress(times), np.uint32))
-                np.minimum(total, least, out=total)
+                touched = unpack_sorted(inside)
+                added = total[touched] + np.frombuffer(zstandard.decompress(times), np.uint32)
+                total[touched] = np.minimum(added, least)
         for number, total in sums.items():
             if (total >= least).any():
                 packed = zstandard.compress(np.packbits(total >= least, bitorder="little").tobytes(), 1)
@@ -147,66 +147,6 @@ def _count_sketch(docs: DataFrame, least: int, shard_words: int, cells: BloomCel
     return RepeatSketch(cells, docs.sparkSession.sparkContext.broadcast(found))
 
 
-def _indexes(docs: DataFrame, depth: int, shard_words: int, sketch: RepeatSketch) -> DataFrame:
-    """An FM-index for each shard and language; ``docs`` has lang and text."""
-    names = [field.split()[0] for field in _INDEX.split(", ")]
-    kinds = [pa.int64(), pa.string(), pa.int64(), pa.list_(pa.binary()), *[pa.binary()] * 4]
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        may_be_frequent = sketch.reader()
-        first = TaskContext.get().partitionId() << 32
-        for shard_number, (lang, shard) in enumerate(_shards(batches, shard_words), first):
-            numbers, words, starts, pairs = shard.keys(lang)
-            often = may_be_frequent(words).astype(bool)
-            often[0] = False
-            together = np.zeros(len(numbers) + 1, bool)
-            together[starts + 1] = (
-                may_be_frequent(pairs).astype(bool) & often[numbers[starts]] & often[numbers[starts + 1]]
-            )
-            # A stop stands wherever two words can't be a frequent pair; words alone between stops go.
-            kept = together[:-1] | together[1:]
-            renumbered = np.where(often, np.cumsum(often), 0)
-            stops = np.where(together[:-1], -1, 0)
-            cut = np.stack([stops, renumbered[numbers]], axis=1)[kept].ravel()
-            text = np.concatenate([[0], cut[cut >= 0], [0]])
-            back = text[::-1]
-            frequent = np.flatnonzero(often)
-            entries = list(shard)
-            row = (
-                shard_number, lang, int((numbers > 0).sum()), [entries[at] for at in frequent.tolist()],
-                _pack(np.bincount(numbers, minlength=len(words))[frequent]),
-                _pack(np.bincount(text, minlength=len(frequent) + 1)),
-                _pack(np.roll(text, 1)[_order(text, depth)]),
-                _pack(np.roll(back, 1)[_order(back, depth)]),
-            )
-            yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, kinds)], names)
-
-    return docs.mapInArrow(build, _INDEX)
-
-
-def _words(index: DataFrame) -> DataFrame:
-    """The words of every shard that may be frequent, as phrases of one word."""
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                counts = _unpack(row["counts"]).astype(np.int64)
-                low = pa.array((np.cumsum(counts) - counts)[1:])
-                words = pa.array(row["words"], pa.binary()).cast(pa.string())
-                columns = {
-                    "shard": pa.array(np.full(len(words), row["shard"])),
-                    "lang": pa.array([row["lang"]] * len(words), pa.string()),
-                    "phrase": words,
-                    "n": pa.array(_unpack(row["totals"]).astype(np.int64)),
-                    "size": pa.array(counts[1:]),
-                    "low": low,
-                    "back_low": low,
-                }
-                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
-
-    return index.select("shard", "lang", "words", "totals", "counts").mapInArrow(spread, _GRAMS)
-
-
 def _extend(
     symbols: np.ndarray, counts: np.ndarray, low: np.ndarray, other_low: np.ndarray, n: np.ndarray
 ) -> tuple[np.ndarray, ...]:
@@ -229,41 +169,88 @@ def _extend(
     return grown, word, target[places[first]], other_low[grown] + inner, found
 
 
-def _grow(grams: pa.Table, index: pa.Table) -> pa.Table:
-    """The phrases of one more word in a shard whose beginning and end are both among ``grams``."""
-    if not grams.num_rows:
-        return grams
-    low, back_low, size = (grams.column(name).to_numpy() for name in ("low", "back_low", "size"))
-    row = index.to_pylist()[0]
-    counts = _unpack(row["counts"])
-    end, before, at, back_at, found = _extend(_unpack(row["before"]), counts, low, back_low, size)
-    beginning, after, _, reached, _ = _extend(_unpack(row["after"]), counts, back_low, low, size)
-    # Both sides reach a phrase at the same place: from its end, and from its beginning.
-    _, left, right = np.intersect1d(
-        np.where(before > 0, at, -1), np.where(after > 0, reached, -2), return_indices=True
-    )
-    phrases = grams.column("phrase").combine_chunks()
-    last_words = pc.replace_substring_regex(phrases, "(?s)^.* ", "")
-    total = pa.array(found[left])
-    return pa.table(
-        {
-            "shard": pa.array(np.full(len(left), row["shard"])),
-            "lang": grams.column("lang").combine_chunks().take(pa.array(end[left])),
-            "phrase": pc.binary_join_element_wise(
-                phrases.take(pa.array(beginning[right])), last_words.take(pa.array(end[left])), " "
-            ),
-            "n": total,
-            "size": total,
-            "low": pa.array(at[left]),
-            "back_low": pa.array(back_at[left]),
-        }
-    )
-
-
-def _frequent(grams: DataFrame, least: int) -> DataFrame:
-    """The rows of phrases that occur ``least`` times over all shards, with that ``total``."""
-    everywhere = Window.partitionBy("lang", "phrase")
-    return grams.withColumn("total", F.sum("n").over(everywhere)).where(F.col("total") >= least)
+@dataclass(frozen=True)
+class _Phrases:
+    """Phrases of one length in a shard: their words, keys and counts, and where their intervals start."""
+
+    words: np.ndarray
+    keys: np.ndarray
+    n: np.ndarray
+    low: np.ndarray
+    back_low: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> _Phrases:
+        return _Phrases(self.words[chosen], self.keys[chosen], self.n[chosen], self.low[chosen], self.back_low[chosen])
+
+
+class _Index:
+    """An FM-index of a text and of its reverse; number 0 ends a piece."""
+
+    def __init__(self, text: np.ndarray, words: np.ndarray, depth: int) -> None:
+        back = text[::-1]
+        self.words, self.counts = words, np.bincount(text, minlength=len(words))
+        self.before = np.roll(text, 1)[_order(text, depth)]
+        self.after = np.roll(back, 1)[_order(back, depth)]
+
+    def single_words(self) -> _Phrases:
+        low = (np.cumsum(self.counts) - self.counts)[1:]
+        return _Phrases(np.arange(1, len(self.words))[:, None], self.words[1:], self.counts[1:], low, low)
+
+    def longer(self, phrases: _Phrases) -> _Phrases:
+        """The phrases of one more word whose beginning and end are both among ``phrases``."""
+        low, back_low, n = phrases.low, phrases.back_low, phrases.n
+        end, before, at, back_at, found = _extend(self.before, self.counts, low, back_low, n)
+        beginning, after, _, reached, _ = _extend(self.after, self.counts, back_low, low, n)
+        # Both sides reach a phrase at the same place: from its end, and from its beginning.
+        _, left, right = np.intersect1d(
+            np.where(before > 0, at, -1), np.where(after > 0, reached, -2), return_indices=True
+        )
+        start, last = beginning[right], phrases.words[end[left], -1]
+        return _Phrases(
+            np.column_stack([phrases.words[start], last]),
+            _longer_keys(phrases.keys[start], self.words[last]),
+            found[left],
+            at[left],
+            back_at[left],
+        )
+
+
+def _shard_counts(
+    lang: str, shard: _Shard, max_words: int, may_be_frequent: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[tuple[pa.Array, int, np.ndarray]]:
+    """The phrases of a shard that may be frequent, their number of words and their counts.
+
+    The empty phrase comes first, once for each word.
+    """
+    numbers, words = shard.numbers(), shard.word_keys(lang)
+    yield pa.array([""]), 0, np.array([np.count_nonzero(numbers)])
+    often = may_be_frequent(words).astype(bool)
+    often[0] = False
+    frequent = np.flatnonzero(often)
+    entries = list(shard)
+    spelled = as_text([_STOP, *[entries[at] for at in frequent.tolist()]])
+    yield spelled[1:], 1, np.bincount(numbers, minlength=len(words))[frequent]
+    if max_words < 2 or not len(frequent):
+        return
+
+    _, (starts, pairs) = _phrase_keys(numbers, words, 2)
+    together = np.zeros(len(numbers) + 1, bool)
+    together[starts + 1] = may_be_frequent(pairs).astype(bool) & often[numbers[starts]] & often[numbers[starts + 1]]
+    # A stop stands wherever two words can't be a frequent pair; words alone between stops go.
+    kept = together[:-1] | together[1:]
+    renumbered = np.where(often, np.cumsum(often), 0)
+    stops = np.where(together[:-1], -1, 0)
+    cut = np.stack([stops, renumbered[numbers]], axis=1)[kept].ravel()
+    text = np.concatenate([[0], cut[cut >= 0], [0]])
+
+    index = _Index(text, np.concatenate([words[:1], words[frequent]]), max_words)
+    phrases = index.single_words()
+    for size in range(2, max_words + 1):
+        phrases = index.longer(phrases)
+        phrases = phrases.where(may_be_frequent(phrases.keys).astype(bool))
+        if not len(phrases.n):
+            return
+        yield pc.binary_join_element_wise(*[spelled.take(pa.array(column)) for column in phrases.words.T], " "), size, phrases.n
 
 
 def frequent_phrases(
@@ -279,18 +266,24 @@ def frequent_phrases(
     source = docs.select(
         F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text")
     )
-    sketch = _count_sketch(source, least, shard_words, cells)
-    index = stored(_indexes(source, max_words, shard_words, sketch), "word-index")
-    grams, found = _words(index), None
-    for size in range(1, max_words + 1):
-        if size > 1:
-            shards = index.select("shard", "counts", "before", "after").groupBy("shard")
-            grams = grams.groupBy("shard").cogroup(shards).applyInArrow(_grow, _GRAMS)
-        grams = stored(_frequent(grams, least), f"phrases-{size}")
-        totals = grams.groupBy("lang", "phrase").agg(F.lit(size).alias("size"), F.max("total").alias("total"))
-        found = totals if found is None else found.union(totals)
-        grams = grams.drop("total")
-    return stored(found, "phrases"), index.groupBy("lang").agg(F.sum("n_words").alias("n"))
+    sketch = _count_sketch(source, max_words, least, shard_words, cells)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        may_be_frequent = sketch.reader()
+        for lang, shard in _shards(batches, shard_words):
+            for phrases, size, n in _shard_counts(lang, shard, max_words, may_be_frequent):
+                columns = {
+                    "lang": pa.array([lang], pa.string()).take(pa.array(np.zeros(len(phrases), np.int32))),
+                    "phrase": phrases,
+                    "size": pa.array(np.full(len(phrases), size, np.int32)),
+                    "n": pa.array(n.astype(np.int64)),
+                }
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    counted = source.mapInArrow(count, "lang string, phrase string, size int, n long")
+    totals = counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("total"))
+    found = stored(totals.where((F.col("total") >= least) | (F.col("size") == 0)), "phrases")
+    return found.where("size > 0"), found.where("size = 0").select("lang", F.col("total").alias("n"))
 
 
 def mine_phrases(
