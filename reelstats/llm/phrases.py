@@ -38,7 +38,8 @@ _TABLE = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9
 )
 _STOP = b"."
-_SHARD_WORDS = 2_000_000
+# Every shard reports each frequent phrase that it has, so large shards report less.
+_SHARD_WORDS = 5_000_000
 
 
 def _order(numbers: np.ndarray, depth: int) -> np.ndarray:
@@ -114,6 +115,8 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_words: int) -> Iterator[tup
 def _count_sketch(docs: DataFrame, max_words: int, least: int, shard_words: int, cells: BloomCells) -> RepeatSketch:
     """Tells which phrases may occur ``least`` times."""
     slices = 2 ** max(0, cells.cell_bits - SLICE_BITS)
+    # A task holds a cell for each place and phrase length.
+    shard_words = max(1, 2 * shard_words // max_words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, shard in _shards(batches, shard_words):
