@@ -2,45 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.operators.genres import GENRE_CTES, genre_links
+from reelstats.functions.joins import broadcast_if_small
+from reelstats.operators.genres import GENRE_CTES, movie_genres
+from reelstats.schemas import GENRES
 
 _DAY = 86_400
+_RATING = ["user_id", "movie_id", "rating", "timestamp"]
 
 
-def _earlier(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """(keys, timestamp, n, s): number and sum of the ratings of a key before each time.
+def _sum_before(value: Column | str, window: Window) -> Column:
+    return F.coalesce(F.sum(value).over(window), F.lit(0))
 
-    Ratings are summed by day first. The days before a time give one running total, and
-    only the ratings of its own day are put in order, so a movie that draws a large part
-    of all ratings is spread over as many tasks as it has days.
-    """
-    keys = list(keys)
-    at_once = rows.groupBy(*keys, "timestamp").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-    at_once = at_once.withColumn("day", F.floor(F.col("timestamp") / _DAY))
-    none = F.lit(0)
 
-    def before(name: str, window: Window) -> Column:
-        return F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), none)
+def _mean(total: Column, number: Column) -> Column:
+    return F.when(number > 0, total / number)
 
-    by_day = Window.partitionBy(*keys).orderBy("day")
-    days = at_once.groupBy(*keys, "day").agg(F.sum("n").alias("n"), F.sum("s").alias("s")).select(
-        *keys, "day", before("n", by_day).alias("days_n"), before("s", by_day).alias("days_s")
-    )
-    in_day = Window.partitionBy(*keys, "day").orderBy("timestamp")
-    own = at_once.select(*keys, "day", "timestamp", before("n", in_day).alias("own_n"), before("s", in_day).alias("own_s"))
-    return own.join(days, [*keys, "day"]).select(
-        *keys, "timestamp", (F.col("days_n") + F.col("own_n")).alias("n"), (F.col("days_s") + F.col("own_s")).alias("s")
-    )
 
+def _with_user_history(clean_ratings: DataFrame, clean_movies: DataFrame) -> DataFrame:
+    """Ratings with number and sum of the user's earlier ones: all, and those in the genres of the movie.
 
-def _named(found: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    mean = F.when(F.col("n") > 0, F.col("s") / F.col("n"))
-    return found.select(*keys, F.col("n").cast("long").alias(f"{name}_ratings"), mean.alias(f"{name}_avg"))
+    One running sum for each genre over the user's ratings in order of time, so that no
+    rating has to be repeated for its genres.
+    """
+    counts = movie_genres(clean_movies).groupBy("movie_id").agg(
+        F.array(*[F.count_if(F.col("genre") == genre).cast("int") for genre in GENRES]).alias("genres")
+    )
+    rated = clean_ratings.join(broadcast_if_small(counts), "movie_id", "left")
+    # The frame ends one second before a rating, which the smallest number doesn't have.
+    at = F.greatest("timestamp", F.lit(1 - 2**63))
+    earlier = Window.partitionBy("user_id").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    number, total = F.lit(0).cast("long"), F.lit(0.0)
+    for i in range(len(GENRES)):
+        times = F.coalesce(F.col("genres")[i], F.lit(0))
+        number = number + times * _sum_before(times, earlier)
+        total = total + times * _sum_before(times * F.col("rating").cast("double"), earlier)
+    return rated.select(
+        *_RATING, _sum_before(F.lit(1), earlier).alias("user_n"), _sum_before("rating", earlier).alias("user_s"),
+        number.alias("genre_n"), total.alias("genre_s"),
+    )
 
 
 def rating_features(clean_ratings: DataFrame, clean_movies: DataFrame) -> DataFrame:
@@ -49,22 +51,26 @@ def rating_features(clean_ratings: DataFrame, clean_movies: DataFrame) -> DataFr
     Only strictly earlier ratings count, so later ones never change a row. A rating of a
     movie that shares several genres with this one counts once for each. Without earlier
     ratings the number is 0 and the mean null.
+
+    A movie's ratings are summed by day first. The days before a rating give one running
+    total, and only the ratings of its own day are put in order, so a movie that draws a
+    large part of all ratings is spread over as many tasks as it has days.
     """
-    row = ["user_id", "movie_id", "rating", "timestamp"]
-    of_movie = _named(_earlier(clean_ratings, ["movie_id"]), ["movie_id", "timestamp"], "movie")
-    of_user = _named(_earlier(clean_ratings, ["user_id"]), ["user_id", "timestamp"], "user")
-    fanned = clean_ratings.join(genre_links(clean_movies), "movie_id")
-    per_genre = _earlier(fanned, ["user_id", "genre"])
-    in_genres = fanned.join(per_genre, ["user_id", "genre", "timestamp"]).groupBy(*row).agg(
-        F.sum("n").alias("n"), F.sum("s").alias("s")
-    )
-    joined = (
-        clean_ratings.join(of_movie, ["movie_id", "timestamp"]).join(of_user, ["user_id", "timestamp"])
-        .join(_named(in_genres, row, "genre"), row, "left")
-    )
-    return joined.select(
-        *row, "movie_ratings", "movie_avg", "user_ratings", "user_avg",
-        F.coalesce("genre_ratings", F.lit(0).cast("long")).alias("genre_ratings"), "genre_avg",
+    day = F.floor(F.col("timestamp") / _DAY)
+    by_day = Window.partitionBy("movie_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = clean_ratings.groupBy("movie_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
+    ).select("movie_id", "day", _sum_before("n", by_day).alias("days_n"), _sum_before("s", by_day).alias("days_s"))
+    at = F.greatest("timestamp", F.lit(1 - 2**63))
+    in_day = Window.partitionBy("movie_id", "day").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    found = _with_user_history(clean_ratings, clean_movies).withColumn("day", day).select(
+        "*", _sum_before(F.lit(1), in_day).alias("own_n"), _sum_before("rating", in_day).alias("own_s")
+    ).join(days, ["movie_id", "day"])
+    movie_n, movie_s = F.col("days_n") + F.col("own_n"), F.col("days_s") + F.col("own_s")
+    return found.select(
+        *_RATING, movie_n.alias("movie_ratings"), _mean(movie_s, movie_n).alias("movie_avg"),
+        F.col("user_n").alias("user_ratings"), _mean(F.col("user_s"), F.col("user_n")).alias("user_avg"),
+        F.col("genre_n").alias("genre_ratings"), _mean(F.col("genre_s"), F.col("genre_n")).alias("genre_avg"),
     )
 
 

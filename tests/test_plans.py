@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelstats.plans import jobs
+from reelstats.plans import jobs, upkeep_jobs
 
 CORE_JOBS = [
     jobs.movie_avg_rating, jobs.movie_rating_stats, jobs.ratings_with_titles, jobs.active_users,
@@ -57,3 +57,8 @@ def test_upsert_is_one_aggregate_without_join(spark, sf0001):
 def test_ratings_are_read_once(spark, sf0001, job):
     scans = [line for line in plan_text(job(spark, sf0001)).splitlines() if "FileScan" in line]
     assert sum("ratings.parquet" in line for line in scans) == 1
+
+
+def test_rating_features_join_no_rows_back_to_ratings(spark, sf0001):
+    plan = plan_text(upkeep_jobs.rating_training_features(spark, sf0001))
+    assert plan.count("Join") <= 2
