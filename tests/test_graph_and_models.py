@@ -109,6 +109,33 @@ def test_pair_products_match_self_join(spark):
     assert {(r[0], r[1]) for r in often} == {k for k, (_, common) in expected.items() if common >= 2}
 
 
+def test_most_active_users_are_added_to_the_pairs_of_others(spark, monkeypatch):
+    rows = [(1, movie, float(movie % 5 + 1)) for movie in range(40)]
+    rows += [(user, movie, float(user)) for user in (2, 3, 4) for movie in (user, user + 1, 7)]
+    pairs = spark.createDataFrame(rows, "user_id long, movie_id long, rating float")
+    paired = []
+    sums = similarity._pair_sums
+
+    def recorded(rated, *sizes):
+        paired.extend(row[0] for row in rated.select("user_id").distinct().collect())
+        return sums(rated, *sizes)
+
+    monkeypatch.setattr(similarity, "_pair_sums", recorded)
+    got = {(r[0], r[1]): (r[2], r[3]) for r in similarity.movie_pair_products(pairs, chunk_size=5, min_common=2).collect()}
+    assert sorted(paired) == [2, 3, 4]
+    of_user = {}
+    for user, movie, rating in rows:
+        of_user.setdefault(user, {})[movie] = rating
+    expected = {}
+    for rated in of_user.values():
+        for a in rated:
+            for b in rated:
+                if a < b:
+                    dot, common = expected.get((a, b), (0.0, 0))
+                    expected[a, b] = (dot + rated[a] * rated[b], common + 1)
+    assert got == {pair: found for pair, found in expected.items() if found[1] >= 2}
+
+
 def test_held_out_predictions_beat_movie_means(spark, sf001):
     ratings = clean_ratings(read_table(spark, sf001, "ratings"))
     train, held = models.holdout_split(models.rating_pairs(ratings))
