@@ -7,7 +7,7 @@ import pandas as pd
 
 from reelstats.functions.components import connected_components
 from reelstats.operators import graph, models, similarity
-from reelstats.operators.cleaning import clean_movies, clean_ratings
+from reelstats.operators.cleaning import clean_movies, clean_ratings, complete_ratings
 from reelstats.plans import jobs
 from reelstats.sources.given import read_table
 
@@ -109,6 +109,12 @@ def test_pair_products_match_self_join(spark):
     assert {(r[0], r[1]) for r in often} == {k for k, (_, common) in expected.items() if common >= 2}
 
 
+def test_copies_of_ratings_do_not_change_movie_pairs(spark, sf0001):
+    ratings, movies = read_table(spark, sf0001, "ratings"), clean_movies(read_table(spark, sf0001, "movies"))
+    once = similarity.co_rated_movie_pairs(clean_ratings(ratings), movies).collect()
+    assert once and once == similarity.co_rated_movie_pairs(complete_ratings(ratings.union(ratings)), movies).collect()
+
+
 def test_most_active_users_are_added_to_the_pairs_of_others(spark, monkeypatch):
     rows = [(1, movie, float(movie % 5 + 1)) for movie in range(40)]
     rows += [(user, movie, float(user)) for user in (2, 3, 4) for movie in (user, user + 1, 7)]
