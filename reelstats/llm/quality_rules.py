@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelstats.functions.joins import broadcast_if_small
 from reelstats.llm.texts import (
-    Memory, as_bytes, covered, hash_pairs, in_parts, picked, schema_with, span_hashes, with_arrays,
+    Memory, as_bytes, covered, hash_pairs, in_parts, schema_with, span_hashes, with_arrays,
 )
 
 _SYMBOLS = b"#*$%&|<>"
@@ -206,31 +207,29 @@ def learn_bands(
     other: Band = Band(),
     tail: float = 0.01,
     general_documents: int = 10,
-    sample_rows: int = 20_000,
 ) -> dict[str | None, Band]:
     """``bands``, narrowed for each language to where its good documents lie.
 
     ``labels`` has ``quality`` (0 or 1) for some documents. Of those that are good and
-    pass the base rules, each bound leaves out the share ``tail``. The bounds come from
-    about ``sample_rows`` labelled documents, picked by a hash of their id. The
+    pass the base rules, each bound leaves out the share ``tail``. All of them count, with
+    measures rounded to four places, so that a language has a limited number of different values. The
     general band counts like ``general_documents`` more, so the fewer documents a language has, the
     closer it stays to that. The byte share keeps its general bound if good documents have
     no bare bytes, as that doesn't tell how many are too many.
     """
     good = labels.where("quality is not null").groupBy(F.col(id_col).alias("good_id")).agg(F.min("quality").alias("quality"))
     good = good.where("quality = 1").select("good_id")
-    shown = F.broadcast(good.where(picked("good_id", sample_rows, good.count())))
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    sample = source.join(shown, F.col("id") == F.col("good_id"), "left_semi").select("text", "lang")
-    measured = measure_quality(sample, vocabulary).where("not base_failed and chars_per_token > 0")
+    shown = source.join(broadcast_if_small(good), F.col("id") == F.col("good_id"), "left_semi").select("text", "lang")
+    measured = measure_quality(shown, vocabulary).where("not base_failed and chars_per_token > 0")
     n_tokens = F.round(F.col("word_chars") / F.col("chars_per_token"))
     most = F.nullif(F.log2(F.least(n_tokens, F.lit(other.full_tokens))), F.lit(0.0))
     found = measured.groupBy("lang").agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile("chars_per_token", F.lit(tail)).alias("min_chars_per_token"),
-        F.percentile("chars_per_token", F.lit(1 - tail)).alias("max_chars_per_token"),
-        F.percentile("byte_share", F.lit(1 - tail)).alias("max_byte_share"),
-        F.percentile(F.col("token_entropy") / most, F.lit(tail)).alias("min_entropy_share"),
+        F.percentile(F.round("chars_per_token", 4), F.lit(tail)).alias("min_chars_per_token"),
+        F.percentile(F.round("chars_per_token", 4), F.lit(1 - tail)).alias("max_chars_per_token"),
+        F.percentile(F.round("byte_share", 4), F.lit(1 - tail)).alias("max_byte_share"),
+        F.percentile(F.round(F.col("token_entropy") / most, 4), F.lit(tail)).alias("min_entropy_share"),
     )
     learned = dict(bands)
     for row in found.collect():

@@ -188,6 +188,19 @@ def test_bands_follow_the_good_documents(spark):
     assert quality_rules.learn_bands(docs, labels.limit(0), _pieces()) == quality_rules.BANDS
 
 
+def test_every_labelled_document_counts_for_the_bands(spark):
+    usual = "the river road was long and the morning water was cold near our old house"
+    longer = "international communication development understanding government responsibility organization information education university"
+    text = F.when(F.col("id") == 3954, longer).otherwise(usual)
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("en").alias("lang"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+
+    def most(rows) -> float:
+        return quality_rules.learn_bands(rows, labels, _pieces(), tail=0.0)["en"].max_chars_per_token
+
+    assert most(docs) > most(docs.where("doc_id <> 3954")) + 0.5
+
+
 def test_document_scores_add_up(spark, docs, empty):
     many = lattice_scores.score_documents(docs, _pieces()).orderBy("doc_id").collect()
     few = lattice_scores.score_documents(docs, _pieces(), frequent=3).orderBy("doc_id").collect()
