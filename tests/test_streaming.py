@@ -7,7 +7,7 @@ import os
 from reelstats.operators import movies as movie_ops
 from reelstats.operators.cleaning import clean_ratings
 from reelstats.plans import stream_jobs
-from reelstats.schemas import RATINGS_SCHEMA
+from reelstats.schemas import GENRES, MOVIES_SCHEMA, RATINGS_SCHEMA
 from reelstats.sources.given import read_table
 from reelstats.sources.table_store import TableStore
 from reelstats.streaming import rating_streams as rs
@@ -115,3 +115,18 @@ def test_streamed_changes_keep_the_newest_change_per_key(spark, scratch):
     assert got == {(1, 1): (5.0, 300), (2, 2): (5.0, 100), (3, 3): (2.0, 50), (4, 4): (2.0, 10)}
     rejected = spark.read.parquet(store.table_dir("rejected_changes"))
     assert rejected.count() == 1
+
+
+def test_one_stream_gives_genres_and_activity(spark, scratch):
+    flags = {name: int(name == "Drama") for name in GENRES}
+    movie = {f.name: flags.get(f.name, 0 if f.dataType.typeName() != "string" else "x") for f in MOVIES_SCHEMA} | {"movie_id": 1}
+    movies = spark.createDataFrame([tuple(movie[name] for name in MOVIES_SCHEMA.names)], MOVIES_SCHEMA)
+    # Movie 2 isn't listed: its ratings make a user active, but have no genre. One row is a copy.
+    rows = [(1, 1, 5, 10), (1, 2, 4, 11), (1, 2, 4, 11), (2, 1, 3, 12), (3, 2, 3, 13), (3, 2, 4, 14)]
+    source = os.path.join(scratch, "ratings")
+    os.makedirs(source)
+    _write_part(spark.createDataFrame(rows, RATINGS_SCHEMA), source, "part")
+    stream = spark.readStream.schema(RATINGS_SCHEMA).option("recursiveFileLookup", "true").parquet(source)
+    store = TableStore(spark, os.path.join(scratch, "tables"))
+    rs.run_all(rs.user_genre_totals(stream, movies, store, os.path.join(scratch, "ck")))
+    assert [tuple(r) for r in rs.favourite_genre_view(store, 2).collect()] == [(1, "Drama", 1)]
