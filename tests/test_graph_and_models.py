@@ -127,7 +127,7 @@ def test_most_active_users_are_added_to_the_pairs_of_others(spark, monkeypatch):
         return sums(rated, *sizes)
 
     monkeypatch.setattr(similarity, "_pair_sums", recorded)
-    got = {(r[0], r[1]): (r[2], r[3]) for r in similarity.movie_pair_products(pairs, chunk_size=5, min_common=2).collect()}
+    got = {(r[0], r[1]): (r[2], r[3]) for r in similarity.movie_pair_products(pairs, chunk_size=4, min_common=2).collect()}
     assert sorted(paired) == [2, 3, 4]
     of_user = {}
     for user, movie, rating in rows:
