@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from reelstats.functions import partitions
 from reelstats.plans import jobs, upkeep_jobs
 
 CORE_JOBS = [
@@ -62,3 +65,20 @@ def test_ratings_are_read_once(spark, sf0001, job):
 def test_rating_features_join_no_rows_back_to_ratings(spark, sf0001):
     plan = plan_text(upkeep_jobs.rating_training_features(spark, sf0001))
     assert plan.count("Join") <= 2
+
+
+@pytest.mark.parametrize("job", [jobs.genre_counts], ids=lambda job: job.__name__)
+def test_ratings_meet_by_user_only(spark, sf0001, job):
+    # No second shuffle lines up the rows of a user and movie.
+    assert not re.search(r"hashpartitioning\(user_id#\d+L, movie_id", plan_text(job(spark, sf0001)))
+
+
+def test_more_rows_make_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "MAX_ROWS", 100)
+    sizes = {
+        rows: [len(part) for part in partitions.spread(spark.range(rows), "id").rdd.glom().collect()]
+        for rows in (1000, 10_000)
+    }
+    assert [len(parts) for parts in sizes.values()] == [10, 100]
+    assert all(max(parts) < 200 for parts in sizes.values())
+    assert partitions.spread(spark.range(0), "id").count() == 0
