@@ -70,9 +70,14 @@ class BaselineModel:
         self.mu, self.b_m, self.b_u = mu, b_m, b_u
 
     @classmethod
-    def fit(cls, ratings: DataFrame, movie_reg: float = MOVIE_REG, user_reg: float = USER_REG) -> "BaselineModel":
+    def fit(
+        cls, ratings: DataFrame, movie_reg: float = MOVIE_REG, user_reg: float = USER_REG, one_per_pair: bool = False
+    ) -> "BaselineModel":
+        """``one_per_pair`` says that no user rated a movie twice, which saves folding the ratings."""
         shared_dir(ratings.sparkSession)
-        folded = _fold(ratings).persist(StorageLevel.MEMORY_AND_DISK)
+        single = [F.lit(1).cast("long").alias("n"), F.col("rating").cast("double").alias("s")]
+        folded = ratings.select("user_id", "movie_id", *single) if one_per_pair else _fold(ratings)
+        folded = folded.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             offsets = _movie_offsets(folded, movie_reg).checkpoint(eager=True)
             first = offsets.select("mu").limit(1).first()
@@ -127,23 +132,22 @@ def holdout_split(pairs: DataFrame, min_pairs: int = 5) -> tuple[DataFrame, Data
     """(train, held_out): each user with ``min_pairs`` pairs loses its latest one.
 
     The latest pair is the greatest timestamp, ties to the greatest movie id,
-    found by one grouped max per user (no per-user sort).
+    found by one grouped max per user (no per-user sort). Pairs meet it by user
+    alone, so pairs that lie together by user are not shuffled again.
     """
     latest = pairs.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("pairs"), F.max(F.struct("timestamp", "movie_id")).alias("last")
     )
-    held_keys = latest.where(F.col("pairs") >= min_pairs).select(
-        "user_id", F.col("last.movie_id").alias("movie_id")
-    )
-    held = pairs.join(held_keys, ["user_id", "movie_id"], "left_semi")
-    train = pairs.join(held_keys, ["user_id", "movie_id"], "left_anti")
-    return train, held
+    held_movie = F.when(F.col("pairs") >= min_pairs, F.col("last.movie_id")).alias("held_movie")
+    marked = pairs.join(latest.select("user_id", held_movie), "user_id")
+    is_held = F.col("movie_id").eqNullSafe(F.col("held_movie"))
+    return marked.where(~is_held).select(*pairs.columns), marked.where(is_held).select(*pairs.columns)
 
 
 def predict_held_out(clean_ratings: DataFrame, model_path: str | None = None) -> DataFrame:
     """Fit on all but each user's latest pair and predict that pair."""
     train, held = holdout_split(rating_pairs(clean_ratings))
-    model = BaselineModel.fit(train)
+    model = BaselineModel.fit(train, one_per_pair=True)
     if model_path is not None:
         model.save(model_path)
         model = BaselineModel.load(clean_ratings.sparkSession, model_path)
@@ -165,9 +169,9 @@ def tune_baseline(
     tested = train.join(test.select("user_id"), "user_id", "left_semi")
     held = stored(holdout_split(tested, 1)[1], "validation-pairs")
     rest = stored(train.join(held, ["user_id", "movie_id"], "left_anti"), "tuning-pairs")
-    errors = [rmse(BaselineModel.fit(rest, *weights).predict(held)) for weights in settings]
+    errors = [rmse(BaselineModel.fit(rest, *weights, one_per_pair=True).predict(held)) for weights in settings]
     best = errors.index(min(errors))
-    model = BaselineModel.fit(train, *settings[best])
+    model = BaselineModel.fit(train, *settings[best], one_per_pair=True)
     if model_path is not None:
         model.save(model_path)
     final = rmse(model.predict(test))

@@ -7,7 +7,9 @@ import re
 import pytest
 
 from reelstats.functions import partitions
+from reelstats.operators import models
 from reelstats.plans import jobs, upkeep_jobs
+from reelstats.plans.tables import RatingsData
 
 CORE_JOBS = [
     jobs.movie_avg_rating, jobs.movie_rating_stats, jobs.ratings_with_titles, jobs.active_users,
@@ -73,6 +75,12 @@ def test_ratings_meet_by_user_only(spark, sf0001, job):
     assert not re.search(r"hashpartitioning\(user_id#\d+L, movie_id", plan_text(job(spark, sf0001)))
 
 
+def test_holding_out_ratings_joins_by_user_only(spark, sf0001):
+    pairs = models.rating_pairs(RatingsData(spark, sf0001).clean_ratings)
+    for part in models.holdout_split(pairs):
+        assert not re.search(r"hashpartitioning\(user_id#\d+L, movie_id", plan_text(part))
+
+
 def test_more_rows_make_more_partitions(spark, monkeypatch):
     monkeypatch.setattr(partitions, "MAX_ROWS", 100)
     sizes = {
