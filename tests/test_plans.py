@@ -69,7 +69,13 @@ def test_rating_features_join_no_rows_back_to_ratings(spark, sf0001):
     assert plan.count("Join") <= 2
 
 
-@pytest.mark.parametrize("job", [jobs.genre_counts], ids=lambda job: job.__name__)
+MEET_BY_USER = [
+    jobs.genre_counts,
+    jobs.monthly_ratings,
+]
+
+
+@pytest.mark.parametrize("job", MEET_BY_USER, ids=lambda job: job.__name__)
 def test_ratings_meet_by_user_only(spark, sf0001, job):
     # No second shuffle lines up the rows of a user and movie.
     assert not re.search(r"hashpartitioning\(user_id#\d+L, movie_id", plan_text(job(spark, sf0001)))
