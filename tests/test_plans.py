@@ -72,6 +72,7 @@ def test_rating_features_join_no_rows_back_to_ratings(spark, sf0001):
 MEET_BY_USER = [
     jobs.genre_counts,
     jobs.monthly_ratings,
+    jobs.genre_summary,
 ]
 
 
