@@ -73,6 +73,7 @@ MEET_BY_USER = [
     jobs.genre_counts,
     jobs.monthly_ratings,
     jobs.genre_summary,
+    jobs.tied_favourite_users,
 ]
 
 
