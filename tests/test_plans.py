@@ -74,6 +74,7 @@ MEET_BY_USER = [
     jobs.monthly_ratings,
     jobs.genre_summary,
     jobs.tied_favourite_users,
+    jobs.user_genre_shares,
 ]
 
 
