@@ -75,6 +75,7 @@ MEET_BY_USER = [
     jobs.genre_summary,
     jobs.tied_favourite_users,
     jobs.user_genre_shares,
+    jobs.favourite_genre,
 ]
 
 
