@@ -76,6 +76,7 @@ MEET_BY_USER = [
     jobs.tied_favourite_users,
     jobs.user_genre_shares,
     jobs.favourite_genre,
+    jobs.gender_genre_avg_rating,
 ]
 
 
