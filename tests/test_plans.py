@@ -77,6 +77,7 @@ MEET_BY_USER = [
     jobs.user_genre_shares,
     jobs.favourite_genre,
     jobs.gender_genre_avg_rating,
+    jobs.occupation_favourite_genre,
 ]
 
 
