@@ -11,7 +11,8 @@ iterations since the last checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.components import connected_components
@@ -41,102 +42,81 @@ def co_rating_components(clean_ratings: DataFrame) -> DataFrame:
     )
 
 
-def _bounded(df: DataFrame, rows: int, max_rows: int) -> DataFrame:
-    """Broadcast a per-node table whose row count is known to be under ``max_rows``."""
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def movie_pagerank(
     clean_ratings: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-13,
     max_iterations: int = 500,
-    iterations_per_checkpoint: int = 1,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """(movie_id, score): PageRank of movie nodes on the undirected rating graph.
 
     Solves r(v) = b + d * sum over neighbours w of r(w)/deg(w), b = (1 - d)/N,
-    whose scores sum to 1. The graph is bipartite, so substituting the movie
-    equations into the user equations leaves one system on users,
-
-        (I - d^2 T) r_u = c,   T = A D_m^-1 A^T D_u^-1,
-        c_u = b + d b * sum over the user's movies of 1/deg(m),
-
-    where T is similar to a symmetric matrix with eigenvalues in [0, 1]. The
-    eigenvalues of I - d^2 T therefore lie in [1 - d^2, 1], and Chebyshev
-    iteration on that known interval converges by a factor of about 0.31 per
-    step at d = 0.85 (power iteration: 0.72), with coefficients fixed in
-    advance, so no inner product or action is needed between steps. Each
-    step applies T once: a join of the degree-annotated edges with a per-user
-    vector, a grouped sum by movie, the same back to users. Movie scores then
-    follow from the user scores. A per-node vector is broadcast when its node
-    count (counted once) is under the limit; otherwise the joins shuffle.
+    whose scores sum to 1. The graph is bipartite, so substituting the user
+    equations into the movie equations leaves one system on movies. With
+    y(m) = r(m)/deg(m) it is
+
+        deg(m) y(m) - d^2 * sum over m's users of (mean y of the user's movies)
+            = b + d b * sum over m's users of 1/deg(u),
+
+    which is symmetric and positive definite. Conjugate gradients, scaled by deg,
+    need at most the steps of any iteration with fixed coefficients, and far fewer
+    where most users' movies mix well. The edges are kept by user, in order, so a
+    step's means need no shuffle; only sums per movie are shuffled. The movies'
+    values are broadcast when their count is under the limit, else the join shuffles.
     The loop stops when the L1 norm of the residual falls below ``tolerance``.
-    The per-user state is checkpointed after every step: it is small next to
-    the edge list, and a short plan per step is much cheaper to optimise than
-    several steps chained into one.
     """
-    edges = rating_edges(clean_ratings)
-    user_deg = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_deg"))
-    movie_deg = edges.groupBy("movie_id").agg(F.count(F.lit(1)).alias("movie_deg"))
-    annotated = edges.join(user_deg, "user_id").join(movie_deg, "movie_id").checkpoint(eager=True)
-    sizes = annotated.agg(
-        F.countDistinct("user_id").alias("users"), F.countDistinct("movie_id").alias("movies")
-    ).first()
-    n_users, n_movies = sizes["users"], sizes["movies"]
-    if not n_users:
-        return edges.select("movie_id", F.lit(0.0).alias("score"))
-    b = (1.0 - damping) / (n_users + n_movies)
-    d2 = damping * damping
+    shared_dir(clean_ratings.sparkSession)
+    edges = clean_ratings.select("user_id", "movie_id").distinct().sortWithinPartitions("user_id")
+    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _solve_pagerank(edges, damping, tolerance, max_iterations, max_broadcast_rows)
+    finally:
+        edges.unpersist()
 
-    def movie_sums(vec: DataFrame, col: str) -> DataFrame:
-        """Per movie: b + d * sum over its users of vec/deg(u) (with b given by caller)."""
-        joined = annotated.join(_bounded(vec.select("user_id", col), n_users, max_broadcast_rows), "user_id")
-        return joined.groupBy("movie_id").agg(F.sum(F.col(col) / F.col("user_deg")).alias("w"))
-
-    def apply_t(vec: DataFrame, col: str) -> DataFrame:
-        """(user_id, t): T applied to the per-user vector ``col``."""
-        w = movie_sums(vec, col)
-        joined = annotated.join(_bounded(w, n_movies, max_broadcast_rows), "movie_id")
-        return joined.groupBy("user_id").agg(F.sum(F.col("w") / F.col("movie_deg")).alias("t"))
-
-    inv_deg = annotated.groupBy("user_id").agg(F.sum(F.lit(1.0) / F.col("movie_deg")).alias("s"))
-    rhs = inv_deg.select("user_id", (F.lit(b) + F.lit(damping * b) * F.col("s")).alias("c"))
-    # Start from x = c; the residual is then c - (I - d^2 T) c = d^2 T c.
-    tc = apply_t(rhs, "c")
-    state = rhs.join(tc, "user_id").select(
-        "user_id", F.col("c").alias("x"), (F.lit(d2) * F.col("t")).alias("res"), F.lit(0.0).alias("p")
+
+def _solve_pagerank(
+    edges: DataFrame, damping: float, tolerance: float, max_iterations: int, max_broadcast_rows: int
+) -> DataFrame:
+    n_users = edges.select("user_id").distinct().count()
+    of_user = Window.partitionBy("user_id")
+    degrees = edges.withColumn("share", F.lit(1.0) / F.count(F.lit(1)).over(of_user)).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("deg"), F.sum("share").alias("share")
     ).checkpoint(eager=True)
+    n_movies, n_edges = degrees.agg(F.count(F.lit(1)), F.sum("deg")).first()
+    if not n_movies:
+        return degrees.select("movie_id", F.lit(0.0).alias("score"))
+    b = (1.0 - damping) / (n_users + n_movies)
+    d2 = damping * damping
 
-    lo, hi = 1.0 - d2, 1.0
-    centre, half_width = (hi + lo) / 2.0, (hi - lo) / 2.0
-    alpha = 0.0
-    step = 0
-    while True:
-        for _ in range(iterations_per_checkpoint):
-            step += 1
-            if step == 1:
-                alpha, beta = 1.0 / centre, 0.0
-            elif step == 2:
-                beta = 0.5 * (half_width * alpha) ** 2
-                alpha = 1.0 / (centre - beta / alpha)
-            else:
-                beta = (half_width * alpha / 2.0) ** 2
-                alpha = 1.0 / (centre - beta / alpha)
-            direction = state.select("user_id", "x", "res", (F.col("res") + F.lit(beta) * F.col("p")).alias("p"))
-            mp = apply_t(direction, "p")
-            state = direction.join(mp, "user_id").select(
-                "user_id",
-                (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
-                (F.col("res") - F.lit(alpha) * (F.col("p") - F.lit(d2) * F.col("t"))).alias("res"),
-                "p",
-            )
-        state = state.checkpoint(eager=True)
-        residual = state.agg(F.sum(F.abs("res")).alias("e")).first()["e"] or 0.0
-        if residual < tolerance:
-            break
-        if step >= max_iterations:
+    # Equal y everywhere, at the level that makes the residuals cancel out.
+    start = b * (n_movies + damping * n_users) / ((1.0 - d2) * n_edges)
+    state = degrees.select(
+        "movie_id", "deg", F.lit(start).alias("y"), F.lit(0.0).alias("p"),
+        (F.lit(b) + F.lit(damping * b) * F.col("share") - F.lit((1.0 - d2) * start) * F.col("deg")).alias("res"),
+    )
+    norms = F.sum(F.abs("res")), F.sum(F.col("res") * F.col("res") / F.col("deg"))
+    error, size = state.agg(*norms).first()
+    beta, step = 0.0, 0
+    while error >= tolerance:
+        if step == max_iterations:
             raise RuntimeError(f"PageRank did not converge within {max_iterations} iterations")
-    scores = movie_sums(state.select("user_id", F.col("x").alias("x")), "x")
-    return scores.select("movie_id", (F.lit(b) + F.lit(damping) * F.col("w")).alias("score"))
+        step += 1
+        state = state.withColumn("p", F.col("res") / F.col("deg") + F.lit(beta) * F.col("p"))
+        values = state.select("movie_id", "p")
+        if n_movies <= max_broadcast_rows:
+            values = F.broadcast(values)
+        means = edges.join(values, "movie_id").select("movie_id", F.avg("p").over(of_user).alias("mean"))
+        sums = means.groupBy("movie_id").agg(F.sum("mean").alias("sum"))
+        state = state.join(sums, "movie_id").select(
+            *state.columns, (F.col("deg") * F.col("p") - F.lit(d2) * F.col("sum")).alias("q")
+        ).checkpoint(eager=True)
+        alpha = size / state.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
+        state = state.select(
+            "movie_id", "deg", (F.col("y") + F.lit(alpha) * F.col("p")).alias("y"), "p",
+            (F.col("res") - F.lit(alpha) * F.col("q")).alias("res"),
+        )
+        before = size
+        error, size = state.agg(*norms).first()
+        beta = size / before
+    return state.select("movie_id", (F.col("deg") * F.col("y")).alias("score"))

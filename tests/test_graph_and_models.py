@@ -76,6 +76,11 @@ def test_pagerank_matches_linear_solve(spark):
         assert abs(got[k] - v) < 1e-12
 
 
+def test_pagerank_needs_about_as_many_steps_as_movies_at_most(spark):
+    df = spark.createDataFrame(EDGES, RATING_SCHEMA)
+    assert graph.movie_pagerank(clean_ratings(df), max_iterations=12).count() == 9
+
+
 def test_baseline_predictor_matches_formula(spark):
     df = spark.createDataFrame(EDGES, RATING_SCHEMA)
     got = {(r[0], r[1]): r[2] for r in models.baseline_predictor(clean_ratings(df)).collect()}
