@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.joins import broadcast_if_small
+from reelstats.functions.partitions import spread
 from reelstats.functions.ranking import number_rows, top_k_per_group
 from reelstats.functions.workspace import shared_dir, stored
 from reelstats.operators.genres import genre_links
@@ -204,7 +205,7 @@ def recommend_by_taste(
     clean_movies: DataFrame,
     k: int = 10,
     prior: float = 100.0,
-    bucket: int = 64,
+    bucket: int = 16,
 ) -> DataFrame:
     """Top ``k`` unrated catalogue movies per user, by how likely the user is to rate them next.
 
@@ -213,15 +214,18 @@ def recommend_by_taste(
     favoured genre, as if ``prior`` average ratings had come before the
     user's own; users with little history thus get nearly plain popularity.
 
-    For each user only the first k + (pairs the user rated) movies of each
-    genre the user rated, and of the whole catalogue, can reach the top
-    ``k``, so those are the only candidates: each (user, genre) row is
-    expanded into the rank buckets it needs and joined to the popularity
-    ranks, with work linear in users times their pairs.
+    A movie among the user's top ``k`` is also among the ``k`` most popular unrated ones
+    of its most favoured genre, or of the whole catalogue if the user rated none of its
+    genres. The first k + (movies the user rated there) of each list hold these, so they
+    are the only candidates, each with the lift of its list: each (user, list) row is
+    expanded into the rank buckets it needs and joined to the popularity ranks, with
+    work linear in users times their pairs.
     """
     ALL = "*"
     links = genre_links(clean_movies)
     catalogue = clean_movies.select("movie_id")
+    train = stored(train.select("user_id", "movie_id"), "training-pairs")
+    users = stored(users.select("user_id"), "users-to-advise")
     counts = train.join(broadcast_if_small(catalogue), "movie_id").groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("pop")
     )
@@ -232,48 +236,45 @@ def recommend_by_taste(
     placed = number_rows(lists, [F.asc("genre"), F.desc("pop"), F.asc("movie_id")])
     starts = placed.groupBy("genre").agg(F.min("position").alias("start"))
     ranked = placed.join(F.broadcast(starts), "genre").select(
-        "genre", "movie_id", "pop", (F.col("position") - F.col("start")).alias("r")
+        "genre", F.col("movie_id").alias("listed"), "pop", (F.col("position") - F.col("start")).alias("r")
     ).withColumn("b", F.expr(f"r div {bucket}"))
 
     by_genre = popularity.join(links, "movie_id").groupBy("genre").agg(F.sum("pop").alias("pop"))
     all_genres = by_genre.agg(F.sum("pop").alias("pop")).scalar()
     genre_share = by_genre.select("genre", (F.col("pop") / all_genres).alias("genre_share"))
 
-    mine = train.join(broadcast_if_small(users.select("user_id")), "user_id", "left_semi")
-    rated = mine.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_u"))
+    mine = stored(train.join(broadcast_if_small(users), "user_id", "left_semi"), "their-pairs")
+    rated = mine.groupBy("user_id").agg(F.count(F.lit(1)).alias("c"))
     tastes = mine.join(links, "movie_id").groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("c"))
     history = F.sum("c").over(Window.partitionBy("user_id"))
     lifts = tastes.join(F.broadcast(genre_share), "genre").select(
-        "user_id", "genre",
+        "user_id", "genre", "c",
         ((F.col("c") / F.col("genre_share") + prior) / (history + prior)).alias("lift"),
         (F.lit(prior) / (history + prior)).alias("least_lift"),
     )
-    per_user = (
-        users.select("user_id").join(rated, "user_id", "left")
-        .join(lifts.groupBy("user_id").agg(F.max("least_lift").alias("least_lift")), "user_id", "left")
-        .fillna({"n_u": 0, "least_lift": 1.0})
+    everything = (
+        users.join(rated, "user_id", "left")
+        .join(lifts.groupBy("user_id").agg(F.max("least_lift").alias("lift")), "user_id", "left")
+        .fillna({"c": 0, "lift": 1.0})
+        .withColumn("genre", F.lit(ALL))
     )
-    wants = lifts.select("user_id", "genre").join(per_user, "user_id").unionByName(
-        per_user.withColumn("genre", F.lit(ALL))
+    wants = stored(
+        lifts.drop("least_lift").unionByName(everything).withColumn("length", F.col("c") + F.lit(k)).drop("c"), "wanted-lists"
     )
-    needed = wants.withColumn(
-        "b", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"({k} + n_u) div {bucket}")))
-    )
-    candidates = (
-        needed.join(broadcast_if_small(ranked), ["genre", "b"])
-        .where(F.col("r") < F.lit(k) + F.col("n_u"))
-        .select("user_id", "movie_id", "pop", "least_lift")
-        .distinct()
-        .join(mine.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    longest, candidates = wants.agg(F.max("length"), F.sum("length")).first()
+
+    # The user's own pairs go along, to take rated movies out without another shuffle.
+    needed = wants.withColumn("b", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(length - 1) div {bucket}"))))
+    rows = spread(needed.unionByName(mine, allowMissingColumns=True), "user_id", rows=candidates or 0)
+    found = rows.join(broadcast_if_small(ranked.where(F.col("r") < F.lit(longest or 0))), ["genre", "b"], "left").where(
+        F.col("movie_id").isNotNull() | (F.col("r") < F.col("length"))
     )
     all_pairs = popularity.agg(F.greatest(F.sum("pop"), F.lit(1)).alias("pop")).scalar()
     scored = (
-        candidates.join(links, "movie_id", "left").join(lifts.drop("least_lift"), ["user_id", "genre"], "left")
-        .groupBy("user_id", "movie_id", "pop", "least_lift").agg(F.max("lift").alias("lift"))
-        .select(
-            "user_id", "movie_id",
-            (F.col("pop") / all_pairs * F.greatest("lift", "least_lift")).cast("double").alias("score"),
-        )
+        found.withColumn("own", F.col("movie_id")).withColumn("movie_id", F.coalesce("movie_id", "listed"))
+        .groupBy("user_id", "movie_id").agg(F.max("pop").alias("pop"), F.max("lift").alias("lift"), F.count("own").alias("own"))
+        .where("own = 0")
+        .select("user_id", "movie_id", (F.col("pop") / all_pairs * F.col("lift")).cast("double").alias("score"))
     )
     return top_k_per_group(scored, ["user_id"], [F.desc("score"), F.asc("movie_id")], k)
 

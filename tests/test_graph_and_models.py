@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 
@@ -9,6 +11,7 @@ from reelstats.functions.components import connected_components
 from reelstats.operators import graph, models, similarity
 from reelstats.operators.cleaning import clean_movies, clean_ratings, complete_ratings
 from reelstats.plans import jobs
+from reelstats.schemas import FLAG_COLUMNS, GENRES, MOVIES_SCHEMA
 from reelstats.sources.given import read_table
 
 RATING_SCHEMA = "user_id long, movie_id long, rating int, timestamp long"
@@ -186,6 +189,33 @@ def test_recommendations_are_unrated_distinct_and_ordered(spark, sf001):
     assert hits >= plain - max(2, 0.05 * plain)
 
 
+def test_recommendations_look_only_as_far_down_a_list_as_the_user_rated_it(spark, monkeypatch):
+    k, prior, genres = 10, 100.0, GENRES[:6]
+    rows = [(m, "", "", "", "", *[int(flag == genres[m % 6]) for flag in FLAG_COLUMNS]) for m in range(600)]
+    movies = spark.createDataFrame(rows, MOVIES_SCHEMA)
+    mine = {*range(0, 180, 6), 1, 2, 3, 4, 5}
+    pairs = [(1, movie) for movie in mine] + [(user, movie) for user in range(2, 40) for movie in range(0, 600, user)]
+    scored = []
+    best = models.top_k_per_group
+
+    def recorded(df, *args):
+        scored.append(df.count())
+        return best(df, *args)
+
+    monkeypatch.setattr(models, "top_k_per_group", recorded)
+    train = spark.createDataFrame(pairs, "user_id long, movie_id long")
+    got = models.recommend_by_taste(train, spark.createDataFrame([(1,)], "user_id long"), movies, k, prior)
+    popular = Counter(movie for _, movie in pairs)
+    of_genre, own = Counter(movie % 6 for _, movie in pairs), Counter(movie % 6 for movie in mine)
+    score = {
+        m: popular[m] / len(pairs) * (own[m % 6] * len(pairs) / of_genre[m % 6] + prior) / (len(mine) + prior)
+        for m in range(600) if m not in mine
+    }
+    expected = sorted(score, key=lambda m: (-round(score[m], 12), m))[:k]
+    assert [row.movie_id for row in got.orderBy("rank").collect()] == expected
+    assert scored[0] <= sum(k + own[genre] for genre in range(6)) + k + len(mine)
+
+
 def test_taste_clusters_group_equal_tastes(spark):
     rows = [(1, "drama", 4), (2, "drama", 9), (3, "comedy", 5), (4, "comedy", 1), (4, "drama", 1)]
     counts = spark.createDataFrame(rows, "user_id long, genre string, freq long")
