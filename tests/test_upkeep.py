@@ -8,7 +8,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.operators import audience, documents, features, films, history, merge, newcomers, users
+from reelstats.functions import partitions, workspace
+from reelstats.operators import audience, documents, features, films, history, merge, models, newcomers, users
 from reelstats.plans import refresh, upkeep_jobs
 from reelstats.plans.ratings_job import RESULT_TABLES, CleanTables, movie_stats_from_files, result_tables
 from reelstats.plans.tables import RatingsData
@@ -149,3 +150,17 @@ def test_the_best_setting_is_tested_once(spark, sf001):
     chosen = [row for row in rows if row["chosen"]]
     assert len(chosen) == 1 and chosen[0]["validation_rmse"] == min(row["validation_rmse"] for row in rows)
     assert [row["test_rmse"] is not None for row in rows] == [row["chosen"] for row in rows]
+
+
+def test_tables_are_compared_by_key_in_parts(spark, monkeypatch):
+    dealt = []
+
+    def spread(df, *keys):
+        dealt.append(keys)
+        return partitions.spread(df, *keys)
+
+    monkeypatch.setattr(refresh, "spread", spread)
+    old, new = (spark.range(*ids).selectExpr("id AS user_id", "60L AS total") for ids in ((0, 10), (5, 12)))
+    row = refresh.changes_by_key({"active_users": old}, {"active_users": new}).first()
+    assert tuple(row) == ("active_users", 10, 2, 5, 0, 7)
+    assert dealt == [("user_id",)]
