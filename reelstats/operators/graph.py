@@ -16,30 +16,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.components import connected_components
-from reelstats.functions.joins import DEFAULT_MAX_BROADCAST_ROWS
-from reelstats.functions.workspace import shared_dir
-
-
-def rating_edges(clean_ratings: DataFrame) -> DataFrame:
-    """Distinct (user_id, movie_id) edges, checkpointed for reuse by every iteration."""
-    shared_dir(clean_ratings.sparkSession)
-    return clean_ratings.select("user_id", "movie_id").distinct().checkpoint(eager=True)
+from reelstats.functions.joins import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
+from reelstats.functions.workspace import shared_dir, stored
 
 
 def co_rating_components(clean_ratings: DataFrame) -> DataFrame:
     """(node_type, node_id, component): component is the smallest user id in it.
 
-    Users who rated the same movie are connected, so each movie links all its raters
-    to the smallest of them, and the components of these links hold all users. A
-    movie belongs to the component of its raters.
+    Users who rated the same movie are connected, so each movie stands for the smallest
+    of its raters. A user links these first raters of all movies they rated, and each
+    movie or user belongs to the component of a first rater. So the graph that is
+    searched has no more nodes than there are movies, however many users rate.
     """
-    edges = rating_edges(clean_ratings)
-    first = edges.groupBy("movie_id").agg(F.min("user_id").alias("first_user"))
-    users = connected_components(edges.join(first, "movie_id").select("user_id", "first_user"))
-    movies = first.join(users, F.col("first_user") == F.col("node"))
-    return users.select(F.lit("user").alias("node_type"), F.col("node").alias("node_id"), "component").unionByName(
-        movies.select(F.lit("movie").alias("node_type"), F.col("movie_id").alias("node_id"), "component")
-    )
+    # Kept by user, in order, so that only the first step shuffles ratings.
+    edges = clean_ratings.select("user_id", "movie_id").sortWithinPartitions("user_id")
+    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first = stored(edges.groupBy("movie_id").agg(F.min("user_id").alias("first_user")), "first-raters")
+        met = edges.join(broadcast_if_small(first), "movie_id")
+        users = stored(met.groupBy("user_id").agg(F.min("first_user").alias("root")), "least-first-raters")
+        root = F.min("first_user").over(Window.partitionBy("user_id")).alias("root")
+        links = stored(met.select("first_user", root).distinct(), "linked-first-raters")
+    finally:
+        edges.unpersist()
+    found = stored(connected_components(links), "components")
+    parts = [
+        nodes.join(found, F.col(link) == F.col("node")).select(
+            F.lit(kind).alias("node_type"), F.col(f"{kind}_id").alias("node_id"), "component"
+        )
+        for kind, nodes, link in (("user", users, "root"), ("movie", first, "first_user"))
+    ]
+    return parts[0].unionByName(parts[1])
 
 
 def movie_pagerank(

@@ -241,3 +241,20 @@ def test_components_of_a_giant_star_and_a_chain(spark):
     edges = spark.createDataFrame([*star, *chain, (5, 5), (3999, 3)], "a long, b long").repartition(6)
     found = dict(map(tuple, connected_components(edges).collect()))
     assert found == {node: 3 for pair in [*star, (3, 7)] for node in pair} | {node: 100 for node in range(100, 161)} | {5: 5}
+
+
+def test_components_are_searched_among_first_raters_only(spark, monkeypatch):
+    searched = []
+
+    def search(links):
+        searched.extend(tuple(row) for row in links.collect())
+        return connected_components(links)
+
+    monkeypatch.setattr(graph, "connected_components", search)
+    rated = [(user, 1, 3.0, 0) for user in range(1, 50)] + [(50, 2, 3.0, 0), (49, 2, 3.0, 0), (60, 3, 3.0, 0)]
+    ratings = spark.createDataFrame(rated, "user_id long, movie_id long, rating float, timestamp long")
+    found = {(row["node_type"], row["node_id"]): row["component"] for row in graph.co_rating_components(ratings).collect()}
+    assert found == {("user", user): 1 for user in range(1, 51)} | {
+        ("movie", 1): 1, ("movie", 2): 1, ("user", 60): 60, ("movie", 3): 60
+    }
+    assert sorted(searched) == [(1, 1), (49, 1), (49, 49), (60, 60)]
