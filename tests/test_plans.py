@@ -87,6 +87,17 @@ def test_ratings_meet_by_user_only(spark, sf0001, job):
     assert not re.search(r"hashpartitioning\(user_id#\d+L, movie_id", plan_text(job(spark, sf0001)))
 
 
+COUNT_GENRES = [
+    jobs.favourite_genre,
+]
+
+
+@pytest.mark.parametrize("job", COUNT_GENRES, ids=lambda job: job.__name__)
+def test_genres_are_counted_without_a_row_per_user_and_movie(spark, sf0001, job):
+    # A table of all movies of all users would take nearly as much memory as the ratings.
+    assert not re.search(r"keys=\[user_id#\d+L, movie_id#\d+L\]", plan_text(job(spark, sf0001)))
+
+
 def test_holding_out_ratings_joins_by_user_only(spark, sf0001):
     pairs = models.rating_pairs(RatingsData(spark, sf0001).clean_ratings)
     for part in models.holdout_split(pairs):
