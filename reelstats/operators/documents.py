@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.joins import broadcast_if_small
-from reelstats.operators.genres import GENRE_CTES, movie_genres, user_movie_totals
+from reelstats.operators.genres import GENRE_CTES, genre_label, with_every_genre
 
 
 def user_documents(clean_users: DataFrame, clean_ratings: DataFrame, clean_movies: DataFrame) -> DataFrame:
@@ -15,27 +14,21 @@ def user_documents(clean_users: DataFrame, clean_ratings: DataFrame, clean_movie
     ``genres`` lists each genre with the number of the user's ratings in it, the most
     rated first. It is empty for users without any, whose mean is null.
 
-    Ratings are read once. Each is counted under its movie's genres and under an empty
-    label that stands for all of them, so a user has at most 19 rows to collect.
+    Ratings are read once. Each is counted under its movie's genres and under the number
+    0 that stands for all of them, so a user has at most 19 rows to collect.
     """
-    labels = broadcast_if_small(
-        movie_genres(clean_movies).groupBy("movie_id").agg(F.collect_list("genre").alias("labels"))
+    counted = with_every_genre(clean_ratings, clean_movies).groupBy("user_id", "number").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
     )
-    every = F.concat(F.coalesce("labels", F.array().cast("array<string>")), F.array(F.lit("")))
-    counted = (
-        user_movie_totals(clean_ratings).join(labels, "movie_id", "left")
-        .select("user_id", "n", "s", F.explode(every).alias("genre"))
-        .groupBy("user_id", "genre").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-    )
-    total, of_genre = F.col("genre") == "", F.col("genre") != ""
+    total, of_genre = F.col("number") == 0, F.col("number") > 0
     per_user = counted.groupBy("user_id").agg(
         F.max(F.when(total, F.col("n"))).alias("rating_count"),
         F.max(F.when(total, F.col("s") / F.col("n"))).alias("avg_rating"),
-        F.array_sort(F.collect_list(F.when(of_genre, F.struct((-F.col("n")).alias("order"), "genre")))).alias("found"),
+        F.array_sort(F.collect_list(F.when(of_genre, F.struct((-F.col("n")).alias("order"), "number")))).alias("found"),
     )
-    none = F.array().cast("array<struct<order:bigint,genre:string>>")
+    none = F.array().cast("array<struct<order:bigint,number:tinyint>>")
     genres = F.transform(
-        F.coalesce("found", none), lambda g: F.struct(g["genre"].alias("genre"), (-g["order"]).alias("ratings"))
+        F.coalesce("found", none), lambda g: F.struct(genre_label(g["number"]).alias("genre"), (-g["order"]).alias("ratings"))
     )
     return clean_users.join(per_user, "user_id", "left").select(
         *clean_users.columns,
