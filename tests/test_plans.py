@@ -91,6 +91,7 @@ COUNT_GENRES = [
     jobs.favourite_genre,
     jobs.tied_favourite_users,
     jobs.user_genre_shares,
+    jobs.genre_summary,
 ]
 
 
