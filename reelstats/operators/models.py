@@ -156,20 +156,28 @@ def predict_held_out(clean_ratings: DataFrame, model_path: str | None = None) ->
 
 
 def tune_baseline(
-    clean_ratings: DataFrame, settings: Sequence[tuple[float, float]], model_path: str | None = None
+    clean_ratings: DataFrame,
+    settings: Sequence[tuple[float, float]],
+    model_path: str | None = None,
+    min_pairs: int = 5,
 ) -> DataFrame:
     """(candidate, settings, validation_rmse, chosen, test_rmse) for each pair of movie and user weights.
 
-    Each user's latest pair is kept for the test, and the latest of the rest for choosing.
+    The latest pair of each user with ``min_pairs`` is kept for the test, and the latest of the rest for choosing.
     The candidate with the lowest error there is fitted again on both, tested once, and
     saved to ``model_path``.
     """
-    train, test = holdout_split(rating_pairs(clean_ratings))
-    train, test = stored(train, "training-pairs"), stored(test, "test-pairs")
-    # Only users with a test pair hold back another one.
-    tested = train.join(test.select("user_id"), "user_id", "left_semi")
-    held = stored(holdout_split(tested, 1)[1], "validation-pairs")
-    rest = stored(train.join(held, ["user_id", "movie_id"], "left_anti"), "tuning-pairs")
+    latest_first = Window.partitionBy("user_id").orderBy(F.desc("timestamp"), F.desc("movie_id"))
+    pairs = rating_pairs(clean_ratings).select(
+        "user_id", "movie_id", "rating",
+        F.row_number().over(latest_first).alias("place"),
+        F.count(F.lit(1)).over(Window.partitionBy("user_id")).alias("pairs"),
+    )
+    # Pairs are written once: 1 marks those for the test, 2 those for choosing, 0 all others.
+    is_held = (F.col("pairs") >= min_pairs) & (F.col("place") <= 2)
+    part = F.when(is_held, F.col("place")).otherwise(0).alias("part")
+    pairs = stored(pairs.select("user_id", "movie_id", "rating", part), "tuning-pairs")
+    test, held, rest, train = (pairs.where(rows) for rows in ("part = 1", "part = 2", "part = 0", "part != 1"))
     errors = [rmse(BaselineModel.fit(rest, *weights, one_per_pair=True).predict(held)) for weights in settings]
     best = errors.index(min(errors))
     model = BaselineModel.fit(train, *settings[best], one_per_pair=True)

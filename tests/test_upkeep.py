@@ -152,6 +152,18 @@ def test_the_best_setting_is_tested_once(spark, sf001):
     assert [row["test_rmse"] is not None for row in rows] == [row["chosen"] for row in rows]
 
 
+def test_tuning_writes_the_pairs_once(spark, sf0001, monkeypatch):
+    written = []
+
+    def store(df, label):
+        written.append(label)
+        return workspace.stored(df, label)
+
+    monkeypatch.setattr(models, "stored", store)
+    models.tune_baseline(RatingsData(spark, sf0001).clean_ratings, [(5.0, 5.0)])
+    assert written == ["tuning-pairs"]
+
+
 def test_tables_are_compared_by_key_in_parts(spark, monkeypatch):
     dealt = []
 
