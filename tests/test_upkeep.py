@@ -164,6 +164,17 @@ def test_tuning_writes_the_pairs_once(spark, sf0001, monkeypatch):
     assert written == ["tuning-pairs"]
 
 
+def test_merging_more_rows_makes_more_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(partitions, "MAX_ROWS", 100)
+    held = spark.range(2000).selectExpr("id AS user_id", "1L AS movie_id", "3F AS rating", "0L AS timestamp")
+    for merged in (
+        merge.upsert_ratings(held, held.limit(10)),
+        merge.upsert_by_key(held, held.limit(10), ["user_id"], ["timestamp"]),
+    ):
+        sizes = [len(part) for part in merged.rdd.glom().collect()]
+        assert sum(sizes) == 2000 and max(sizes) < 200
+
+
 def test_tables_are_compared_by_key_in_parts(spark, monkeypatch):
     dealt = []
 
